@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ordermill.plans import reports
+from ordermill.plans import reports, validation
 from ordermill.sources.tables import load_tables
 
 
@@ -46,3 +46,18 @@ q19_discounted_revenue = _report("q19_discounted_revenue")
 q20_part_promotion = _report("q20_part_promotion")
 q21_waiting_suppliers = _report("q21_waiting_suppliers")
 q22_sales_opportunity = _report("q22_sales_opportunity")
+
+
+def check_constraints(spark: SparkSession, folder: str) -> DataFrame:
+    """NOT NULL and VARCHAR length violations per column of the eight tables."""
+    return validation.constraint_violations(load_tables(spark, folder))
+
+
+def check_key_uniqueness(spark: SparkSession, folder: str) -> DataFrame:
+    """Key repeats, exact repeats and conflicting versions per table."""
+    return validation.key_uniqueness(load_tables(spark, folder))
+
+
+def check_references(spark: SparkSession, folder: str) -> DataFrame:
+    """Child rows without a parent, per join relationship."""
+    return validation.orphan_references(load_tables(spark, folder))
