@@ -9,8 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ordermill.plans import reports, validation
-from ordermill.sources.tables import load_tables
+from ordermill.plans import dump_lines, reports, validation
+from ordermill.sources.tables import load_tables, read_table
 
 
 def _report(name: str):
@@ -61,3 +61,32 @@ def check_key_uniqueness(spark: SparkSession, folder: str) -> DataFrame:
 def check_references(spark: SparkSession, folder: str) -> DataFrame:
     """Child rows without a parent, per join relationship."""
     return validation.orphan_references(load_tables(spark, folder))
+
+
+def _dump_lines(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "dump_lines").select("file_name", "line_no", "line")
+
+
+def infer_field_count(spark: SparkSession, folder: str) -> DataFrame:
+    """Field-count histogram of every dump file with the file's width."""
+    return dump_lines.field_counts(_dump_lines(spark, folder))
+
+
+def profile_dump_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality profile of every dump file before conversion."""
+    return dump_lines.quality_profile(_dump_lines(spark, folder))
+
+
+def split_positional_fields(spark: SparkSession, folder: str) -> DataFrame:
+    """Order-line dump lines as 16 positional text columns."""
+    return dump_lines.positional_fields(_dump_lines(spark, folder), "lineitem", 16)
+
+
+def parse_lenient_values(spark: SparkSession, folder: str) -> DataFrame:
+    """Order-line dump fields cast to their declared types, bad values as NULL."""
+    return dump_lines.lenient_values(_dump_lines(spark, folder), "lineitem")
+
+
+def scan_inferred_types(spark: SparkSession, folder: str) -> DataFrame:
+    """Inferred type of every field position of every dump file."""
+    return dump_lines.inferred_types(_dump_lines(spark, folder))
