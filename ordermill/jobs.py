@@ -9,7 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ordermill.plans import dump_lines, reports, validation
+from ordermill.plans import dump_lines, reports, suites, validation
+from ordermill.session import new_work_dir
 from ordermill.sources.tables import load_tables, read_table
 
 
@@ -90,3 +91,18 @@ def parse_lenient_values(spark: SparkSession, folder: str) -> DataFrame:
 def scan_inferred_types(spark: SparkSession, folder: str) -> DataFrame:
     """Inferred type of every field position of every dump file."""
     return dump_lines.inferred_types(_dump_lines(spark, folder))
+
+
+def sweep_report_parameters(spark: SparkSession, folder: str) -> DataFrame:
+    """Forecast revenue for 80 parameter sets (5 years x 8 discounts x 2 quantities)."""
+    return suites.sweep_forecast_revenue(load_tables(spark, folder)["lineitem"], suites.default_forecast_grid(spark))
+
+
+def run_report_suite(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """All twenty-two reports written under ``out`` (a fresh shared folder by default)."""
+    return suites.run_report_suite(spark, load_tables(spark, folder), out or new_work_dir(spark, "reports"))
+
+
+def report_throughput_streams(spark: SparkSession, folder: str) -> DataFrame:
+    """Two concurrent streams of the twenty-two reports with their own orders and parameters."""
+    return suites.report_throughput_streams(spark, load_tables(spark, folder), streams=2)
