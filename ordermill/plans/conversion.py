@@ -271,3 +271,30 @@ def output_record_counts(spark: SparkSession, root: str, suffix: str = ".csv") -
         F.regexp_extract(F.col("_metadata.file_path"), r"([^/]+)/[^/]+$", 1).alias("folder"))
     return lines.groupBy("batch", "folder").agg(F.count(F.lit(1)).alias("records")).select(
         "batch", F.expr(f"substring(folder, 1, length(folder) - {len(suffix)})").alias("table_name"), "records")
+
+
+def convert_paths(spark: SparkSession, files: Sequence[tuple[str, str, str]], out_root: str,
+                  strict: bool = False, parallel: int = 8) -> list[_Task]:
+    """Converts explicitly named dump files ``(path, batch, table_name)`` under ``out_root``.
+
+    Used by the arrival stream: complete outputs are skipped (so a replayed micro-batch
+    does not convert twice), every file is measured so its counts are always reported, and
+    the rest follows ``convert_folder``. Returns one task record per file.
+    """
+    fs = FileSystem(spark)
+    tasks = []
+    for path, batch, table in files:
+        dest = _output_path(out_root, batch, table, ".csv")
+        complete = fs.is_complete(dest)
+        task = _Task(batch, table, path, "skip" if complete else "write", dest, fs.exists(dest) and not complete)
+        tasks.append(task)
+    for t in tasks:
+        t.status = "pending"
+    _measure(spark, tasks)
+    for t in tasks:
+        if t.action == "skip" and t.status == "pending":
+            t.status = "skipped"
+        elif t.status == "pending" and (not t.width or (strict and (t.short_rows or t.long_rows))):
+            t.status = "failed"
+    _run(tasks, lambda t: write_csv(records(spark, t.path, t.width), t.dest, t.replace), parallel)
+    return tasks
