@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ordermill.plans import dump_lines, reports, suites, validation
+from ordermill.plans import dump_lines, export, reports, suites, validation
 from ordermill.session import new_work_dir
 from ordermill.sources.tables import load_tables, read_table
 
@@ -106,3 +106,8 @@ def run_report_suite(spark: SparkSession, folder: str, out: str | None = None) -
 def report_throughput_streams(spark: SparkSession, folder: str) -> DataFrame:
     """Two concurrent streams of the twenty-two reports with their own orders and parameters."""
     return suites.report_throughput_streams(spark, load_tables(spark, folder), streams=2)
+
+
+def export_tables_csv(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """The eight tables as headerless CSV folders under ``out`` (a fresh shared folder by default)."""
+    return export.export_tables_csv(spark, load_tables(spark, folder), out or new_work_dir(spark, "export"))
