@@ -22,6 +22,22 @@ def not_in(col: str | Column, subquery: DataFrame) -> Column:
     return ~c.isin(subquery)
 
 
+def anti_join_not_in(df: DataFrame, col: str, subquery: DataFrame, sub_col: str) -> DataFrame:
+    """Rows of ``df`` where ``col NOT IN (SELECT sub_col FROM subquery)``, SQL NULL rules kept.
+
+    Spark's null-aware anti join needs the subquery broadcast; this form stays a plain
+    equi anti join (sort-merge at scale, over de-duplicated keys) with two scalar guards:
+    a NULL in the subquery empties the result, and a NULL ``col`` passes only when the
+    subquery is empty.
+    """
+    keys = subquery.select(F.col(sub_col).alias("__key"))
+    guard = keys.agg(F.struct(F.count(F.lit(1)).alias("n"), F.count("__key").alias("non_null"))).scalar()
+    no_null_in_subquery = guard["n"] == guard["non_null"]
+    subquery_empty = guard["n"] == 0
+    kept = df.where(no_null_in_subquery & (F.col(col).isNotNull() | subquery_empty))
+    return kept.join(keys.where(F.col("__key").isNotNull()).distinct(), F.col(col) == F.col("__key"), "left_anti")
+
+
 def semi_join(df: DataFrame, other: DataFrame, on, distinct_first: bool = False) -> DataFrame:
     """Rows of ``df`` with a match in ``other`` (EXISTS / IN), each kept once.
 

@@ -37,7 +37,7 @@ from ordermill.functions.expressions import (
     lit_decimal,
     ratio_double,
 )
-from ordermill.operators.relational import anti_join, not_in, semi_join, top_k
+from ordermill.operators.relational import anti_join, anti_join_not_in, semi_join, top_k
 
 Tables = Mapping[str, DataFrame]
 
@@ -354,7 +354,7 @@ def q16_parts_supplier(t: Tables, brand: str = "Brand#45", type_prefix: str = "M
         (F.col("p_brand") != brand) & ~F.col("p_type").startswith(type_prefix) & F.col("p_size").isin(list(sizes))
     ).select("p_partkey", "p_brand", "p_type", "p_size")
     complaints = t["supplier"].where(contains_in_order("s_comment", "Customer", "Complaints")).select("s_suppkey")
-    stock = t["partsupp"].select("ps_partkey", "ps_suppkey").where(not_in("ps_suppkey", complaints))
+    stock = anti_join_not_in(t["partsupp"].select("ps_partkey", "ps_suppkey"), "ps_suppkey", complaints, "s_suppkey")
     return (
         stock.join(parts, F.col("ps_partkey") == F.col("p_partkey"))
         .groupBy("p_brand", "p_type", "p_size")
