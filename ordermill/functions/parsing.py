@@ -120,3 +120,17 @@ def inferred_type(value: str | Column) -> Column:
 
 
 INFERRED_NAMES = ["int", "bigint", "decimal", "date", "string"]
+
+
+def csv_field(value: str | Column) -> Column:
+    """A text value as a CSV field: NULL stays empty, the empty string becomes ``""``, and a
+    value holding a comma, double quote, CR or LF is quoted with inner quotes doubled."""
+    v = _c(value)
+    quoted = F.concat(F.lit('"'), F.replace(v, F.lit('"'), F.lit('""')), F.lit('"'))
+    return (F.when(v.isNull(), F.lit(None).cast("string")).when(v == "", F.lit('""'))
+            .when(v.rlike('[,"\r\n]'), quoted).otherwise(v))
+
+
+def csv_record(fields: Column) -> Column:
+    """One CSV record from an array of text fields (NULL elements become empty fields)."""
+    return F.array_join(F.transform(fields, csv_field), ",", "")

@@ -10,10 +10,13 @@ A folder run has three steps:
    (field count of its first line), its non-blank lines and how many are shorter or longer
    than the width. A blank first line fails the file; in strict mode so does any line of
    the wrong width. Failed files are decided here, before anything is written.
-3. **Write**: one Spark write per file, straight to its final folder through Spark's output
-   committer, so a failed write leaves no data files and no marker. The plan has no shuffle,
-   so part files follow the order of the input splits and records keep the dump's order.
-   Writes of different files run concurrently.
+3. **Write**: all new outputs in one Spark job. Records are encoded as CSV text and written
+   with ``partitionBy(batch, table_name)`` into a staging folder this run creates; each
+   finished partition folder is then renamed to ``<batch>/<table>.csv`` and marked with
+   ``_SUCCESS``. Outputs that must replace an existing folder are written one job per file
+   with Spark's overwrite mode instead. No plan has a shuffle: part files follow the order
+   of the input splits (sorted only within each task), so records keep the dump's order.
+   A failed job leaves no marked output.
 
 Field rules: pieces between '|' after removing a trailing carriage return and one closing
 '|'; each non-blank line becomes a record of exactly ``width`` fields (missing ones NULL,
@@ -23,9 +26,11 @@ needs (comma, double quote, CR or LF), inner quotes doubled.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
@@ -33,7 +38,7 @@ from pyspark.sql import types as T
 
 from ordermill.functions import parsing as P
 from ordermill.sources.dumps import discover_dump_files, read_dump_lines
-from ordermill.sources.fs import FileSystem
+from ordermill.sources.fs import SUCCESS, FileSystem
 
 # Options of every CSV this library writes or reads back: comma separated, no header,
 # '"' quoting with doubled quotes, NULL as an empty unquoted field, the empty string as "",
@@ -201,6 +206,60 @@ def _measure(spark: SparkSession, tasks: list[_Task]) -> None:
         t.width, t.rows, t.short_rows, t.long_rows = r.width, r.rows, r.short_rows, r.long_rows
 
 
+# Files per batched write job; each job broadcasts one (file, width) row per file.
+MAX_FILES_PER_JOB = 50_000
+
+
+def _write_new_outputs(spark: SparkSession, tasks: list[_Task], out_root: str) -> None:
+    """Writes every pending task without an existing output in one job per chunk of files."""
+    fresh = [t for t in tasks if t.status == "pending" and not t.replace]
+    fs = FileSystem(spark)
+    for start in range(0, len(fresh), MAX_FILES_PER_JOB):
+        chunk = fresh[start:start + MAX_FILES_PER_JOB]
+        staging = f"{out_root.rstrip('/')}/_staging-{uuid.uuid4().hex}"
+        widths = spark.createDataFrame([(f"{t.batch}/{t.table_name}.tbl", t.width) for t in chunk],
+                                       "file_name string, __width int")
+        lines = read_dump_lines(spark, [t.path for t in chunk])
+        body = P.line_body("line")
+        fields = P.padded(P.split_fields(body), F.col("__width"), empty_as_null=True)
+        out = (
+            lines.where(body != "").join(F.broadcast(widths), "file_name")
+            .select(P.batch_of("file_name").alias("batch"), P.table_of("file_name").alias("table_name"),
+                    "path", "block_start", "row_id", P.csv_record(fields).alias("value"))
+            .sortWithinPartitions("batch", "table_name", "path", "block_start", "row_id")
+            .select("batch", "table_name", "value")
+        )
+        try:
+            out.write.partitionBy("batch", "table_name").option("lineSep", "\n").text(staging)
+            written = {}
+            for b in fs.list(staging):
+                if b.is_dir and b.name.startswith("batch="):
+                    for tdir in fs.list(b.path):
+                        if tdir.is_dir and tdir.name.startswith("table_name="):
+                            key = (unquote(b.name[len("batch="):]), unquote(tdir.name[len("table_name="):]))
+                            written[key] = tdir.path
+            for t in chunk:
+                src = written.get((t.batch, t.table_name))
+                fs.mkdirs(t.dest.rsplit("/", 1)[0])
+                if src is None or not fs.rename(src, t.dest):
+                    t.status, t.rows = "failed", None
+                    continue
+                fs.touch(f"{t.dest}/{SUCCESS}")
+                t.status = "written"
+        except Exception:
+            for t in chunk:
+                if t.status == "pending":
+                    t.status, t.rows = "failed", None
+        finally:
+            if fs.exists(staging):
+                fs.remove_own(staging)
+
+
+def _write_outputs(spark: SparkSession, tasks: list[_Task], out_root: str, parallel: int) -> None:
+    _write_new_outputs(spark, tasks, out_root)
+    _run(tasks, lambda t: write_csv(records(spark, t.path, t.width), t.dest, t.replace), parallel)
+
+
 def _statuses(spark: SparkSession, tasks: list[_Task]) -> DataFrame:
     rows = [(t.batch, t.table_name, t.action, t.status, t.rows, t.short_rows, t.long_rows) for t in tasks]
     return spark.createDataFrame(rows, STATUS_SCHEMA)
@@ -230,7 +289,7 @@ def convert_folder(spark: SparkSession, root: str, overwrite: bool = False, stri
     for t in tasks:
         if t.status == "skipped":
             t.rows = t.short_rows = t.long_rows = None
-    _run(tasks, lambda t: write_csv(records(spark, t.path, t.width), t.dest, t.replace), parallel)
+    _write_outputs(spark, tasks, out_root, parallel)
     return _statuses(spark, tasks)
 
 
@@ -296,5 +355,5 @@ def convert_paths(spark: SparkSession, files: Sequence[tuple[str, str, str]], ou
             t.status = "skipped"
         elif t.status == "pending" and (not t.width or (strict and (t.short_rows or t.long_rows))):
             t.status = "failed"
-    _run(tasks, lambda t: write_csv(records(spark, t.path, t.width), t.dest, t.replace), parallel)
+    _write_outputs(spark, tasks, out_root, parallel)
     return tasks
