@@ -111,3 +111,8 @@ def report_throughput_streams(spark: SparkSession, folder: str) -> DataFrame:
 def export_tables_csv(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """The eight tables as headerless CSV folders under ``out`` (a fresh shared folder by default)."""
     return export.export_tables_csv(spark, load_tables(spark, folder), out or new_work_dir(spark, "export"))
+
+
+def dump_arrival_lateness(spark: SparkSession, folder: str) -> DataFrame:
+    """Per dump file: whether it arrived after files of a later batch, and by how many hours."""
+    return dump_lines.arrival_lateness(read_table(spark, folder, "dump_lines"))

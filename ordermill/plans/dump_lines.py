@@ -140,3 +140,24 @@ def plain_rewrite(lines: DataFrame) -> DataFrame:
     rewritten = F.replace(F.regexp_replace(body, r"\|\z", ""), F.lit("|"), F.lit(","))
     return lines.select(P.batch_of("file_name").alias("batch"), P.table_of("file_name").alias("table_name"),
                         "line_no", rewritten.alias("line"))
+
+
+def arrival_lateness(lines: DataFrame) -> DataFrame:
+    """Delivery lateness per dump file, from lines carrying ``arrived_at``.
+
+    A file is late when it arrived after the first file of any later batch (batches in name
+    order). ``hours_late`` is how long after that first later arrival it came (0 when on
+    time). Lines are reduced to one row per file and then per batch before the running
+    minimum over batches, so the window only ever sees one row per batch.
+    """
+    files = lines.groupBy("file_name").agg(F.min("arrived_at").alias("arrived_at")).select(
+        P.batch_of("file_name").alias("batch"), P.table_of("file_name").alias("table_name"), "arrived_at")
+    batches = files.groupBy("batch").agg(F.min("arrived_at").alias("batch_first"))
+    later = Window.orderBy(F.col("batch").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    bounds = batches.select("batch", F.min("batch_first").over(later).alias("later_batches_first_arrival"))
+    out = files.join(bounds, "batch")
+    gap = (F.unix_micros(F.col("arrived_at").cast("timestamp"))
+           - F.unix_micros(F.col("later_batches_first_arrival").cast("timestamp"))) / F.lit(3.6e9)
+    late = F.coalesce(F.col("arrived_at") > F.col("later_batches_first_arrival"), F.lit(False))
+    return out.select("batch", "table_name", "arrived_at", "later_batches_first_arrival", late.alias("late"),
+                      F.when(late, gap).otherwise(F.lit(0.0)).alias("hours_late"))

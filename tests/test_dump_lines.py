@@ -84,3 +84,22 @@ def test_lenient_values_reject_inexact_text(spark):
     assert (b.l_orderkey, b.l_partkey, b.l_linenumber, b.l_quantity, b.l_extendedprice, b.l_discount,
             b.l_tax, b.l_shipdate, b.l_commitdate, b.l_receiptdate) == (None,) * 10
     assert b.l_suppkey == 3 and b.l_returnflag == "R"
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_arrival_lateness_matches_reference(spark, request, which):
+    folder = request.getfixturevalue(which)
+    got = assert_same_rows(jobs.dump_arrival_lateness(spark, folder), read_sql("file_arrival_lateness"), folder)
+    assert any(r[4] for r in got)
+
+
+def test_arrival_lateness_brute_force(spark):
+    import datetime as dt
+
+    t0 = dt.datetime(2026, 1, 1)
+    rows = [("b1/a.tbl", 1, "x|", t0), ("b1/b.tbl", 1, "x|", t0 + dt.timedelta(hours=30)),
+            ("b2/a.tbl", 1, "x|", t0 + dt.timedelta(hours=6)), ("b3/a.tbl", 1, "x|", t0 + dt.timedelta(hours=12))]
+    df = spark.createDataFrame(rows, "file_name string, line_no long, line string, arrived_at timestamp_ntz")
+    got = {(r.batch, r.table_name): (r.late, round(r.hours_late, 6)) for r in dump_lines.arrival_lateness(df).collect()}
+    assert got == {("b1", "a"): (False, 0.0), ("b1", "b"): (True, 24.0), ("b2", "a"): (False, 0.0),
+                   ("b3", "a"): (False, 0.0)}
