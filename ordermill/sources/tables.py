@@ -56,3 +56,28 @@ def load_tables(spark: SparkSession, folder: str, prefix: str = "dss_", suffix:
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Any Parquet table of the folder by file stem (e.g. ``dump_lines``)."""
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+
+
+def register_views(tables: Mapping[str, DataFrame], prefix: str = "") -> list[str]:
+    """Registers each table as a temporary view named ``<prefix><table>``; returns the names.
+
+    Views let teams run their own SQL over the same typed tables; drop them with
+    ``spark.catalog.dropTempView(name)`` when done.
+    """
+    names = []
+    for name in schemas.TABLES:
+        view = f"{prefix}{name}"
+        tables[name].createOrReplaceTempView(view)
+        names.append(view)
+    return names
+
+
+def run_sql(spark: SparkSession, tables: Mapping[str, DataFrame], text: str, prefix: str = "",
+            **params) -> DataFrame:
+    """Runs SQL over the tables with typed values bound to named markers (``:name``).
+
+    Values are bound by Spark, not spliced into the text, so dates stay dates and
+    decimals stay exact.
+    """
+    register_views(tables, prefix)
+    return spark.sql(text, args=params)
