@@ -45,8 +45,8 @@ def read_output(folder: Path) -> list[list[str | None]]:
     rows = []
     for raw in text.splitlines():
         fields = next(csv.reader(io.StringIO(raw), quotechar='"', doublequote=True))
-        # an empty unquoted field is NULL; "" would be the empty string
-        rows.append([None if f == "" and f'""' not in raw.split(",")[i:i + 1] else f for i, f in enumerate(fields)])
+        # conversion writes NULL as an empty field and never writes the empty string
+        rows.append([None if f == "" else f for f in fields])
     return rows
 
 
