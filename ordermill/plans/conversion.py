@@ -88,16 +88,36 @@ def plan_conversions(files: DataFrame, outputs: DataFrame, overwrite: bool) -> D
     return joined.select(*files.columns, action.alias("action"))
 
 
+def output_state(spark: SparkSession, root: str, suffix: str = ".csv") -> dict[tuple[str, str], bool]:
+    """``(batch, table) -> complete`` for every output folder ``<root>/<batch>/<table><suffix>``.
+
+    Two glob calls (folders, then success markers) instead of one listing per folder, so
+    planning stays cheap with many batches.
+    """
+    fs = FileSystem(spark)
+    base = root.rstrip("/")
+
+    def key(folder: str) -> tuple[str, str] | None:
+        parts = folder.rstrip("/").rsplit("/", 2)
+        if len(parts) < 3 or parts[-2].startswith(("_", ".")):
+            return None
+        return parts[-2], parts[-1][: -len(suffix)]
+
+    state = {}
+    for e in fs.glob(f"{base}/*/*{suffix}"):
+        k = key(e.path)
+        if e.is_dir and k:
+            state[k] = False
+    for e in fs.glob(f"{base}/*/*{suffix}/{SUCCESS}"):
+        k = key(e.path.rsplit("/", 1)[0])
+        if k in state:
+            state[k] = True
+    return state
+
+
 def existing_outputs(spark: SparkSession, root: str, suffix: str = ".csv") -> DataFrame:
     """Output folders ``<root>/<batch>/<table><suffix>`` with whether each is complete."""
-    fs = FileSystem(spark)
-    rows = []
-    for batch in fs.list(root):
-        if not batch.is_dir or batch.name.startswith(("_", ".")):
-            continue
-        for out in fs.list(batch.path):
-            if out.is_dir and out.name.endswith(suffix):
-                rows.append((batch.name, out.name[: -len(suffix)], fs.is_complete(out.path)))
+    rows = [(b, t, c) for (b, t), c in sorted(output_state(spark, root, suffix).items())]
     return spark.createDataFrame(rows, OUTPUT_SCHEMA)
 
 
@@ -177,13 +197,14 @@ def _plan(spark: SparkSession, root: str, out_root: str, overwrite: bool, only:
     if only is not None:
         wanted = list(only)
         manifest = manifest.where(F.concat_ws("/", "batch", F.concat("table_name", F.lit(".tbl"))).isin(wanted))
-    planned = plan_conversions(manifest, existing_outputs(spark, out_root, suffix), overwrite)
+    state = output_state(spark, out_root, suffix)
+    outputs = spark.createDataFrame([(b, t, c) for (b, t), c in state.items()], OUTPUT_SCHEMA)
+    planned = plan_conversions(manifest, outputs, overwrite)
     tasks = []
     # One row per dump file: file metadata, bounded by the number of files, not their size.
     for r in planned.select("batch", "table_name", "path", "action").orderBy("batch", "table_name").collect():
         dest = _output_path(out_root, r.batch, r.table_name, suffix)
-        fs = FileSystem(spark)
-        replace = r.action == "overwrite" or (r.action == "write" and fs.exists(dest))
+        replace = r.action == "overwrite" or (r.action == "write" and (r.batch, r.table_name) in state)
         task = _Task(r.batch, r.table_name, r.path, r.action, dest, replace)
         if r.action == "skip":
             task.status = "skipped"
@@ -320,8 +341,8 @@ def rewrite_folder_plain(spark: SparkSession, root: str, overwrite: bool = False
 
 def output_record_counts(spark: SparkSession, root: str, suffix: str = ".csv") -> DataFrame:
     """Records in every complete ``<root>/<batch>/<table><suffix>`` output, in one scan."""
-    fs = FileSystem(spark)
-    folders = [e.path for e in fs.glob(f"{root.rstrip('/')}/*/*{suffix}") if e.is_dir and fs.is_complete(e.path)]
+    folders = [_output_path(root, b, t, suffix) for (b, t), complete in output_state(spark, root, suffix).items()
+               if complete]
     schema = "batch string, table_name string, records bigint"
     if not folders:
         return spark.createDataFrame([], schema)

@@ -14,6 +14,9 @@ from ordermill.plans.conversion import CSV_READ, CSV_WRITE, file_stats
 from ordermill.sources.dumps import discover_dump_files, number_lines, read_dump_lines
 from ordermill.sources.fs import FileSystem
 
+# Per-file tables (one row per dump file) are broadcast only up to this many files.
+MAX_BROADCAST_FILES = 200_000
+
 EXPORT_SCHEMA = T.StructType([
     T.StructField("table_name", T.StringType()),
     T.StructField("status", T.StringType()),
@@ -68,18 +71,23 @@ def export_tables_csv(spark: SparkSession, tables: Mapping[str, DataFrame], out:
     return spark.createDataFrame(results, EXPORT_SCHEMA)
 
 
-def compact_folder(spark: SparkSession, src: str, dest: str, n_files: int = 1) -> tuple[int, int, int] | None:
+def compact_folder(spark: SparkSession, src: str, dest: str, n_files: int | None = 1,
+                   target_file_bytes: int = 1 << 30) -> tuple[int, int, int] | None:
     """Merges the part files of ``src`` into at most ``n_files`` files under ``dest``.
 
     The concatenation of the output files in name order equals that of the input parts in
     name order, byte for byte: lines are read with their file, split offset and row id,
     range-partitioned on that key into ``n_files`` ordered partitions and sorted within
-    each. Returns (files, bytes, records), or None when ``src`` has no part file.
+    each. ``n_files=None`` sizes the output to about ``target_file_bytes`` per file, so a
+    very large folder is not funnelled through one writer. Returns (files, bytes, records),
+    or None when ``src`` has no part file.
     """
     fs = FileSystem(spark)
     parts = fs.part_files(src)
     if not parts:
         return None
+    if n_files is None:
+        n_files = max(1, -(-sum(p.length for p in parts) // target_file_bytes))
     lines = read_dump_lines(spark, [p.path for p in parts])
     key = ["path", "block_start", "row_id"]
     seen = Observation()
@@ -93,7 +101,7 @@ def compact_folder(spark: SparkSession, src: str, dest: str, n_files: int = 1) -
     return len(written), sum(p.length for p in written), seen.get["records"]
 
 
-def compact_outputs(spark: SparkSession, root: str, dest_root: str, n_files: int = 1,
+def compact_outputs(spark: SparkSession, root: str, dest_root: str, n_files: int | None = 1,
                     suffix: str = ".csv") -> DataFrame:
     """Compacts every ``<root>/<batch>/<table><suffix>`` folder into ``dest_root``.
 
@@ -126,11 +134,15 @@ def verify_conversion(spark: SparkSession, root: str, suffix: str = ".csv") -> D
     if not paths:
         return spark.createDataFrame([], "batch string, table_name string, dump_records bigint, "
                                          "csv_records bigint, mismatched bigint")
-    widths = file_stats(read_dump_lines(spark, paths)).select("file_name", "width")
-    max_width = max([r.width or 0 for r in widths.collect()] + [1])
+    # One (file, width) row per dump file: collected once, broadcast while within the limit.
+    width_rows = file_stats(read_dump_lines(spark, paths)).select("file_name", "width").collect()
+    max_width = max([r.width or 0 for r in width_rows] + [1])
+    widths = spark.createDataFrame(width_rows, "file_name string, width int")
+    if len(width_rows) <= MAX_BROADCAST_FILES:
+        widths = F.broadcast(widths)
 
     dump = number_lines(read_dump_lines(spark, paths, keep_blank=False), group=["path"], out="pos")
-    dump = dump.join(F.broadcast(widths), "file_name").select(
+    dump = dump.join(widths, "file_name").select(
         P.batch_of("file_name").alias("batch"), P.table_of("file_name").alias("table_name"), "pos",
         P.padded(P.split_fields(P.line_body("line")), F.col("width"), empty_as_null=True).alias("fields"))
 
@@ -147,8 +159,8 @@ def verify_conversion(spark: SparkSession, root: str, suffix: str = ".csv") -> D
             F.regexp_replace(F.regexp_extract("folder", r"([^/]+)$", 1), f"{suffix.replace('.', '[.]')}$", "")
             .alias("table_name"),
             "pos", "all")
-        csv = csv.join(F.broadcast(widths.select(P.batch_of("file_name").alias("batch"),
-                                                 P.table_of("file_name").alias("table_name"), "width")),
+        csv = csv.join(widths.select(P.batch_of("file_name").alias("batch"),
+                                     P.table_of("file_name").alias("table_name"), "width"),
                        ["batch", "table_name"], "left")
         csv = csv.select("batch", "table_name", "pos",
                          F.when(F.size(F.filter(F.slice("all", F.col("width") + 1, max_width + 1),
