@@ -123,7 +123,7 @@ def q04_order_priority(t: Tables, start: str | dt.date = "1993-07-01") -> DataFr
         F.col("l_orderkey").alias("o_orderkey"))
     orders = t["orders"].where(in_window("o_orderdate", start, 3))
     return (
-        semi_join(orders, late, ["o_orderkey"])
+        semi_join(orders, late, ["o_orderkey"], distinct_first=True)
         .groupBy("o_orderpriority")
         .agg(F.count(F.lit(1)).alias("order_count"))
         .orderBy("o_orderpriority")
