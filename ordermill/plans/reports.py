@@ -103,7 +103,7 @@ def q03_shipping_priority(t: Tables, segment: str = "BUILDING", date: str | dt.d
     customers = t["customer"].where(F.col("c_mktsegment") == segment).select("c_custkey")
     orders = (
         t["orders"].where(F.col("o_orderdate") < d)
-        .join(customers, F.col("o_custkey") == F.col("c_custkey"), "left_semi")
+        .join(customers, F.col("o_custkey") == F.col("c_custkey"))
         .select("o_orderkey", "o_orderdate", "o_shippriority")
     )
     lines = t["lineitem"].where(F.col("l_shipdate") > d).select(
@@ -197,7 +197,7 @@ def q08_market_share(t: Tables, nation: str = "DORMANTH", region: str = "AMERICA
         t["region"].where(F.col("r_name") == region), F.col("n_regionkey") == F.col("r_regionkey")
     ).select(F.col("n_nationkey").alias("cn_key"))
     customers = t["customer"].select("c_custkey", "c_nationkey").join(
-        region_nations, F.col("c_nationkey") == F.col("cn_key"), "left_semi")
+        region_nations, F.col("c_nationkey") == F.col("cn_key")).select("c_custkey")
     orders = t["orders"].where(
         F.col("o_orderdate").between(lit_date("1995-01-01"), lit_date("1996-12-31"))
     ).select("o_orderkey", "o_custkey", F.year("o_orderdate").alias("o_year"))
@@ -206,9 +206,9 @@ def q08_market_share(t: Tables, nation: str = "DORMANTH", region: str = "AMERICA
         F.col("s_nationkey") == F.col("sn_key"), "left")
     lines = t["lineitem"].select("l_orderkey", "l_partkey", "l_suppkey", disc_price().alias("volume"))
     joined = (
-        lines.join(parts, F.col("l_partkey") == F.col("p_partkey"), "left_semi")
+        lines.join(parts, F.col("l_partkey") == F.col("p_partkey"))
         .join(orders, F.col("l_orderkey") == F.col("o_orderkey"))
-        .join(customers, F.col("o_custkey") == F.col("c_custkey"), "left_semi")
+        .join(customers, F.col("o_custkey") == F.col("c_custkey"))
         .join(suppliers, F.col("l_suppkey") == F.col("s_suppkey"))
     )
     own = F.when(F.col("supp_nation") == nation, F.col("volume")).otherwise(F.lit(0))
@@ -222,7 +222,7 @@ def q08_market_share(t: Tables, nation: str = "DORMANTH", region: str = "AMERICA
 def q09_product_profit(t: Tables, color: str = "green") -> DataFrame:
     """Profit on parts whose name contains a word, per supplier nation and order year."""
     parts = t["part"].where(F.col("p_name").contains(color)).select("p_partkey")
-    lines = t["lineitem"].join(parts, F.col("l_partkey") == F.col("p_partkey"), "left_semi").select(
+    lines = t["lineitem"].join(parts, F.col("l_partkey") == F.col("p_partkey")).select(
         "l_orderkey", "l_partkey", "l_suppkey", "l_quantity", disc_price().alias("volume"))
     stock = t["partsupp"].select("ps_partkey", "ps_suppkey", "ps_supplycost")
     suppliers = t["supplier"].select("s_suppkey", "s_nationkey").join(
@@ -250,9 +250,11 @@ def q10_returned_items(t: Tables, start: str | dt.date = "1993-10-01", k: int |
         lines.join(orders, F.col("l_orderkey") == F.col("o_orderkey"))
         .groupBy("o_custkey").agg(F.sum("volume").cast(SUM_MONEY4).alias("revenue"))
     )
+    attributes = ["c_custkey", "c_name", "c_acctbal", "n_name", "c_address", "c_phone", "c_comment"]
     out = (
         per_customer.join(t["customer"], F.col("o_custkey") == F.col("c_custkey"))
         .join(t["nation"].select("n_nationkey", "n_name"), F.col("c_nationkey") == F.col("n_nationkey"))
+        .groupBy(*attributes).agg(F.sum("revenue").cast(SUM_MONEY4).alias("revenue"))
     )
     return top_k(out, k, F.col("revenue").desc(), F.col("c_custkey")).select(
         "c_custkey", "c_name", "revenue", "c_acctbal", "n_name", "c_address", "c_phone", "c_comment")
@@ -266,8 +268,9 @@ def q11_important_stock(t: Tables, nation: str = "DORMANTH", fraction=None) -> D
     ``value x denominator > numerator x total`` on exact decimals.
     """
     suppliers = t["supplier"].select("s_suppkey", "s_nationkey").join(
-        t["nation"].where(F.col("n_name") == nation), F.col("s_nationkey") == F.col("n_nationkey"), "left_semi")
-    stock = t["partsupp"].join(suppliers, F.col("ps_suppkey") == F.col("s_suppkey"), "left_semi")
+        t["nation"].where(F.col("n_name") == nation).select("n_nationkey"),
+        F.col("s_nationkey") == F.col("n_nationkey")).select("s_suppkey")
+    stock = t["partsupp"].join(suppliers, F.col("ps_suppkey") == F.col("s_suppkey"))
     value = (
         stock.groupBy("ps_partkey")
         .agg(F.sum(F.col("ps_supplycost") * F.col("ps_availqty")).cast(SUM_MONEY).alias("value"))
@@ -374,7 +377,8 @@ def q17_small_quantity_revenue(t: Tables, brand: str = "Brand#23", container: st
         parts, F.col("l_partkey") == F.col("p_partkey"), "left_semi")
     per_part = lines.groupBy(F.col("l_partkey").alias("a_partkey")).agg(
         F.sum("l_quantity").alias("qty_sum"), F.count(F.lit(1)).alias("qty_n"))
-    small = lines.join(per_part, F.col("l_partkey") == F.col("a_partkey")).where(
+    small = lines.join(parts, F.col("l_partkey") == F.col("p_partkey")).join(
+        per_part, F.col("l_partkey") == F.col("a_partkey")).where(
         F.col("l_quantity") * F.lit(5) * F.col("qty_n") < F.col("qty_sum"))
     return small.agg((F.sum("l_extendedprice").cast("double") / F.lit(7.0)).alias("avg_yearly"))
 
@@ -444,7 +448,7 @@ def q20_part_promotion(t: Tables, color: str = "forest", start: str | dt.date =
         .select("ps_suppkey")
     )
     suppliers = t["supplier"].join(
-        t["nation"].where(F.col("n_name") == nation), F.col("s_nationkey") == F.col("n_nationkey"), "left_semi")
+        t["nation"].where(F.col("n_name") == nation).select("n_nationkey"), F.col("s_nationkey") == F.col("n_nationkey"))
     return (
         suppliers.join(surplus, F.col("s_suppkey") == F.col("ps_suppkey"), "left_semi")
         .select("s_name", "s_address").orderBy("s_name", "s_address")
@@ -467,12 +471,12 @@ def q21_waiting_suppliers(t: Tables, nation: str = "IRUNDEL", k: int | None = 10
         F.max(F.when(late, F.col("l_suppkey"))).alias("hi_late"),
     ).where((F.col("lo_supp") != F.col("hi_supp")) & (F.col("lo_late") == F.col("hi_late")))
     suppliers = t["supplier"].select("s_suppkey", "s_name", "s_nationkey").join(
-        t["nation"].where(F.col("n_name") == nation), F.col("s_nationkey") == F.col("n_nationkey"), "left_semi")
+        t["nation"].where(F.col("n_name") == nation).select("n_nationkey"), F.col("s_nationkey") == F.col("n_nationkey"))
     finished = t["orders"].where(F.col("o_orderstatus") == "F").select("o_orderkey")
     counted = (
         lines.where(late)
         .join(suppliers, F.col("l_suppkey") == F.col("s_suppkey"))
-        .join(finished, F.col("l_orderkey") == F.col("o_orderkey"), "left_semi")
+        .join(finished, F.col("l_orderkey") == F.col("o_orderkey"))
         .join(per_order, F.col("l_orderkey") == F.col("g_orderkey"), "left_semi")
     )
     return top_k(

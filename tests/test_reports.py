@@ -56,3 +56,19 @@ def test_date_filter_reaches_the_scan(spark, sf001):
     assert "GreaterThanOrEqual(l_shipdate,1994-01-01), LessThan(l_shipdate,1995-01-01)" in plan
     assert "ReadSchema: struct<l_quantity:decimal(15,2),l_extendedprice:decimal(15,2),l_discount:decimal(15,2),l_shipdate:date>" in plan
     assert T.DecimalType(38, 4) == df.schema["revenue"].dataType
+
+
+@pytest.fixture(scope="module")
+def doubled(spark, odd, tmp_path_factory):
+    """The irregular tables with every row stored twice (as dumps sent twice load)."""
+    folder = tmp_path_factory.mktemp("doubled")
+    t = load_tables(spark, odd)
+    for name in t:
+        t[name].unionAll(t[name]).write.parquet(str(folder / f"dss_{name}.parquet"))
+    return str(folder)
+
+
+@pytest.mark.parametrize("name", sorted(reports.REPORTS))
+def test_reports_keep_join_multiplicity_with_repeated_rows(spark, doubled, name):
+    df = reports.REPORTS[name](load_tables(spark, doubled))
+    assert_same_rows(df, read_sql(REPORT_SQL[name]), doubled)
