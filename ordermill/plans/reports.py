@@ -28,7 +28,6 @@ from ordermill.functions.expressions import (
     SUM_MONEY,
     SUM_MONEY4,
     SUM_MONEY6,
-    as_date,
     charge,
     contains_in_order,
     disc_price,
