@@ -12,6 +12,7 @@ from ordermill import schemas
 from ordermill.functions import parsing as P
 from ordermill.plans.conversion import CSV_READ, CSV_WRITE, file_stats
 from ordermill.sources.dumps import discover_dump_files, number_lines, read_dump_lines
+from ordermill.session import run_concurrently
 from ordermill.sources.fs import FileSystem
 
 # Per-file tables (one row per dump file) are broadcast only up to this many files.
@@ -47,7 +48,7 @@ def csv_ready(df: DataFrame) -> DataFrame:
 
 def export_tables_csv(spark: SparkSession, tables: Mapping[str, DataFrame], out: str,
                       names: Sequence[str] = schemas.TABLES, overwrite: bool = False,
-                      label_prefix: str = "dss_") -> DataFrame:
+                      label_prefix: str = "dss_", parallel: int = 8) -> DataFrame:
     """Writes each table to ``<out>/<label_prefix><name>`` as headerless CSV.
 
     Fields keep the table's column order; NULL is an empty unquoted field and the empty
@@ -56,19 +57,19 @@ def export_tables_csv(spark: SparkSession, tables: Mapping[str, DataFrame], out:
     'skipped' unless ``overwrite`` is set. Rows are counted while writing.
     """
     fs = FileSystem(spark)
-    results = []
-    for name in names:
+
+    def export(name: str) -> tuple:
         label = label_prefix + name
         dest = f"{out.rstrip('/')}/{label}"
         if fs.is_complete(dest) and not overwrite:
-            results.append((label, "skipped", None))
-            continue
+            return label, "skipped", None
         seen = Observation()
         df = csv_ready(tables[name]).observe(seen, F.count(F.lit(1)).alias("rows"))
         mode = "overwrite" if (overwrite or fs.exists(dest)) else "errorifexists"
         df.write.mode(mode).options(**CSV_WRITE).csv(dest)
-        results.append((label, "written", seen.get["rows"]))
-    return spark.createDataFrame(results, EXPORT_SCHEMA)
+        return label, "written", seen.get["rows"]
+
+    return spark.createDataFrame(run_concurrently(export, names, parallel), EXPORT_SCHEMA)
 
 
 def compact_folder(spark: SparkSession, src: str, dest: str, n_files: int | None = 1,
@@ -102,22 +103,21 @@ def compact_folder(spark: SparkSession, src: str, dest: str, n_files: int | None
 
 
 def compact_outputs(spark: SparkSession, root: str, dest_root: str, n_files: int | None = 1,
-                    suffix: str = ".csv") -> DataFrame:
+                    suffix: str = ".csv", parallel: int = 8) -> DataFrame:
     """Compacts every ``<root>/<batch>/<table><suffix>`` folder into ``dest_root``.
 
     One row per folder: batch, table_name, files written, bytes and records. A folder
     without part files fails and gets no output (its counts are NULL).
     """
-    fs = FileSystem(spark)
-    results = []
-    for folder in fs.glob(f"{root.rstrip('/')}/*/*{suffix}"):
-        if not folder.is_dir:
-            continue
+    folders = [f for f in FileSystem(spark).glob(f"{root.rstrip('/')}/*/*{suffix}") if f.is_dir]
+
+    def compact(folder) -> tuple:
         batch = folder.path.rstrip("/").rsplit("/", 2)[-2]
         table = folder.name[: -len(suffix)]
         done = compact_folder(spark, folder.path, f"{dest_root.rstrip('/')}/{batch}/{folder.name}", n_files)
-        results.append((batch, table, *(done if done else (None, None, None))))
-    return spark.createDataFrame(results, COMPACT_SCHEMA)
+        return (batch, table, *(done if done else (None, None, None)))
+
+    return spark.createDataFrame(run_concurrently(compact, folders, parallel), COMPACT_SCHEMA)
 
 
 def verify_conversion(spark: SparkSession, root: str, suffix: str = ".csv") -> DataFrame:

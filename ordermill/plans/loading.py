@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 from ordermill import schemas
 from ordermill.functions import parsing as P
 from ordermill.plans.conversion import CSV_READ
+from ordermill.session import run_concurrently
 from ordermill.sources.fs import FileSystem
 from ordermill.sources.tables import Tables
 
@@ -67,21 +68,21 @@ def _write_observed(df: DataFrame, dest: str, mode: str, with_shape: bool) -> di
 
 
 def load_typed_tables(spark: SparkSession, root: str, out: str, tables: Sequence[str] = schemas.TABLES,
-                      mode: str = "errorifexists") -> DataFrame:
+                      mode: str = "errorifexists", parallel: int = 8) -> DataFrame:
     """Loads ``<root>/*/<table>.tbl`` into Parquet tables ``<out>/<table>``.
 
     Blank lines are skipped, missing fields are NULL, extra fields are ignored, empty
     fields are NULL and bad numeric or date values are NULL. Returns per table present:
     rows loaded, bad values, short rows and long rows (against the declared width).
     """
-    results = []
-    for table in tables:
-        files = _matches(spark, f"{root.rstrip('/')}/*/{table}.tbl", dirs=False)
-        if not files:
-            continue
+    present = [(t, files) for t in tables if (files := _matches(spark, f"{root.rstrip('/')}/*/{t}.tbl", dirs=False))]
+
+    def load(item):
+        table, files = item
         stats = _write_observed(dump_records(spark, files, table), f"{out.rstrip('/')}/{table}", mode, True)
-        results.append((table, stats["rows"], stats["bad"], stats["short"], stats["long"]))
-    return spark.createDataFrame(results, LOAD_SCHEMA)
+        return table, stats["rows"], stats["bad"], stats["short"], stats["long"]
+
+    return spark.createDataFrame(run_concurrently(load, present, parallel), LOAD_SCHEMA)
 
 
 def _matches(spark: SparkSession, pattern: str, dirs: bool) -> list[str]:
@@ -89,23 +90,24 @@ def _matches(spark: SparkSession, pattern: str, dirs: bool) -> list[str]:
 
 
 def load_converted_csv(spark: SparkSession, root: str, out: str, tables: Sequence[str] = schemas.TABLES,
-                       suffix: str = ".csv", mode: str = "errorifexists") -> DataFrame:
+                       suffix: str = ".csv", mode: str = "errorifexists", parallel: int = 8) -> DataFrame:
     """Reads ``<root>/*/<table>.csv`` output folders back under the declared schemas.
 
     Fields are read as text (fewer fields become NULL, extra fields are ignored) and then
     parsed exactly, so a value that fails its type becomes NULL and is counted, as a bulk
     loader would report it. Writes ``<out>/<table>``; returns (table_name, rows, bad_values).
     """
-    results = []
-    for table in tables:
-        folders = _matches(spark, f"{root.rstrip('/')}/*/{table}{suffix}", dirs=True)
-        if not folders:
-            continue
+    present = [(t, f) for t in tables if (f := _matches(spark, f"{root.rstrip('/')}/*/{t}{suffix}", dirs=True))]
+
+    def load(item):
+        table, folders = item
         width = schemas.width(table)
         text_schema = T.StructType([T.StructField(f"_c{i}", T.StringType()) for i in range(width)])
         raw = spark.read.schema(text_schema).options(**CSV_READ).csv(folders)
         stats = _write_observed(typed_from_fields(raw, table), f"{out.rstrip('/')}/{table}", mode, False)
-        results.append((table, stats["rows"], stats["bad"]))
+        return table, stats["rows"], stats["bad"]
+
+    results = run_concurrently(load, present, parallel)
     schema = T.StructType([T.StructField("table_name", T.StringType()), T.StructField("rows", T.LongType()),
                            T.StructField("bad_values", T.LongType())])
     return spark.createDataFrame(results, schema)

@@ -56,3 +56,19 @@ def shared_dir(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, label: str) -> str:
     """A fresh, uniquely named folder path under the shared folder (not yet created)."""
     return f"{shared_dir(spark)}/ordermill-{label}-{uuid.uuid4().hex[:12]}"
+
+
+def run_concurrently(work, items, parallel: int = 8) -> list:
+    """``[work(item) for item in items]`` with up to ``parallel`` Spark jobs in flight.
+
+    Spark's scheduler accepts jobs from several threads of the driver, so independent
+    per-table or per-folder jobs overlap on the cluster instead of queueing one by one.
+    Results keep the order of ``items``.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    items = list(items)
+    if len(items) <= 1 or parallel <= 1:
+        return [work(item) for item in items]
+    with ThreadPoolExecutor(max_workers=min(parallel, len(items))) as pool:
+        return list(pool.map(work, items))
