@@ -81,3 +81,41 @@ def run_sql(spark: SparkSession, tables: Mapping[str, DataFrame], text: str, pre
     """
     register_views(tables, prefix)
     return spark.sql(text, args=params)
+
+
+# Bucketing keys: tables joined on the same key share it, so Spark can join and aggregate
+# them without shuffling either side (order lines with orders, stock with parts, ...).
+BUCKET_KEYS = {
+    "lineitem": "l_orderkey",
+    "orders": "o_orderkey",
+    "partsupp": "ps_partkey",
+    "part": "p_partkey",
+    "customer": "c_custkey",
+    "supplier": "s_suppkey",
+}
+
+
+def save_bucketed(spark: SparkSession, tables: Mapping[str, DataFrame], database: str, buckets: int,
+                  location: str | None = None, mode: str = "errorifexists") -> list[str]:
+    """Saves the eight tables as catalog tables ``<database>.<table>``, bucketed and sorted
+    on their join keys into ``buckets`` buckets (small dimensions are stored plainly).
+
+    Reports reading these tables (``catalog_tables``) join order lines to orders and
+    aggregate them per order without a shuffle, because both sides arrive partitioned alike.
+    """
+    where = f" LOCATION '{location}'" if location else ""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}{where}")
+    names = []
+    for name in schemas.TABLES:
+        writer = tables[name].write.mode(mode).format("parquet")
+        key = BUCKET_KEYS.get(name)
+        if key:
+            writer = writer.bucketBy(buckets, key).sortBy(key)
+        writer.saveAsTable(f"{database}.{name}")
+        names.append(f"{database}.{name}")
+    return names
+
+
+def catalog_tables(spark: SparkSession, database: str) -> Tables:
+    """Tables read from the catalog (for example those written by ``save_bucketed``)."""
+    return Tables(loader=lambda name: spark.table(f"{database}.{name}"))

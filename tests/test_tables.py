@@ -39,3 +39,23 @@ def test_parameterised_sql_matches_report(spark, sf001):
     assert got == want and got is not None
     for view in schemas.TABLES:
         spark.catalog.dropTempView(view)
+
+
+def test_bucketed_tables_join_orders_without_shuffle(spark, sf001, tmp_path):
+    from ordermill.sources.tables import catalog_tables, save_bucketed
+    from tests.conftest import plan_text
+
+    save_bucketed(spark, load_tables(spark, sf001), "bucketed_check", 8, location=str(tmp_path / "db"))
+    t = catalog_tables(spark, "bucketed_check")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        df = reports.q18_large_volume_customer(t)
+        plan = plan_text(df)
+        rows = df.collect()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "SortMergeJoin" in plan
+    assert "hashpartitioning(l_orderkey" not in plan and "hashpartitioning(o_orderkey" not in plan
+    want = reports.q18_large_volume_customer(load_tables(spark, sf001)).collect()
+    assert rows == want
+    spark.sql("DROP DATABASE bucketed_check CASCADE")
