@@ -37,6 +37,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ordermill.functions import parsing as P
+from ordermill.session import run_concurrently
 from ordermill.sources.dumps import discover_dump_files, read_dump_lines
 from ordermill.sources.fs import SUCCESS, FileSystem
 
@@ -259,14 +260,18 @@ def _write_new_outputs(spark: SparkSession, tasks: list[_Task], out_root: str) -
                         if tdir.is_dir and tdir.name.startswith("table_name="):
                             key = (unquote(b.name[len("batch="):]), unquote(tdir.name[len("table_name="):]))
                             written[key] = tdir.path
-            for t in chunk:
+
+            def place(t: _Task) -> None:
                 src = written.get((t.batch, t.table_name))
                 fs.mkdirs(t.dest.rsplit("/", 1)[0])
                 if src is None or not fs.rename(src, t.dest):
                     t.status, t.rows = "failed", None
-                    continue
+                    return
                 fs.touch(f"{t.dest}/{SUCCESS}")
                 t.status = "written"
+
+            # Metadata calls only (rename, marker); run them side by side for many files.
+            run_concurrently(place, chunk, 16)
         except Exception:
             for t in chunk:
                 if t.status == "pending":
