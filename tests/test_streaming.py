@@ -63,3 +63,24 @@ def test_loading_stream_appends_each_file_once(spark, tmp_path):
     assert totals == {"region": (4, 0), "nation": (3, 1)}
     regions = sorted(r.r_name for r in arrivals.typed_table(spark, str(out), "region").collect())
     assert regions == ["AFRICA", "AMERICA", "ASIA", "EUROPE"]
+
+
+def test_replayed_batch_after_a_crash_changes_nothing(spark, tmp_path):
+    landing, out, ckpt = tmp_path / "landing", tmp_path / "out", tmp_path / "ckpt"
+    landing.mkdir()
+    clock = [1_700_000_000]
+    deliver(landing, [name for wave in WAVES for name in wave], clock)
+    run(arrivals.load_arrivals(spark, str(landing), str(out), str(ckpt), max_files_per_trigger=2))
+    before = sorted(tuple(r) for r in arrivals.typed_table(spark, str(out), "nation").collect())
+    # emulate a crash after the last batch wrote its outputs but before it was committed
+    commits = sorted((ckpt / "commits").iterdir(), key=lambda p: int(p.name) if p.name.isdigit() else -1)
+    last = [p for p in commits if p.name.isdigit()][-1]
+    last.unlink()
+    crc = last.with_name(f".{last.name}.crc")
+    if crc.exists():
+        crc.unlink()
+    run(arrivals.load_arrivals(spark, str(landing), str(out), str(ckpt), max_files_per_trigger=2))
+    after = sorted(tuple(r) for r in arrivals.typed_table(spark, str(out), "nation").collect())
+    assert after == before
+    totals = {r.table_name: r.rows for r in arrivals.loaded_arrivals(spark, str(out)).collect()}
+    assert totals == {"region": 4, "nation": 3}
