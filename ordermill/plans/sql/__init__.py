@@ -39,3 +39,9 @@ REPORT_SQL = {
     "q21_waiting_suppliers": "waiting_suppliers",
     "q22_sales_opportunity": "sales_opportunity",
 }
+
+# Rows of every report at its default parameters: each report's reference SQL, counted.
+REPORT_ROW_COUNTS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS report, CAST(count(*) AS BIGINT) AS rows FROM (\n{read_sql(stem).strip()}\n) AS result_{i}"
+    for i, (name, stem) in enumerate(REPORT_SQL.items())
+)

@@ -54,3 +54,9 @@ def test_streams_run_every_report_per_stream(spark, sf0001):
         assert sorted(r.report for r in rows if r.stream == stream) == sorted(reports.REPORTS)
     orders = {s: [r.report for r in sorted(rows, key=lambda r: r.position) if r.stream == s] for s in (1, 2)}
     assert orders[1] != orders[2]
+
+
+def test_report_suite_counts_match_reference(spark, odd, tmp_path):
+    from ordermill.plans.sql import REPORT_ROW_COUNTS_SQL
+
+    assert_same_rows(jobs.run_report_suite(spark, odd, str(tmp_path / "suite")), REPORT_ROW_COUNTS_SQL, odd)
