@@ -90,38 +90,70 @@ def default_forecast_grid(spark: SparkSession) -> DataFrame:
     return forecast_revenue_grid(spark, starts, discounts, [Decimal("24"), Decimal("25")])
 
 
-def stream_parameters(stream: int) -> dict[str, dict]:
-    """Parameters of one query stream, drawn reproducibly from each report's value domain."""
+def _top_values(df: DataFrame, col, k: int) -> list:
+    """The ``k`` most frequent non-NULL values of a column (a top-k, bounded by ``k``)."""
+    counted = df.select(col.alias("v") if not isinstance(col, str) else F.col(col).alias("v")).where(
+        F.col("v").isNotNull()).groupBy("v").count()
+    return [r.v for r in counted.orderBy(F.col("count").desc(), F.col("v")).limit(k).collect()]
+
+
+def parameter_domain(tables: Mapping[str, DataFrame]) -> dict[str, list]:
+    """Values to draw stream parameters from, taken from the data itself.
+
+    Every list is a top-k of a column, so its size is bounded whatever the data size.
+    """
+    dates = tables["orders"].agg(F.min(F.year("o_orderdate")), F.max(F.year("o_orderdate"))).first()
+    first, last = (dates[0] or 1995), (dates[1] or 1995)
+    return {
+        "nations": _top_values(tables["nation"], "n_name", 25),
+        "regions": _top_values(tables["region"], "r_name", 5),
+        "segments": _top_values(tables["customer"], "c_mktsegment", 5),
+        "colors": _top_values(tables["part"], F.explode(F.split("p_name", " ")), 20),
+        "brands": _top_values(tables["part"], "p_brand", 25),
+        "types": _top_values(tables["part"], "p_type", 50),
+        "containers": _top_values(tables["part"], "p_container", 40),
+        "years": list(range(first, max(first, last - 1) + 1)),
+    }
+
+
+def stream_parameters(stream: int, domain: Mapping[str, list]) -> dict[str, dict]:
+    """Parameters of one query stream, drawn reproducibly (seeded by the stream number)."""
     rng = random.Random(stream)
-    nations = ["ALDORA", "BRENVIK", "CASTERIA", "DORMANTH", "ELVARIA", "FENMARK", "GALOVIA", "HESTRAND",
-               "IRUNDEL", "JORVALE"]
-    regions = ["AFRICA", "AMERICA", "ASIA", "EUROPE", "MIDDLE EAST"]
-    segments = ["AUTOMOBILE", "BUILDING", "FURNITURE", "HOUSEHOLD", "MACHINERY"]
-    colors = ["green", "red", "blue", "forest", "navy", "olive"]
-    year = rng.randint(1993, 1997)
-    n1, n2 = rng.sample(nations, 2)
+
+    def pick(name: str, default):
+        values = domain.get(name) or [default]
+        return rng.choice(values)
+
+    def pair(name: str, default):
+        values = domain.get(name) or [default]
+        return tuple(rng.sample(values, 2)) if len(values) >= 2 else (values[0], values[0])
+
+    year = pick("years", 1995)
+    n1, n2 = pair("nations", "")
+    part_type = pick("types", "STANDARD")
     return {
         "q01_pricing_summary": {"delta_days": rng.randint(60, 120)},
-        "q02_min_cost_supplier": {"size": rng.randint(1, 50), "region": rng.choice(regions)},
-        "q03_shipping_priority": {"segment": rng.choice(segments), "date": dt.date(1995, 3, rng.randint(1, 31))},
+        "q02_min_cost_supplier": {"size": rng.randint(1, 50), "type_suffix": part_type.split(" ")[-1],
+                                  "region": pick("regions", "")},
+        "q03_shipping_priority": {"segment": pick("segments", ""), "date": dt.date(year, 3, rng.randint(1, 31))},
         "q04_order_priority": {"start": dt.date(year, rng.choice([1, 4, 7, 10]), 1)},
-        "q05_local_supplier_volume": {"region": rng.choice(regions), "start": dt.date(year, 1, 1)},
+        "q05_local_supplier_volume": {"region": pick("regions", ""), "start": dt.date(year, 1, 1)},
         "q06_forecast_revenue": {"start": dt.date(year, 1, 1), "discount": Decimal(f"0.0{rng.randint(2, 9)}"),
                                  "quantity": Decimal(rng.randint(24, 25))},
         "q07_volume_shipping": {"nation1": n1, "nation2": n2},
-        "q08_market_share": {"nation": n1, "region": rng.choice(regions)},
-        "q09_product_profit": {"color": rng.choice(colors)},
+        "q08_market_share": {"nation": n1, "region": pick("regions", ""), "part_type": part_type},
+        "q09_product_profit": {"color": pick("colors", "")},
         "q10_returned_items": {"start": dt.date(year, rng.choice([1, 4, 7, 10]), 1)},
         "q11_important_stock": {"nation": n1},
         "q12_shipping_modes": {"start": dt.date(year, 1, 1)},
         "q13_customer_distribution": {},
         "q14_promotion_effect": {"start": dt.date(year, rng.randint(1, 12), 1)},
         "q15_top_supplier": {"start": dt.date(year, rng.choice([1, 4, 7, 10]), 1)},
-        "q16_parts_supplier": {"brand": f"Brand#{rng.randint(1, 5)}{rng.randint(1, 5)}"},
-        "q17_small_quantity_revenue": {"brand": f"Brand#{rng.randint(1, 5)}{rng.randint(1, 5)}"},
+        "q16_parts_supplier": {"brand": pick("brands", ""), "type_prefix": " ".join(part_type.split(" ")[:2])},
+        "q17_small_quantity_revenue": {"brand": pick("brands", ""), "container": pick("containers", "")},
         "q18_large_volume_customer": {"quantity": rng.randint(200, 300)},
-        "q19_discounted_revenue": {},
-        "q20_part_promotion": {"color": rng.choice(colors), "start": dt.date(year, 1, 1), "nation": n2},
+        "q19_discounted_revenue": {"brands": tuple(pick("brands", "") for _ in range(3))},
+        "q20_part_promotion": {"color": pick("colors", ""), "start": dt.date(year, 1, 1), "nation": n2},
         "q21_waiting_suppliers": {"nation": n2},
         "q22_sales_opportunity": {},
     }
@@ -130,13 +162,17 @@ def stream_parameters(stream: int) -> dict[str, dict]:
 def report_throughput_streams(spark: SparkSession, tables: Mapping[str, DataFrame], streams: int = 2,
                               seed: int = 0) -> DataFrame:
     """Runs ``streams`` concurrent query streams, each executing every report once in its
-    own order with its own parameters. Returns one row per stream and report with the
-    position in the stream, the rows returned and the elapsed seconds."""
+    own order with its own parameters (drawn from the data's own values). Returns one row
+    per stream and report with the position in the stream, the rows returned and the
+    elapsed seconds. Streams share the cluster; under the FAIR scheduler each stream gets
+    its own pool."""
+
+    domain = parameter_domain(tables)
 
     def run(stream: int) -> list[tuple]:
         order = list(reports.REPORTS)
         random.Random(seed * 1000 + stream).shuffle(order)
-        params = stream_parameters(seed * 1000 + stream)
+        params = stream_parameters(seed * 1000 + stream, domain)
         spark.sparkContext.setLocalProperty("spark.scheduler.pool", f"stream-{stream}")
         out = []
         for position, name in enumerate(order, start=1):

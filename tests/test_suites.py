@@ -60,3 +60,14 @@ def test_report_suite_counts_match_reference(spark, odd, tmp_path):
     from ordermill.plans.sql import REPORT_ROW_COUNTS_SQL
 
     assert_same_rows(jobs.run_report_suite(spark, odd, str(tmp_path / "suite")), REPORT_ROW_COUNTS_SQL, odd)
+
+
+def test_stream_parameters_come_from_the_data(spark, sf0001):
+    t = load_tables(spark, sf0001)
+    domain = suites.parameter_domain(t)
+    nations = {r.n_name for r in t["nation"].collect()}
+    assert set(domain["nations"]) <= nations and len(domain["nations"]) == len(nations)
+    params = suites.stream_parameters(3, domain)
+    assert params["q07_volume_shipping"]["nation1"] in nations
+    assert params == suites.stream_parameters(3, domain)
+    assert set(params) == set(reports.REPORTS)
