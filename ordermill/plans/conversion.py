@@ -49,9 +49,13 @@ CSV_WRITE = {
     "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false", "lineSep": "\n",
     "encoding": "UTF-8",
 }
+# Reading back: an unquoted empty field is NULL and "" is the empty string. Spark treats a
+# field equal to ``nullValue`` as NULL; setting it to U+0000, which dump text never holds,
+# leaves only the unquoted empty field as NULL.
 CSV_READ = {
     "sep": ",", "quote": '"', "escape": '"', "header": "false", "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false", "lineSep": "\n", "mode": "PERMISSIVE", "encoding": "UTF-8",
+    "nullValue": "\u0000",
 }
 
 STATUS_SCHEMA = T.StructType([

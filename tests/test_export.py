@@ -55,3 +55,15 @@ def test_export_text_rules(spark, tmp_path):
 def test_dates_are_iso(spark, tmp_path):
     df = spark.createDataFrame([(dt.date(1995, 3, 5),)], "d date")
     assert export.csv_ready(df).collect()[0].d == "1995-03-05"
+
+
+def test_empty_strings_and_nulls_round_trip(spark, tmp_path):
+    from ordermill.plans.conversion import CSV_READ
+
+    # made-up rows: NULL, empty string, blanks and a quote in the same text column
+    rows = [(0, "AFRICA", None), (1, "AMERICA", ""), (2, "ASIA", "  "), (3, 'EU"RO', "a,b")]
+    df = conform(spark.createDataFrame(rows, "r_regionkey long, r_name string, r_comment string"), "region")
+    out = str(tmp_path / "out")
+    export.export_tables_csv(spark, {"region": df}, out, names=["region"]).collect()
+    back = spark.read.schema(schemas.struct_type("region")).options(**CSV_READ).csv(f"{out}/dss_region")
+    assert sorted(back.collect()) == sorted(df.collect())
