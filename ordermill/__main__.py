@@ -1,7 +1,8 @@
 """Command line: ``spark-submit -m ordermill <command> ...`` or ``python -m ordermill ...``.
 
 Commands:
-  convert  <root> [--overwrite] [--strict]    dump folder -> <batch>/<table>.csv
+  convert  <root> [--overwrite] [--strict] [--expect T ...]
+                                              dump folder -> <batch>/<table>.csv
   load     <root> <out>                       dump folder -> typed Parquet tables
   validate <tables>                           constraint, key and reference checks
   reports  <tables> <out>                     all twenty-two reports, one output each
@@ -26,6 +27,7 @@ def main(argv: list[str] | None = None) -> int:
     c.add_argument("root")
     c.add_argument("--overwrite", action="store_true")
     c.add_argument("--strict", action="store_true")
+    c.add_argument("--expect", nargs="*", default=None, help="table names every batch should hold")
     ld = sub.add_parser("load")
     ld.add_argument("root")
     ld.add_argument("out")
@@ -46,8 +48,9 @@ def main(argv: list[str] | None = None) -> int:
     spark = build_session(master=None, shuffle_partitions=None)
     failed = False
     if args.command == "convert":
-        rows = conversion.convert_folder(spark, args.root, overwrite=args.overwrite, strict=args.strict).collect()
-        failed = any(r.status == "failed" for r in rows)
+        rows = conversion.convert_folder(spark, args.root, overwrite=args.overwrite, strict=args.strict,
+                                         expected=args.expect).collect()
+        failed = any(r.status in ("failed", "missing") for r in rows)
     elif args.command == "load":
         rows = loading.load_typed_tables(spark, args.root, args.out).collect()
     elif args.command == "validate":

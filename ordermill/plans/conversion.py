@@ -295,19 +295,35 @@ def _statuses(spark: SparkSession, tasks: list[_Task]) -> DataFrame:
     return spark.createDataFrame(rows, STATUS_SCHEMA)
 
 
+def _missing(spark: SparkSession, root: str, tasks: list[_Task], expected: Sequence[str]) -> list[_Task]:
+    """Tasks reporting expected tables without a (non-empty) dump file in a batch folder."""
+    present = {(t.batch, t.table_name) for t in tasks}
+    batches = [e.name for e in FileSystem(spark).list(root) if e.is_dir and not e.name.startswith(("_", "."))]
+    out = []
+    for batch in batches:
+        for table in expected:
+            if (batch, table) not in present:
+                task = _Task(batch, table, "", "write", "", False)
+                task.status = "missing"
+                out.append(task)
+    return out
+
+
 def convert_folder(spark: SparkSession, root: str, overwrite: bool = False, strict: bool = False,
                    only: Sequence[str] | None = None, out_root: str | None = None,
-                   parallel: int = 8) -> DataFrame:
+                   parallel: int = 8, expected: Sequence[str] | None = None) -> DataFrame:
     """Converts every ``<batch>/<table>.tbl`` under ``root`` to ``<batch>/<table>.csv``.
 
     Returns one status row per dump file: batch, table_name, action, status ('written',
     'skipped' or 'failed'), rows, short_rows, long_rows. ``only`` restricts the run to the
     named files (``<batch>/<table>.tbl``); ``strict`` fails a file that has any non-blank
     line whose field count differs from the width; ``out_root`` places outputs under another
-    root with the same layout.
+    root with the same layout. With ``expected`` table names, every batch folder lacking one
+    of them (or holding it as a zero-byte file) also gets a row with status 'missing'.
     """
     out_root = out_root or root
     tasks = _plan(spark, root, out_root, overwrite, only, ".csv")
+    missing = _missing(spark, root, tasks, expected) if expected else []
     _measure(spark, tasks)
     for t in tasks:
         if t.status != "pending":
@@ -320,7 +336,7 @@ def convert_folder(spark: SparkSession, root: str, overwrite: bool = False, stri
         if t.status == "skipped":
             t.rows = t.short_rows = t.long_rows = None
     _write_outputs(spark, tasks, out_root, parallel)
-    return _statuses(spark, tasks)
+    return _statuses(spark, tasks + missing)
 
 
 def rewrite_folder_plain(spark: SparkSession, root: str, overwrite: bool = False,

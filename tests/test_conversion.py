@@ -188,3 +188,13 @@ def test_plain_rewrite_files(spark, tmp_path):
     assert text.splitlines()[8] == ""
     assert FileSystem(spark).is_complete(str(Path(root, "b1", "t.csv")))
     assert [r.status for r in conversion.rewrite_folder_plain(spark, root).collect()] == ["skipped"]
+
+
+def test_expected_tables_without_input_are_reported(spark, tmp_path):
+    root = make_folder(tmp_path / "in", {"b1/t.tbl": "1|a|\n", "b1/u.tbl": b"", "b2/t.tbl": "2|b|\n"})
+    got = statuses(conversion.convert_folder(spark, root, expected=["t", "u"]))
+    assert got[("b1", "t")][:2] == ("write", "written")
+    assert got[("b1", "u")] == ("write", "missing", None, None, None)
+    assert got[("b2", "u")] == ("write", "missing", None, None, None)
+    assert len(got) == 4
+    assert len(statuses(conversion.convert_folder(spark, str(tmp_path / "in"), overwrite=True))) == 2
