@@ -403,3 +403,11 @@ def convert_paths(spark: SparkSession, files: Sequence[tuple[str, str, str]], ou
             t.status = "failed"
     _write_outputs(spark, tasks, out_root, parallel)
     return tasks
+
+
+def convert_file(spark: SparkSession, root: str, file_name: str, overwrite: bool = False,
+                 strict: bool = False, out_root: str | None = None) -> DataFrame:
+    """Converts one dump file ``<root>/<batch>/<table>.tbl`` (``file_name`` is
+    ``<batch>/<table>.tbl``) to ``<batch>/<table>.csv``, with the same planning, rules and
+    status row as ``convert_folder``; a rerun without ``overwrite`` skips a complete output."""
+    return convert_folder(spark, root, overwrite=overwrite, strict=strict, only=[file_name], out_root=out_root)
