@@ -28,7 +28,6 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from urllib.parse import unquote
 
@@ -181,6 +180,7 @@ def _output_path(root: str, batch: str, table: str, suffix: str) -> str:
 
 
 def _run(tasks: list[_Task], work, parallel: int) -> None:
+    """Runs ``work`` for every pending task; a task whose Spark job fails is marked failed."""
     def one(task: _Task) -> None:
         try:
             work(task)
@@ -189,11 +189,7 @@ def _run(tasks: list[_Task], work, parallel: int) -> None:
             task.status = "failed"
             task.rows = None
 
-    todo = [t for t in tasks if t.status == "pending"]
-    if not todo:
-        return
-    with ThreadPoolExecutor(max_workers=max(1, min(parallel, len(todo)))) as pool:
-        list(pool.map(one, todo))
+    run_concurrently(one, [t for t in tasks if t.status == "pending"], parallel)
 
 
 def _plan(spark: SparkSession, root: str, out_root: str, overwrite: bool, only: Sequence[str] | None,
