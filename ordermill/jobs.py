@@ -14,39 +14,114 @@ from ordermill.session import new_work_dir
 from ordermill.sources.tables import load_tables, read_table
 
 
-def _report(name: str):
-    build = reports.REPORTS[name]
-
-    def job(spark: SparkSession, folder: str) -> DataFrame:
-        return build(load_tables(spark, folder))
-
-    job.__name__ = name
-    job.__doc__ = build.__doc__
-    return job
-
-
-q01_pricing_summary = _report("q01_pricing_summary")
-q02_min_cost_supplier = _report("q02_min_cost_supplier")
-q03_shipping_priority = _report("q03_shipping_priority")
-q04_order_priority = _report("q04_order_priority")
-q05_local_supplier_volume = _report("q05_local_supplier_volume")
-q06_forecast_revenue = _report("q06_forecast_revenue")
-q07_volume_shipping = _report("q07_volume_shipping")
-q08_market_share = _report("q08_market_share")
-q09_product_profit = _report("q09_product_profit")
-q10_returned_items = _report("q10_returned_items")
-q11_important_stock = _report("q11_important_stock")
-q12_shipping_modes = _report("q12_shipping_modes")
-q13_customer_distribution = _report("q13_customer_distribution")
-q14_promotion_effect = _report("q14_promotion_effect")
-q15_top_supplier = _report("q15_top_supplier")
-q16_parts_supplier = _report("q16_parts_supplier")
-q17_small_quantity_revenue = _report("q17_small_quantity_revenue")
-q18_large_volume_customer = _report("q18_large_volume_customer")
-q19_discounted_revenue = _report("q19_discounted_revenue")
-q20_part_promotion = _report("q20_part_promotion")
-q21_waiting_suppliers = _report("q21_waiting_suppliers")
-q22_sales_opportunity = _report("q22_sales_opportunity")
+def q01_pricing_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Totals and averages of shipped lines per return flag and line status."""
+    return reports.q01_pricing_summary(load_tables(spark, folder))
+
+
+def q02_min_cost_supplier(spark: SparkSession, folder: str) -> DataFrame:
+    """Suppliers of a region offering each candidate part at the region's lowest cost."""
+    return reports.q02_min_cost_supplier(load_tables(spark, folder))
+
+
+def q03_shipping_priority(spark: SparkSession, folder: str) -> DataFrame:
+    """Unshipped orders of a segment with the highest revenue still to ship on a date."""
+    return reports.q03_shipping_priority(load_tables(spark, folder))
+
+
+def q04_order_priority(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders of a quarter with a line received after its commit date, per priority."""
+    return reports.q04_order_priority(load_tables(spark, folder))
+
+
+def q05_local_supplier_volume(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue per nation of a region where customer and supplier share the nation."""
+    return reports.q05_local_supplier_volume(load_tables(spark, folder))
+
+
+def q06_forecast_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue gained by removing small discounts on low-quantity lines in a year."""
+    return reports.q06_forecast_revenue(load_tables(spark, folder))
+
+
+def q07_volume_shipping(spark: SparkSession, folder: str) -> DataFrame:
+    """Shipped revenue between two nations in both directions, per ship year 1995-1996."""
+    return reports.q07_volume_shipping(load_tables(spark, folder))
+
+
+def q08_market_share(spark: SparkSession, folder: str) -> DataFrame:
+    """A nation's suppliers' share of one part type's revenue in a region, per order year."""
+    return reports.q08_market_share(load_tables(spark, folder))
+
+
+def q09_product_profit(spark: SparkSession, folder: str) -> DataFrame:
+    """Profit on parts whose name contains a word, per supplier nation and order year."""
+    return reports.q09_product_profit(load_tables(spark, folder))
+
+
+def q10_returned_items(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers whose returned lines in a quarter's orders lost the most revenue."""
+    return reports.q10_returned_items(load_tables(spark, folder))
+
+
+def q11_important_stock(spark: SparkSession, folder: str) -> DataFrame:
+    """Parts whose stock value at a nation's suppliers exceeds a fraction of the nation's total."""
+    return reports.q11_important_stock(load_tables(spark, folder))
+
+
+def q12_shipping_modes(spark: SparkSession, folder: str) -> DataFrame:
+    """Late-received lines of two ship modes in a year, by order priority class."""
+    return reports.q12_shipping_modes(load_tables(spark, folder))
+
+
+def q13_customer_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    """Histogram of customers by number of orders, ignoring orders mentioning two words."""
+    return reports.q13_customer_distribution(load_tables(spark, folder))
+
+
+def q14_promotion_effect(spark: SparkSession, folder: str) -> DataFrame:
+    """Percentage of a month's shipped revenue from promotional parts."""
+    return reports.q14_promotion_effect(load_tables(spark, folder))
+
+
+def q15_top_supplier(spark: SparkSession, folder: str) -> DataFrame:
+    """The supplier(s) with the highest shipped revenue in a quarter; ties all kept."""
+    return reports.q15_top_supplier(load_tables(spark, folder))
+
+
+def q16_parts_supplier(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct suppliers per brand, type and size, excluding suppliers with complaints."""
+    return reports.q16_parts_supplier(load_tables(spark, folder))
+
+
+def q17_small_quantity_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Yearly revenue lost without small-quantity lines of one brand and container."""
+    return reports.q17_small_quantity_revenue(load_tables(spark, folder))
+
+
+def q18_large_volume_customer(spark: SparkSession, folder: str) -> DataFrame:
+    """The largest orders whose total quantity exceeds a bound, with their customers."""
+    return reports.q18_large_volume_customer(load_tables(spark, folder))
+
+
+def q19_discounted_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue of air-shipped, hand-delivered lines for three brand/container/size/quantity sets."""
+    return reports.q19_discounted_revenue(load_tables(spark, folder))
+
+
+def q20_part_promotion(spark: SparkSession, folder: str) -> DataFrame:
+    """A nation's suppliers with surplus stock of parts named after a word, against a year's shipments."""
+    return reports.q20_part_promotion(load_tables(spark, folder))
+
+
+def q21_waiting_suppliers(spark: SparkSession, folder: str) -> DataFrame:
+    """Suppliers who were the only late supplier on otherwise punctual multi-supplier orders."""
+    return reports.q21_waiting_suppliers(load_tables(spark, folder))
+
+
+def q22_sales_opportunity(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers in given phone codes who never ordered and hold above-average balances."""
+    return reports.q22_sales_opportunity(load_tables(spark, folder))
 
 
 def check_constraints(spark: SparkSession, folder: str) -> DataFrame:
