@@ -37,7 +37,7 @@ from pyspark.sql import types as T
 
 from ordermill.functions import parsing as P
 from ordermill.session import run_concurrently
-from ordermill.sources.dumps import discover_dump_files, read_dump_lines
+from ordermill.sources.dumps import discover_dump_files, file_path, read_dump_lines
 from ordermill.sources.fs import SUCCESS, FileSystem
 
 # Options of every CSV this library writes or reads back: comma separated, no header,
@@ -368,8 +368,8 @@ def output_record_counts(spark: SparkSession, root: str, suffix: str = ".csv") -
     if not folders:
         return spark.createDataFrame([], schema)
     lines = spark.read.option("lineSep", "\n").text(folders).select(
-        F.regexp_extract(F.col("_metadata.file_path"), r"([^/]+)/[^/]+/[^/]+$", 1).alias("batch"),
-        F.regexp_extract(F.col("_metadata.file_path"), r"([^/]+)/[^/]+$", 1).alias("folder"))
+        F.regexp_extract(file_path(), r"([^/]+)/[^/]+/[^/]+$", 1).alias("batch"),
+        F.regexp_extract(file_path(), r"([^/]+)/[^/]+$", 1).alias("folder"))
     return lines.groupBy("batch", "folder").agg(F.count(F.lit(1)).alias("records")).select(
         "batch", F.expr(f"substring(folder, 1, length(folder) - {len(suffix)})").alias("table_name"), "records")
 

@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 from ordermill import schemas
 from ordermill.functions import parsing as P
 from ordermill.plans.conversion import CSV_READ, CSV_WRITE, file_stats
-from ordermill.sources.dumps import discover_dump_files, number_lines, read_dump_lines
+from ordermill.sources.dumps import discover_dump_files, file_path, number_lines, read_dump_lines
 from ordermill.session import run_concurrently
 from ordermill.sources.fs import FileSystem
 
@@ -151,7 +151,7 @@ def verify_conversion(spark: SparkSession, root: str, suffix: str = ".csv") -> D
     csv_schema = T.StructType([T.StructField(f"_c{i}", T.StringType()) for i in range(max_width)])
     if folders:
         raw = spark.read.schema(csv_schema).options(**CSV_READ).csv(folders).select(
-            F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_block_start").alias("block_start"),
+            file_path().alias("path"), F.col("_metadata.file_block_start").alias("block_start"),
             F.monotonically_increasing_id().alias("row_id"), F.array(*[f"_c{i}" for i in range(max_width)]).alias("all"))
         raw = raw.withColumn("folder", F.regexp_extract("path", r"^(.*)/[^/]*$", 1))
         csv = number_lines(raw, group=["folder"], out="pos").select(

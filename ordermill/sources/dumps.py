@@ -30,6 +30,15 @@ MANIFEST_SCHEMA = T.StructType([
 ])
 
 
+def file_path() -> Column:
+    """The scanned file's path with percent-escapes decoded, as file listings report it.
+
+    ``_metadata.file_path`` is a URI string (a space is ``%20``); '+' is protected first
+    because URL decoding would turn it into a space.
+    """
+    return F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+
+
 def relative_name(path: str | Column) -> Column:
     """``<batch>/<file>`` from a full path: its last two components."""
     c = F.col(path) if isinstance(path, str) else path
@@ -72,8 +81,8 @@ def read_dump_lines(spark: SparkSession, paths: str | Sequence[str], keep_blank:
     if not keep_blank:
         df = df.where(F.regexp_replace("value", "\r\\z", "") != "")
     return df.select(
-        F.col("_metadata.file_path").alias("path"),
-        relative_name(F.col("_metadata.file_path")).alias("file_name"),
+        file_path().alias("path"),
+        relative_name(file_path()).alias("file_name"),
         F.col("_metadata.file_block_start").alias("block_start"),
         F.monotonically_increasing_id().alias("row_id"),
         F.col("value").alias("line"),

@@ -198,3 +198,15 @@ def test_expected_tables_without_input_are_reported(spark, tmp_path):
     assert got[("b2", "u")] == ("write", "missing", None, None, None)
     assert len(got) == 4
     assert len(statuses(conversion.convert_folder(spark, str(tmp_path / "in"), overwrite=True))) == 2
+
+
+def test_names_with_spaces_and_plus_signs(spark, tmp_path):
+    root = make_folder(tmp_path / "in", {"batch one+x/t t.tbl": "1|a b|\n2|c|\n"})
+    got = statuses(conversion.convert_folder(spark, root))
+    assert got == {("batch one+x", "t t"): ("write", "written", 2, 0, 0)}
+    assert read_output(Path(root, "batch one+x", "t t.csv")) == [["1", "a b"], ["2", "c"]]
+    row = export.verify_conversion(spark, root).collect()[0]
+    assert (row.batch, row.table_name, row.dump_records, row.csv_records, row.mismatched) == \
+        ("batch one+x", "t t", 2, 2, 0)
+    counts = conversion.output_record_counts(spark, root).collect()
+    assert [(r.batch, r.table_name, r.records) for r in counts] == [("batch one+x", "t t", 2)]
