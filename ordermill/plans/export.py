@@ -80,13 +80,18 @@ def compact_folder(spark: SparkSession, src: str, dest: str, n_files: int | None
     name order, byte for byte: lines are read with their file, split offset and row id,
     range-partitioned on that key into ``n_files`` ordered partitions and sorted within
     each. ``n_files=None`` sizes the output to about ``target_file_bytes`` per file, so a
-    very large folder is not funnelled through one writer. Returns (files, bytes, records),
-    or None when ``src`` has no part file.
+    very large folder is not funnelled through one writer. A complete ``dest`` from an
+    earlier run is kept; a partial one is replaced. Returns (files, bytes, records), or None
+    when ``src`` has no part file.
     """
     fs = FileSystem(spark)
     parts = fs.part_files(src)
     if not parts:
         return None
+    if fs.is_complete(dest):
+        # Already compacted by an earlier run: keep it and report what it holds.
+        kept = fs.part_files(dest)
+        return len(kept), sum(p.length for p in kept), spark.read.option("lineSep", "\n").text(dest).count()
     if n_files is None:
         n_files = max(1, -(-sum(p.length for p in parts) // target_file_bytes))
     lines = read_dump_lines(spark, [p.path for p in parts])
@@ -97,7 +102,7 @@ def compact_folder(spark: SparkSession, src: str, dest: str, n_files: int | None
         .select(F.col("line").alias("value"))
         .observe(seen, F.count(F.lit(1)).alias("records"))
     )
-    merged.write.mode("errorifexists").option("lineSep", "\n").text(dest)
+    merged.write.mode("overwrite" if fs.exists(dest) else "errorifexists").option("lineSep", "\n").text(dest)
     written = fs.part_files(dest)
     return len(written), sum(p.length for p in written), seen.get["records"]
 

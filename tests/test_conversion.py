@@ -210,3 +210,15 @@ def test_names_with_spaces_and_plus_signs(spark, tmp_path):
         ("batch one+x", "t t", 2, 2, 0)
     counts = conversion.output_record_counts(spark, root).collect()
     assert [(r.batch, r.table_name, r.records) for r in counts] == [("batch one+x", "t t", 2)]
+
+
+def test_compaction_rerun_keeps_complete_output(spark, tmp_path):
+    parts = {f"b/t.csv/part-{i:05d}-x.csv": f"{i},a\n{i},b\n" for i in range(3)}
+    root = make_folder(tmp_path / "in", parts)
+    dest = tmp_path / "out"
+    first = export.compact_outputs(spark, root, str(dest)).collect()[0]
+    merged = dest / "b" / "t.csv"
+    stamp = {p.name: p.stat().st_mtime_ns for p in merged.iterdir()}
+    again = export.compact_outputs(spark, root, str(dest)).collect()[0]
+    assert (again.files, again.bytes, again.records) == (first.files, first.bytes, first.records) == (1, 24, 6)
+    assert {p.name: p.stat().st_mtime_ns for p in merged.iterdir()} == stamp
