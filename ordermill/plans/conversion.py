@@ -26,11 +26,14 @@ needs (comma, double quote, CR or LF), inner quotes doubled.
 
 from __future__ import annotations
 
+import logging
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 from urllib.parse import unquote
 
+from py4j.protocol import Py4JError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -40,6 +43,11 @@ from ordermill.session import run_concurrently
 from ordermill.sources.dumps import discover_dump_files, file_path, read_dump_lines
 from ordermill.sources.fs import SUCCESS, FileSystem
 
+LOG = logging.getLogger(__name__)
+
+# A failed Spark job or file-system call marks its files 'failed'; other errors propagate.
+JOB_FAILURES = (PySparkException, Py4JError, OSError)
+
 # Options of every CSV this library writes or reads back: comma separated, no header,
 # '"' quoting with doubled quotes, NULL as an empty unquoted field, the empty string as "",
 # blanks kept, '\n' record separator.
@@ -185,7 +193,8 @@ def _run(tasks: list[_Task], work, parallel: int) -> None:
         try:
             work(task)
             task.status = "written"
-        except Exception:
+        except JOB_FAILURES as err:
+            LOG.warning("conversion of %s/%s failed: %s", task.batch, task.table_name, err)
             task.status = "failed"
             task.rows = None
 
@@ -272,7 +281,8 @@ def _write_new_outputs(spark: SparkSession, tasks: list[_Task], out_root: str) -
 
             # Metadata calls only (rename, marker); run them side by side for many files.
             run_concurrently(place, chunk, 16)
-        except Exception:
+        except JOB_FAILURES as err:
+            LOG.warning("batched conversion of %d files failed: %s", len(chunk), err)
             for t in chunk:
                 if t.status == "pending":
                     t.status, t.rows = "failed", None

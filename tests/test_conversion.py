@@ -222,3 +222,13 @@ def test_compaction_rerun_keeps_complete_output(spark, tmp_path):
     again = export.compact_outputs(spark, root, str(dest)).collect()[0]
     assert (again.files, again.bytes, again.records) == (first.files, first.bytes, first.records) == (1, 24, 6)
     assert {p.name: p.stat().st_mtime_ns for p in merged.iterdir()} == stamp
+
+
+def test_blocked_output_is_reported_failed(spark, tmp_path):
+    # a plain file occupies the output folder's name, so the output cannot be placed
+    root = make_folder(tmp_path / "in", {"b1/t.tbl": "1|a|\n", "b1/t.csv": "not a folder\n", "b1/u.tbl": "2|b|\n"})
+    got = statuses(conversion.convert_folder(spark, root))
+    assert got[("b1", "t")][:2] == ("write", "failed")
+    assert got[("b1", "u")] == ("write", "written", 1, 0, 0)
+    assert Path(root, "b1", "t.csv").read_text() == "not a folder\n"
+    assert not [p for p in Path(root).iterdir() if p.name.startswith("_staging")]
