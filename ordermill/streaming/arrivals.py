@@ -54,7 +54,11 @@ LOAD_STATUS = T.StructType([
 
 
 def arrivals(spark: SparkSession, landing: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """A stream of dump files appearing under ``<landing>/<batch>/<table>.tbl``."""
+    """A stream of dump files appearing under ``<landing>/<batch>/<table>.tbl``.
+
+    ``arrived_at`` is the file's modification time as a wall-clock time in the session's
+    time zone.
+    """
     reader = (spark.readStream.format("binaryFile").schema(BINARY_FILE)
               .option("maxFileAge", "36500d")
               .option("pathGlobFilter", "*.tbl"))
