@@ -157,8 +157,7 @@ def arrival_lateness(lines: DataFrame) -> DataFrame:
     later = Window.orderBy(F.col("batch").desc()).rowsBetween(Window.unboundedPreceding, -1)
     bounds = batches.select("batch", F.min("batch_first").over(later).alias("later_batches_first_arrival"))
     out = files.join(bounds, "batch")
-    gap = (F.unix_micros(F.col("arrived_at").cast("timestamp"))
-           - F.unix_micros(F.col("later_batches_first_arrival").cast("timestamp"))) / F.lit(3.6e9)
+    gap = F.timestamp_diff("MICROSECOND", F.col("later_batches_first_arrival"), F.col("arrived_at")) / F.lit(3.6e9)
     late = F.coalesce(F.col("arrived_at") > F.col("later_batches_first_arrival"), F.lit(False))
     return out.select("batch", "table_name", "arrived_at", "later_batches_first_arrival", late.alias("late"),
                       F.when(late, gap).otherwise(F.lit(0.0)).alias("hours_late"))
