@@ -444,7 +444,7 @@ def q20_part_promotion(t: Tables, color: str = "forest", start: str | dt.date =
         t["partsupp"].join(parts, F.col("ps_partkey") == F.col("p_partkey"), "left_semi")
         .join(shipped, (F.col("ps_partkey") == F.col("l_partkey")) & (F.col("ps_suppkey") == F.col("l_suppkey")))
         .where(F.col("ps_availqty").cast("bigint") * F.lit(2) > F.col("qty"))
-        .select("ps_suppkey")
+        .select("ps_suppkey").distinct()
     )
     suppliers = t["supplier"].join(
         t["nation"].where(F.col("n_name") == nation).select("n_nationkey"), F.col("s_nationkey") == F.col("n_nationkey"))
