@@ -12,6 +12,7 @@ from ordermill.plans import conversion, export
 from ordermill.sources.dumps import discover_dump_files, number_lines, read_dump_lines
 from ordermill.sources.fs import FileSystem
 
+# Made-up dump lines for the test, deliberately malformed (short, long, bad number, no pipe).
 EDGE = (
     "1|plain|1.50|\n"
     "2|comma, inside|2.00|\n"

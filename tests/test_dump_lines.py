@@ -36,6 +36,7 @@ def _lines(spark, rows):
     return spark.createDataFrame(rows, "file_name string, line_no long, line string")
 
 
+# Made-up dump lines for the test, deliberately malformed, with a repeated blank line.
 EDGE_LINES = [
     ("b1/t.tbl", 1, "1|plain|1.50|"),
     ("b1/t.tbl", 2, "2|comma, inside|2.00|\r"),

@@ -9,6 +9,7 @@ from ordermill import schemas
 from ordermill.plans import conversion, loading
 from tests.test_conversion import make_folder
 
+# Made-up order lines for the test; the second, third and fifth are deliberately malformed.
 GOOD = "1|1|1|1|5.00|100.50|0.05|0.01|R|F|1995-01-02|1995-01-03|1995-01-04|NONE|AIR|fine|"
 LINEITEM = "\n".join([
     GOOD,

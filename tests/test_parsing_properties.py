@@ -7,6 +7,7 @@ from hypothesis import strategies as st
 
 from ordermill.functions import parsing as P
 
+# Generated lines mix pipes, quotes, commas, CR and bad values on purpose.
 ALPHABET = st.sampled_from(list("ab1 |,\"'-.é\r\t") + ["12", "2024-02-29", "abc", "N/A"])
 LINES = st.lists(st.lists(ALPHABET, max_size=12).map("".join), min_size=1, max_size=40)
 

@@ -7,6 +7,7 @@ from pathlib import Path
 
 from ordermill.streaming import arrivals
 
+# Made-up dump files for the test.
 FILES = {
     "d1/region.tbl": "0|AFRICA|x|\n1|AMERICA|y|\n",
     "d1/nation.tbl": "0|ALDORA|0|c|\n",
