@@ -28,3 +28,15 @@ def test_convert_then_strict_failure(tmp_path):
     strict = run("convert", str(tmp_path), "--strict")
     assert strict.returncode == 1
     assert "b2\tv\twrite\tfailed" in strict.stdout
+
+
+def test_validate_export_and_load(tmp_path, sf0001):
+    validate = run("validate", sf0001)
+    assert validate.returncode == 0, validate.stderr[-2000:]
+    assert "dss_lineitem\tl_comment\t" in validate.stdout
+    export = run("export", sf0001, str(tmp_path / "csv"))
+    assert export.returncode == 0 and export.stdout.count("\twritten\t") == 8
+    (tmp_path / "dumps" / "b1").mkdir(parents=True)
+    (tmp_path / "dumps" / "b1" / "region.tbl").write_text("0|AFRICA|x|\n1|AMERICA|\n")
+    load = run("load", str(tmp_path / "dumps"), str(tmp_path / "typed"))
+    assert load.returncode == 0 and "region\t2\t0\t1\t0" in load.stdout
