@@ -223,11 +223,25 @@ def _plan(spark: SparkSession, root: str, out_root: str, overwrite: bool, only:
 
 
 def _measure(spark: SparkSession, tasks: list[_Task]) -> None:
+    """Width and counts of every pending file in one scan; if that scan fails (a file
+    vanished or cannot be read), files are measured one by one and only the unreadable
+    ones are marked failed."""
     todo = [t for t in tasks if t.status == "pending"]
     if not todo:
         return
-    stats = file_stats(read_dump_lines(spark, [t.path for t in todo]))
-    by_path = {r.path: r for r in stats.collect()}
+    try:
+        rows = file_stats(read_dump_lines(spark, [t.path for t in todo])).collect()
+    except JOB_FAILURES as err:
+        LOG.warning("measuring %d files together failed, measuring one by one: %s", len(todo), err)
+
+        def one(t: _Task) -> list:
+            try:
+                return file_stats(read_dump_lines(spark, t.path)).collect()
+            except JOB_FAILURES:
+                return []
+
+        rows = [r for found in run_concurrently(one, todo) for r in found]
+    by_path = {r.path: r for r in rows}
     fs = FileSystem(spark)
     for t in todo:
         r = by_path.get(fs.qualify(t.path)) or by_path.get(t.path)

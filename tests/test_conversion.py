@@ -233,3 +233,13 @@ def test_blocked_output_is_reported_failed(spark, tmp_path):
     assert got[("b1", "u")] == ("write", "written", 1, 0, 0)
     assert Path(root, "b1", "t.csv").read_text() == "not a folder\n"
     assert not [p for p in Path(root).iterdir() if p.name.startswith("_staging")]
+
+
+def test_unreadable_file_fails_alone(spark, tmp_path):
+    root = make_folder(tmp_path / "in", {"b1/t.tbl": "1|a|\n", "b1/u.tbl": "2|b|\n"})
+    tasks = conversion._plan(spark, root, root, False, None, ".csv")
+    Path(root, "b1", "u.tbl").unlink()  # removed after listing, before reading
+    conversion._measure(spark, tasks)
+    by_table = {t.table_name: t for t in tasks}
+    assert (by_table["t"].width, by_table["t"].rows) == (2, 1)
+    assert by_table["u"].status == "failed"
