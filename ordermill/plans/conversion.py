@@ -34,7 +34,7 @@ from urllib.parse import unquote
 
 from py4j.protocol import Py4JError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, Observation, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -255,22 +255,40 @@ def _measure(spark: SparkSession, tasks: list[_Task]) -> None:
 MAX_FILES_PER_JOB = 50_000
 
 
-def _write_new_outputs(spark: SparkSession, tasks: list[_Task], out_root: str) -> None:
-    """Writes every pending task without an existing output in one job per chunk of files."""
+def _csv_lines(spark: SparkSession, chunk: list[_Task]) -> DataFrame:
+    """Non-blank lines of the chunk's files as CSV records of each file's width."""
+    widths = spark.createDataFrame([(f"{t.batch}/{t.table_name}.tbl", t.width) for t in chunk],
+                                   "file_name string, __width int")
+    lines = read_dump_lines(spark, [t.path for t in chunk])
+    body = P.line_body("line")
+    fields = P.padded(P.split_fields(body), F.col("__width"), empty_as_null=True)
+    return lines.where(body != "").join(F.broadcast(widths), "file_name").withColumn(
+        "value", P.csv_record(fields))
+
+
+def _plain_lines(spark: SparkSession, chunk: list[_Task]) -> DataFrame:
+    """Every line of the chunk's files with its delimiters swapped (no quoting)."""
+    body = P.line_body("line")
+    return read_dump_lines(spark, [t.path for t in chunk]).withColumn(
+        "value", F.replace(F.regexp_replace(body, r"\|\z", ""), F.lit("|"), F.lit(",")))
+
+
+def _write_new_outputs(spark: SparkSession, tasks: list[_Task], out_root: str, encode=None) -> None:
+    """Writes every pending task without an existing output in one job per chunk of files.
+
+    ``encode(spark, chunk)`` gives the chunk's lines with their output ``value``; CSV
+    records by default.
+    """
+    encode = encode or _csv_lines
     fresh = [t for t in tasks if t.status == "pending" and not t.replace]
     fs = FileSystem(spark)
     for start in range(0, len(fresh), MAX_FILES_PER_JOB):
         chunk = fresh[start:start + MAX_FILES_PER_JOB]
         staging = f"{out_root.rstrip('/')}/_staging-{uuid.uuid4().hex}"
-        widths = spark.createDataFrame([(f"{t.batch}/{t.table_name}.tbl", t.width) for t in chunk],
-                                       "file_name string, __width int")
-        lines = read_dump_lines(spark, [t.path for t in chunk])
-        body = P.line_body("line")
-        fields = P.padded(P.split_fields(body), F.col("__width"), empty_as_null=True)
         out = (
-            lines.where(body != "").join(F.broadcast(widths), "file_name")
+            encode(spark, chunk)
             .select(P.batch_of("file_name").alias("batch"), P.table_of("file_name").alias("table_name"),
-                    "path", "block_start", "row_id", P.csv_record(fields).alias("value"))
+                    "path", "block_start", "row_id", "value")
             .sortWithinPartitions("batch", "table_name", "path", "block_start", "row_id")
             .select("batch", "table_name", "value")
         )
@@ -370,17 +388,19 @@ def rewrite_folder_plain(spark: SparkSession, root: str, overwrite: bool = False
     """
     out_root = out_root or root
     tasks = _plan(spark, root, out_root, overwrite, None, ".csv")
-
-    def work(t: _Task) -> None:
-        lines = spark.read.option("lineSep", "\n").text(t.path)
-        body = P.line_body("value")
-        text = F.replace(F.regexp_replace(body, r"\|\z", ""), F.lit("|"), F.lit(","))
-        seen = Observation()
-        out = lines.select(text.alias("value")).observe(seen, F.count(F.lit(1)).alias("rows"))
-        out.write.mode("overwrite" if t.replace else "errorifexists").option("lineSep", "\n").text(t.dest)
-        t.rows = seen.get["rows"]
-
-    _run(tasks, work, parallel)
+    pending = [t for t in tasks if t.status == "pending"]
+    if pending:
+        # Lines per file (one small aggregate); new outputs then go out in one batched job.
+        counts = {r.file_name: r.n for r in read_dump_lines(spark, [t.path for t in pending])
+                  .groupBy("file_name").agg(F.count(F.lit(1)).alias("n")).collect()}
+        for t in pending:
+            t.rows = counts.get(f"{t.batch}/{t.table_name}.tbl", 0)
+    _write_new_outputs(spark, tasks, out_root, encode=_plain_lines)
+
+    def replace(t: _Task) -> None:
+        _plain_lines(spark, [t]).select("value").write.mode("overwrite").option("lineSep", "\n").text(t.dest)
+
+    _run(tasks, replace, parallel)
     return _statuses(spark, tasks)
 
 
