@@ -243,3 +243,12 @@ def test_unreadable_file_fails_alone(spark, tmp_path):
     by_table = {t.table_name: t for t in tasks}
     assert (by_table["t"].width, by_table["t"].rows) == (2, 1)
     assert by_table["u"].status == "failed"
+
+
+def test_plain_rewrite_overwrite_replaces_output(spark, tmp_path):
+    root = make_folder(tmp_path / "in", {"b1/t.tbl": "1|a, b|\n\n2|c|\r\n"})
+    conversion.rewrite_folder_plain(spark, root).collect()
+    again = conversion.rewrite_folder_plain(spark, root, overwrite=True).collect()
+    assert [(r.action, r.status, r.rows) for r in again] == [("overwrite", "written", 3)]
+    text = "".join(p.read_text() for p in sorted(Path(root, "b1", "t.csv").glob("part-*")))
+    assert text == "1,a, b\n\n2,c\n"
