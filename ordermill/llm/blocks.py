@@ -13,6 +13,7 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,7 +24,7 @@ BUCKET_BYTES = 1 << 20  # texts for each bucket of keys
 
 def pack_table(table: pa.Table) -> bytes:
     sink = pa.BufferOutputStream()
-    with pa.ipc.new_stream(sink, table.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
+    with pa.ipc.new_stream(sink, table.schema, options=pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", 5))) as writer:
         writer.write_table(table)
     return sink.getvalue().to_pybytes()
 
@@ -41,6 +42,16 @@ def unpack_arrays(data: bytes, *kinds: type) -> list[np.ndarray]:
     return [np.frombuffer(data[a:b], kind) for a, b, kind in zip(ends[:-1], ends[1:], kinds)]
 
 
+def pack_sorted(keys: np.ndarray) -> np.ndarray:
+    """Sorted 64-bit keys as the bytes of their differences, most significant ones first: few and
+    alike, so that they compress well."""
+    return np.ascontiguousarray(np.diff(keys, prepend=np.uint64(0)).astype(">u8").view(np.uint8).reshape(-1, 8).T)
+
+
+def unpack_sorted(planes: np.ndarray) -> np.ndarray:
+    return np.cumsum(np.ascontiguousarray(planes.reshape(8, -1).T).view(">u8").ravel().astype(np.uint64), dtype=np.uint64)
+
+
 def to_blocks(documents: DataFrame, others: Sequence[str] = ()) -> tuple[DataFrame, int]:
     """The (doc_id, text) rows as checkpointed, compressed blocks, and a number of buckets for them.
 
@@ -91,26 +102,27 @@ def bucket_slices(sorted_keys: np.ndarray, n_buckets: int) -> Iterator[tuple[int
 
 def ask_buckets(blocks: DataFrame, question: Callable[..., Iterator[tuple[int, bytes]]],
                 answer: Callable[[list[bytes]], list[bytes]]) -> DataFrame:
-    """``blocks`` with a column ``answers``: what each bucket answered, in the order of buckets.
+    """``blocks`` with a column ``answers``: what each bucket answered (compressed), in their order.
 
     ``question`` gets a block's texts (and its earlier ``answers``, if there are any) and gives a
     message for each bucket; ``answer`` gets all messages to one bucket and gives a reply to each.
     """
     again = "answers" in blocks.columns
+    packed = lambda messages: [zstandard.compress(m) for m in messages]
 
     def send(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(batch.num_rows):
                 block, texts, *earlier = (c[row].as_py() for c in batch.columns)
-                messages = list(question(unpack_table(texts), *earlier))
+                messages = list(question(unpack_table(texts), *([*map(zstandard.decompress, e or [])] for e in earlier)))
                 if messages:
                     buckets, data = zip(*messages)
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array(buckets, pa.int64()), pa.array([block] * len(buckets)), pa.array(data, pa.binary())],
+                        [pa.array(buckets, pa.int64()), pa.array([block] * len(buckets)), pa.array(packed(data), pa.binary())],
                         ["bucket", "block", "message"])
 
     def reply(messages):
-        messages["message"] = answer(list(messages["message"]))
+        messages["message"] = packed(answer([*map(zstandard.decompress, messages["message"])]))
         return messages
 
     sent = blocks.select("block", "texts", *["answers"] * again).mapInArrow(send, "bucket long, block long, message binary")
@@ -124,6 +136,6 @@ def map_blocks(blocks: DataFrame, function: Callable[[pa.Table, list[bytes]], pa
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for texts, answers in zip(*batch.columns):
-                yield from function(unpack_table(texts.as_py()), answers.as_py() or []).to_batches()
+                yield from function(unpack_table(texts.as_py()), [*map(zstandard.decompress, answers.as_py() or [])]).to_batches()
 
     return blocks.select("texts", "answers").mapInArrow(run, schema)

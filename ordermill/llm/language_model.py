@@ -17,7 +17,8 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.llm.blocks import ask_buckets, bucket_slices, map_blocks, to_blocks
+from ordermill.llm.blocks import (
+    ask_buckets, bucket_slices, map_blocks, pack_arrays, pack_sorted, to_blocks, unpack_arrays, unpack_sorted)
 from ordermill.llm.bytespans import RangeHashes, chunks, mixed, word_bounds
 
 HELD_OUT = 2  # documents with this remainder of crc32(doc_id) modulo 7 aren't learned from
@@ -69,18 +70,18 @@ def count_corpus(blocks: DataFrame, n_buckets: int) -> DataFrame:
         keys, at = np.unique(every, return_inverse=True)
         counts = np.bincount(at, weights=weights, minlength=len(keys)).astype(np.uint32)
         for bucket, part in bucket_slices(keys, n_buckets):
-            yield bucket, keys[part].tobytes() + counts[part].tobytes()
+            yield bucket, pack_arrays(pack_sorted(keys[part]), counts[part])
 
     def answer(messages: list[bytes]) -> list[bytes]:
-        sizes = [len(m) // 12 for m in messages]
-        keys = np.concatenate([np.frombuffer(m, np.uint64, n) for m, n in zip(messages, sizes)])
-        counts = np.concatenate([np.frombuffer(m, np.uint32, n, 8 * n) for m, n in zip(messages, sizes)])
+        parts = [unpack_arrays(m, np.uint8, np.uint32) for m in messages]
+        keys = np.concatenate([unpack_sorted(k) for k, _ in parts])
+        counts = np.concatenate([c for _, c in parts])
         distinct, at = np.unique(keys, return_inverse=True)
         totals = np.bincount(at, weights=counts).astype(np.int64)
         tokens = totals[(distinct & ONE) == 1]
         # the first reply also carries how many tokens the bucket has seen, and how many kinds
         seen = np.array([tokens.sum(), np.count_nonzero(tokens)], np.int64)
-        replies = np.split(totals[at].astype(np.uint32), np.cumsum(sizes)[:-1])
+        replies = np.split(totals[at].astype(np.uint32), np.cumsum([len(c) for _, c in parts])[:-1])
         return [(seen if n == 0 else seen * 0).tobytes() + r.tobytes() for n, r in enumerate(replies)]
 
     return ask_buckets(blocks, question, answer)

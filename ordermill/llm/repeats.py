@@ -16,7 +16,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from ordermill.llm.blocks import ask_buckets, bucket_slices, map_blocks, pack_arrays, to_blocks, unpack_arrays
+from ordermill.llm.blocks import (
+    ask_buckets, bucket_slices, map_blocks, pack_arrays, pack_sorted, to_blocks, unpack_arrays, unpack_sorted)
 from ordermill.llm.bytespans import RangeHashes, chunks, mixed, ranges
 
 GRAM = 20
@@ -175,10 +176,11 @@ def with_owners(blocks: DataFrame, n_buckets: int, length: int) -> DataFrame:
     def ask_shared(texts: pa.Table) -> Iterator[tuple[int, bytes]]:
         keys, counts = np.unique(Strings(texts, length).key, return_counts=True)
         for bucket, part in bucket_slices(keys, n_buckets):
-            yield bucket, pack_arrays(keys[part], counts[part] > 1)
+            yield bucket, pack_arrays(pack_sorted(keys[part]), counts[part] > 1)
 
     def tell_shared(messages: list[bytes]) -> list[bytes]:
-        parts = [unpack_arrays(m, np.uint64, bool) for m in messages]
+        parts = [unpack_arrays(m, np.uint8, bool) for m in messages]
+        parts = [(unpack_sorted(k), twice) for k, twice in parts]
         keys = np.sort(np.concatenate([k for k, _ in parts] + [k[twice] for k, twice in parts]))
         shared = np.append(np.unique(keys[1:][keys[1:] == keys[:-1]]), np.uint64(0))
         return [k[shared[np.searchsorted(shared[:-1], k)] == k].tobytes() for k, _ in parts]
