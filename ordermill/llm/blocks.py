@@ -13,6 +13,7 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
@@ -67,7 +68,7 @@ def to_blocks(documents: DataFrame, others: Sequence[str] = ()) -> tuple[DataFra
             return pa.RecordBatch.from_arrays([pa.array([n]), pa.array([size]), pa.array([pack_table(table)], pa.binary())],
                                               ["block", "n_bytes", "texts"])
         for batch in batches:
-            lengths = np.cumsum(pa.compute.binary_length(batch.column(1)).to_numpy(zero_copy_only=False))
+            lengths = np.cumsum(pc.binary_length(batch.column(1)).to_numpy(zero_copy_only=False))
             start = 0
             while start < batch.num_rows:
                 before = lengths[start - 1] if start else 0

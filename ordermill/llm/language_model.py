@@ -106,7 +106,7 @@ def mixture_weights(cells: np.ndarray, counts: np.ndarray, uniform: float, round
         share = parts * weights[level]
         share *= (counts / share.sum(1))[:, None]
         # one count for each part keeps a level that was never seen at equal weights
-        weights = np.column_stack([np.bincount(level, weights=s, minlength=LEVELS) for s in share.T]) + 1
+        weights = np.column_stack([np.bincount(level, weights=s, minlength=LEVELS) for s in share.T]) + 1.0
         weights /= weights.sum(1, keepdims=True)
     return weights
 

@@ -14,6 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from ordermill.llm.blocks import (
@@ -81,7 +82,7 @@ class Strings:
 
     def __init__(self, texts: pa.Table, length: int):
         self.length = length
-        self.ids = pa.compute.fill_null(texts["doc_id"], np.iinfo(np.int64).max).to_numpy().astype(np.int64)
+        self.ids = pc.fill_null(texts["doc_id"], np.iinfo(np.int64).max).to_numpy().astype(np.int64)
         self.texts = [t.as_buffer().to_pybytes() for t in texts["text"].combine_chunks()]
         self.codes = np.frombuffer(bytes([BETWEEN]).join([*self.texts, b""]), np.uint8)
         found, at, row = [], 0, 0
@@ -215,7 +216,7 @@ def measure_repeats(documents: DataFrame, length: int = 50) -> DataFrame:
     """
     def measure(texts: pa.Table, answers: list[bytes]) -> pa.Table:
         kept, n_removed, n_spans = repeated_spans(texts, answers, length)
-        sizes = pa.compute.binary_length(texts["text"]).cast(pa.int64())
+        sizes = pc.binary_length(texts["text"]).cast(pa.int64())
         return pa.table({"doc_id": texts["doc_id"], "n_bytes": sizes, "n_removed": n_removed, "n_spans": n_spans,
                          "kept_sha256": [hashlib.sha256(k).hexdigest() for k in kept]})
 
