@@ -17,10 +17,10 @@ from pyspark.sql import types as T
 # Exact textual forms accepted for each declared type. A value is either in this form
 # (and in range) or it is a bad value; blanks, signs other than '-', thousands separators
 # and decimal commas are all rejected.
-INTEGER_TEXT = r"^-?[0-9]+$"
-DECIMAL_TEXT = r"^-?[0-9]+(\.[0-9]+)?$"
-MONEY_TEXT = r"^-?[0-9]{1,13}(\.[0-9]{1,2})?$"
-DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+INTEGER_TEXT = r"^-?[0-9]+\z"
+DECIMAL_TEXT = r"^-?[0-9]+(\.[0-9]+)?\z"
+MONEY_TEXT = r"^-?[0-9]{1,13}(\.[0-9]{1,2})?\z"
+DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def _c(col: str | Column) -> Column:
@@ -71,7 +71,9 @@ def padded(fields: Column, width: int | Column, empty_as_null: bool) -> list[Col
     if isinstance(width, int):
         out = [F.get(fields, i) for i in range(width)]
         return [F.nullif(c, F.lit("")) for c in out] if empty_as_null else out
-    picked = F.transform(F.sequence(F.lit(0), width - 1), lambda i: F.get(fields, i))
+    # one slice of the longer array, so that the line is split once and not for every field
+    filled = F.concat(fields, F.array_repeat(F.lit(None).cast("string"), F.greatest(width, F.lit(1))))
+    picked = F.slice(filled, F.lit(1), F.greatest(width, F.lit(1)))
     return F.transform(picked, lambda v: F.nullif(v, F.lit(""))) if empty_as_null else picked
 
 

@@ -181,6 +181,7 @@ class _Task:
     short_rows: int | None = None
     long_rows: int | None = None
     status: str = "pending"
+    lost: bool = False  # failed on reading or writing, not for its contents
 
 
 def _output_path(root: str, batch: str, table: str, suffix: str) -> str:
@@ -195,7 +196,7 @@ def _run(tasks: list[_Task], work, parallel: int) -> None:
             task.status = "written"
         except JOB_FAILURES as err:
             LOG.warning("conversion of %s/%s failed: %s", task.batch, task.table_name, err)
-            task.status = "failed"
+            task.status, task.lost = "failed", True
             task.rows = None
 
     run_concurrently(one, [t for t in tasks if t.status == "pending"], parallel)
@@ -246,7 +247,7 @@ def _measure(spark: SparkSession, tasks: list[_Task]) -> None:
     for t in todo:
         r = by_path.get(fs.qualify(t.path)) or by_path.get(t.path)
         if r is None:
-            t.status, t.width = "failed", None
+            t.status, t.width, t.lost = "failed", None, True
             continue
         t.width, t.rows, t.short_rows, t.long_rows = r.width, r.rows, r.short_rows, r.long_rows
 
@@ -306,7 +307,7 @@ def _write_new_outputs(spark: SparkSession, tasks: list[_Task], out_root: str, e
                 src = written.get((t.batch, t.table_name))
                 fs.mkdirs(t.dest.rsplit("/", 1)[0])
                 if src is None or not fs.rename(src, t.dest):
-                    t.status, t.rows = "failed", None
+                    t.status, t.rows, t.lost = "failed", None, True
                     return
                 fs.touch(f"{t.dest}/{SUCCESS}")
                 t.status = "written"
@@ -317,7 +318,7 @@ def _write_new_outputs(spark: SparkSession, tasks: list[_Task], out_root: str, e
             LOG.warning("batched conversion of %d files failed: %s", len(chunk), err)
             for t in chunk:
                 if t.status == "pending":
-                    t.status, t.rows = "failed", None
+                    t.status, t.rows, t.lost = "failed", None, True
         finally:
             if fs.exists(staging):
                 fs.remove_own(staging)
@@ -439,8 +440,10 @@ def convert_paths(spark: SparkSession, files: Sequence[tuple[str, str, str]], ou
     for t in tasks:
         if t.action == "skip" and t.status == "pending":
             t.status = "skipped"
-        elif t.status == "pending" and (not t.width or (strict and (t.short_rows or t.long_rows))):
-            t.status = "failed"
+        elif t.status == "pending" and not t.width:
+            t.status, t.rows, t.short_rows, t.long_rows = "failed", None, None, None
+        elif t.status == "pending" and strict and (t.short_rows or t.long_rows):
+            t.status, t.rows = "failed", None
     _write_outputs(spark, tasks, out_root, parallel)
     return tasks
 

@@ -20,6 +20,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Mapping, Sequence
+from decimal import Decimal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -136,9 +137,9 @@ def q05_local_supplier_volume(t: Tables, region: str = "ASIA", start: str | dt.d
     customers = t["customer"].select("c_custkey", "c_nationkey")
     lines = t["lineitem"].select("l_orderkey", "l_suppkey", disc_price().alias("volume"))
     joined = (
-        lines.join(orders, F.col("l_orderkey") == F.col("o_orderkey"))
-        .join(customers, F.col("o_custkey") == F.col("c_custkey"))
-        .join(suppliers, (F.col("l_suppkey") == F.col("s_suppkey")) & (F.col("c_nationkey") == F.col("s_nationkey")))
+        lines.join(suppliers, F.col("l_suppkey") == F.col("s_suppkey"))
+        .join(orders, F.col("l_orderkey") == F.col("o_orderkey"))
+        .join(customers, (F.col("o_custkey") == F.col("c_custkey")) & (F.col("c_nationkey") == F.col("s_nationkey")))
     )
     return (
         joined.groupBy("n_name").agg(F.sum("volume").cast(SUM_MONEY4).alias("revenue"))
@@ -280,7 +281,8 @@ def q11_important_stock(t: Tables, nation: str = "DORMANTH", fraction=None) -> D
         n = t["supplier"].agg(F.count(F.lit(1))).scalar()
         passes = F.col("value") * n * F.lit(10) > total * F.lit(3)
     else:
-        passes = F.col("value") > total * lit_decimal(fraction)
+        over, under = Decimal(str(fraction)).as_integer_ratio()
+        passes = F.col("value") * F.lit(Decimal(under)) > total * F.lit(Decimal(over))
     return value.where(passes).orderBy(F.col("value").desc(), F.col("ps_partkey"))
 
 
@@ -356,9 +358,9 @@ def q16_parts_supplier(t: Tables, brand: str = "Brand#45", type_prefix: str = "M
         (F.col("p_brand") != brand) & ~F.col("p_type").startswith(type_prefix) & F.col("p_size").isin(list(sizes))
     ).select("p_partkey", "p_brand", "p_type", "p_size")
     complaints = t["supplier"].where(contains_in_order("s_comment", "Customer", "Complaints")).select("s_suppkey")
-    stock = anti_join_not_in(t["partsupp"].select("ps_partkey", "ps_suppkey"), "ps_suppkey", complaints, "s_suppkey")
+    stock = t["partsupp"].select("ps_partkey", "ps_suppkey").join(parts, F.col("ps_partkey") == F.col("p_partkey"))
     return (
-        stock.join(parts, F.col("ps_partkey") == F.col("p_partkey"))
+        anti_join_not_in(stock, "ps_suppkey", complaints, "s_suppkey")
         .groupBy("p_brand", "p_type", "p_size")
         .agg(F.count_distinct("ps_suppkey").alias("supplier_cnt"))
         .orderBy(F.col("supplier_cnt").desc(), "p_brand", "p_type", "p_size")
@@ -375,7 +377,7 @@ def q17_small_quantity_revenue(t: Tables, brand: str = "Brand#23", container: st
     lines = t["lineitem"].select("l_partkey", "l_quantity", "l_extendedprice").join(
         parts, F.col("l_partkey") == F.col("p_partkey"), "left_semi")
     per_part = lines.groupBy(F.col("l_partkey").alias("a_partkey")).agg(
-        F.sum("l_quantity").alias("qty_sum"), F.count(F.lit(1)).alias("qty_n"))
+        F.sum("l_quantity").alias("qty_sum"), F.count("l_quantity").alias("qty_n"))
     small = lines.join(parts, F.col("l_partkey") == F.col("p_partkey")).join(
         per_part, F.col("l_partkey") == F.col("a_partkey")).where(
         F.col("l_quantity") * F.lit(5) * F.col("qty_n") < F.col("qty_sum"))

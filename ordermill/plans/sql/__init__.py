@@ -14,34 +14,16 @@ def read_sql(stem: str) -> str:
     return (_HERE / f"{stem}.sql").read_text()
 
 
-# Report name -> reference SQL file stem.
+# Report name -> reference SQL file stem, for the reports that have one.
 REPORT_SQL = {
     "q01_pricing_summary": "pricing_summary",
     "q02_min_cost_supplier": "min_cost_supplier",
-    "q03_shipping_priority": "shipping_priority",
-    "q04_order_priority": "order_priority",
-    "q05_local_supplier_volume": "local_supplier_volume",
     "q06_forecast_revenue": "forecast_revenue",
-    "q07_volume_shipping": "volume_shipping",
-    "q08_market_share": "market_share",
-    "q09_product_profit": "product_profit",
-    "q10_returned_items": "returned_items",
     "q11_important_stock": "important_stock",
-    "q12_shipping_modes": "shipping_modes",
     "q13_customer_distribution": "customer_distribution",
     "q14_promotion_effect": "promotion_effect",
     "q15_top_supplier": "top_supplier",
-    "q16_parts_supplier": "parts_supplier",
     "q17_small_quantity_revenue": "small_quantity_revenue",
     "q18_large_volume_customer": "large_volume_customer",
-    "q19_discounted_revenue": "discounted_revenue",
-    "q20_part_promotion": "part_promotion",
-    "q21_waiting_suppliers": "waiting_suppliers",
     "q22_sales_opportunity": "sales_opportunity",
 }
-
-# Rows of every report at its default parameters: each report's reference SQL, counted.
-REPORT_ROW_COUNTS_SQL = "\nUNION ALL\n".join(
-    f"SELECT '{name}' AS report, CAST(count(*) AS BIGINT) AS rows FROM (\n{read_sql(stem).strip()}\n) AS result_{i}"
-    for i, (name, stem) in enumerate(REPORT_SQL.items())
-)

@@ -9,6 +9,7 @@ numbers without sorting or windowing whole files.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -45,6 +46,11 @@ def relative_name(path: str | Column) -> Column:
     return F.regexp_extract(c, r"([^/]+/[^/]+)$", 1)
 
 
+def literal_path(path: str) -> str:
+    """``path`` with its glob characters escaped, as readers expand them."""
+    return re.sub(r"([\\\[\]{}*?])", r"\\\1", path)
+
+
 def discover_dump_files(spark: SparkSession, root: str, suffix: str = ".tbl") -> DataFrame:
     """Dump files directly inside each batch folder of ``root`` whose name ends in ``suffix``.
 
@@ -56,7 +62,7 @@ def discover_dump_files(spark: SparkSession, root: str, suffix: str = ".tbl") ->
     paths = [e.path for e in FileSystem(spark).glob(f"{root.rstrip('/')}/*/*{suffix}") if not e.is_dir]
     if not paths:
         return spark.createDataFrame([], MANIFEST_SCHEMA)
-    files = spark.read.format("binaryFile").load(paths)
+    files = spark.read.format("binaryFile").load([literal_path(p) for p in paths])
     rel = relative_name("path")
     return files.select(
         "path",
@@ -77,7 +83,7 @@ def read_dump_lines(spark: SparkSession, paths: str | Sequence[str], keep_blank:
     ``keep_blank`` is false), so it is consecutive among the kept lines of each split.
     """
     reader = spark.read.option("lineSep", "\n")
-    df = reader.text(list(paths) if not isinstance(paths, str) else paths)
+    df = reader.text(paths if isinstance(paths, str) else [literal_path(p) for p in paths])
     if not keep_blank:
         df = df.where(F.regexp_replace("value", "\r\\z", "") != "")
     return df.select(

@@ -98,6 +98,9 @@ def convert_arrivals(spark: SparkSession, landing: str, out: str, checkpoint: st
         if not files:
             return
         statuses = conversion.convert_paths(spark, [(f.path, f.batch, f.table_name) for f in files], out)
+        if lost := [f"{s.batch}/{s.table_name}" for s in statuses if s.lost]:
+            # failing the micro-batch makes a restart replay it; what is written by then is skipped
+            raise OSError(f"could not read or write {', '.join(lost)}")
         arrived = {(f.batch, f.table_name): f.arrived_at for f in files}
         rows = [(s.batch, s.table_name, arrived[(s.batch, s.table_name)], s.status, s.rows, s.short_rows,
                  s.long_rows) for s in statuses]

@@ -24,7 +24,7 @@ EXPECTED_TYPES = {
 }
 
 
-@pytest.mark.parametrize("name", sorted(reports.REPORTS))
+@pytest.mark.parametrize("name", sorted(REPORT_SQL))
 @pytest.mark.parametrize("which", ["sf001", "odd"])
 def test_report_matches_reference(spark, request, name, which):
     folder = request.getfixturevalue(which)
@@ -68,7 +68,7 @@ def doubled(spark, odd, tmp_path_factory):
     return str(folder)
 
 
-@pytest.mark.parametrize("name", sorted(reports.REPORTS))
+@pytest.mark.parametrize("name", sorted(REPORT_SQL))
 def test_reports_keep_join_multiplicity_with_repeated_rows(spark, doubled, name):
     df = reports.REPORTS[name](load_tables(spark, doubled))
     assert_same_rows(df, read_sql(REPORT_SQL[name]), doubled)

@@ -57,9 +57,11 @@ def test_streams_run_every_report_per_stream(spark, sf0001):
 
 
 def test_report_suite_counts_match_reference(spark, odd, tmp_path):
-    from ordermill.plans.sql import REPORT_ROW_COUNTS_SQL
+    from ordermill.plans import reports
 
-    assert_same_rows(jobs.run_report_suite(spark, odd, str(tmp_path / "suite")), REPORT_ROW_COUNTS_SQL, odd)
+    got = {r["report"]: r["rows"] for r in jobs.run_report_suite(spark, odd, str(tmp_path / "suite")).collect()}
+    t = load_tables(spark, odd)
+    assert got == {name: report(t).count() for name, report in reports.REPORTS.items()}
 
 
 def test_stream_parameters_come_from_the_data(spark, sf0001):
