@@ -68,16 +68,18 @@ def sweep_forecast_revenue(lineitem: DataFrame, grid: DataFrame) -> DataFrame:
     """
     cells = lineitem.groupBy("l_shipdate", "l_discount", "l_quantity").agg(
         F.sum(F.col("l_extendedprice") * F.col("l_discount")).alias("cell_revenue"))
-    step = F.lit(Decimal("0.01"))
+    # a discount band holds a few exact values, so that the join can match on them
+    hundredths = F.sequence(F.ceil(F.col("discount") * 100 - 1).cast("int"), F.floor(F.col("discount") * 100 + 1).cast("int"))
+    bands = grid.withColumn("hundredth", F.explode(hundredths))
     matches = (
         (F.col("l_shipdate") >= F.col("start_date"))
         & (F.col("l_shipdate") < F.add_months(F.col("start_date"), 12))
-        & F.col("l_discount").between(F.col("discount") - step, F.col("discount") + step)
+        & ((F.col("l_discount") * 100).cast("int") == F.col("hundredth"))
         & (F.col("l_quantity") < F.col("quantity"))
     )
     keys = ["start_date", "discount", "quantity"]
     matched = (
-        cells.join(F.broadcast(grid), matches, "inner")
+        cells.join(bands, matches, "inner")
         .groupBy(*keys).agg(F.sum("cell_revenue").cast(SUM_MONEY4).alias("revenue"))
     )
     return grid.join(matched, keys, "left").select(*keys, "revenue").orderBy(*keys)
@@ -90,28 +92,27 @@ def default_forecast_grid(spark: SparkSession) -> DataFrame:
     return forecast_revenue_grid(spark, starts, discounts, [Decimal("24"), Decimal("25")])
 
 
-def _top_values(df: DataFrame, col, k: int) -> list:
-    """The ``k`` most frequent non-NULL values of a column (a top-k, bounded by ``k``)."""
-    counted = df.select(col.alias("v") if not isinstance(col, str) else F.col(col).alias("v")).where(
-        F.col("v").isNotNull()).groupBy("v").count()
-    return [r.v for r in counted.orderBy(F.col("count").desc(), F.col("v")).limit(k).collect()]
+def _drawn_values(df: DataFrame, col, k: int, seed: int) -> list:
+    """``k`` of a column's distinct non-NULL values, any of which another seed can draw."""
+    values = df.select(col.alias("v") if not isinstance(col, str) else F.col(col).alias("v")).where(F.col("v").isNotNull()).distinct()
+    return [r.v for r in values.orderBy(F.xxhash64("v", F.lit(seed)), "v").limit(k).collect()]
 
 
-def parameter_domain(tables: Mapping[str, DataFrame]) -> dict[str, list]:
+def parameter_domain(tables: Mapping[str, DataFrame], seed: int = 0) -> dict[str, list]:
     """Values to draw stream parameters from, taken from the data itself.
 
-    Every list is a top-k of a column, so its size is bounded whatever the data size.
+    Every list is a bounded draw from all values of a column, which differs with the seed.
     """
     dates = tables["orders"].agg(F.min(F.year("o_orderdate")), F.max(F.year("o_orderdate"))).first()
     first, last = (dates[0] or 1995), (dates[1] or 1995)
     return {
-        "nations": _top_values(tables["nation"], "n_name", 25),
-        "regions": _top_values(tables["region"], "r_name", 5),
-        "segments": _top_values(tables["customer"], "c_mktsegment", 5),
-        "colors": _top_values(tables["part"], F.explode(F.split("p_name", " ")), 20),
-        "brands": _top_values(tables["part"], "p_brand", 25),
-        "types": _top_values(tables["part"], "p_type", 50),
-        "containers": _top_values(tables["part"], "p_container", 40),
+        "nations": _drawn_values(tables["nation"], "n_name", 25, seed),
+        "regions": _drawn_values(tables["region"], "r_name", 5, seed),
+        "segments": _drawn_values(tables["customer"], "c_mktsegment", 5, seed),
+        "colors": _drawn_values(tables["part"], F.explode(F.split("p_name", " ")), 20, seed),
+        "brands": _drawn_values(tables["part"], "p_brand", 25, seed),
+        "types": _drawn_values(tables["part"], "p_type", 50, seed),
+        "containers": _drawn_values(tables["part"], "p_container", 40, seed),
         "years": list(range(first, max(first, last - 1) + 1)),
     }
 
@@ -167,7 +168,7 @@ def report_throughput_streams(spark: SparkSession, tables: Mapping[str, DataFram
     elapsed seconds. Streams share the cluster; under the FAIR scheduler each stream gets
     its own pool."""
 
-    domain = parameter_domain(tables)
+    domain = parameter_domain(tables, seed)
 
     def run(stream: int) -> list[tuple]:
         order = list(reports.REPORTS)
@@ -177,8 +178,11 @@ def report_throughput_streams(spark: SparkSession, tables: Mapping[str, DataFram
         out = []
         for position, name in enumerate(order, start=1):
             began = time.perf_counter()
-            n = reports.REPORTS[name](tables, **params[name]).count()
-            out.append((stream, position, name, n, round(time.perf_counter() - began, 3)))
+            # written out in full: a mere count would let Spark leave out the report's sums
+            seen = Observation()
+            (reports.REPORTS[name](tables, **params[name]).observe(seen, F.count(F.lit(1)).alias("n"))
+             .write.format("noop").mode("overwrite").save())
+            out.append((stream, position, name, seen.get["n"], round(time.perf_counter() - began, 3)))
         return out
 
     with ThreadPoolExecutor(max_workers=streams) as pool:
