@@ -103,6 +103,22 @@ def test_near_duplicates_share_a_group(documents, nothing):
     assert near_duplicates.near_duplicate_groups(nothing).count() == 0
 
 
+def test_drifting_versions_stay_one_group(spark):
+    # made-up versions of two texts, each version with one more word changed than the one before
+    rows, edges = [], {}
+    for text in range(2):
+        words = sentences(20 + text, 120).split()
+        for version in range(60):
+            rows.append((1000 * text + version, " ".join(words), None, None, None))
+            words[(version * 37) % 120] = f"changed{text}x{version}"
+    shingled = {r[0]: near_duplicates.shingles(r[1].encode()) for r in rows}
+    for a, b in zip(rows, rows[1:]):
+        edges[a[0]] = near_duplicates.similarity(shingled[a[0]], shingled[b[0]], 0.8) > 0
+    assert [i for i, near in edges.items() if not near] == [59]
+    groups = near_duplicates.near_duplicate_groups(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert {(r.doc_id // 1000, r.group_id) for r in groups} == {(0, 0), (1, 1000)}
+
+
 def test_repeats_equal_brute_force(documents, nothing, texts):
     raw = {i: (t or "").encode() for i, t in texts.items()}
     first: dict[bytes, int] = {}
