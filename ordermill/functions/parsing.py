@@ -134,5 +134,8 @@ def csv_field(value: str | Column) -> Column:
 
 
 def csv_record(fields: Column) -> Column:
-    """One CSV record from an array of text fields (NULL elements become empty fields)."""
-    return F.array_join(F.transform(fields, csv_field), ",", "")
+    """One CSV record from an array of text fields (NULL elements become empty fields).
+
+    A single NULL field becomes ``""``, since CSV readers skip empty lines."""
+    record = F.array_join(F.transform(fields, csv_field), ",", "")
+    return F.when(record == "", F.lit('""')).otherwise(record)

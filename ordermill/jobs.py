@@ -191,3 +191,8 @@ def export_tables_csv(spark: SparkSession, folder: str, out: str | None = None)
 def dump_arrival_lateness(spark: SparkSession, folder: str) -> DataFrame:
     """Per dump file: whether it arrived after files of a later batch, and by how many hours."""
     return dump_lines.arrival_lateness(read_table(spark, folder, "dump_lines"))
+
+
+def reconcile_order_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders whose stored total price disagrees with their lines."""
+    return validation.order_total_differences(load_tables(spark, folder))

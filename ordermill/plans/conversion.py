@@ -40,7 +40,7 @@ from pyspark.sql import types as T
 
 from ordermill.functions import parsing as P
 from ordermill.session import run_concurrently
-from ordermill.sources.dumps import discover_dump_files, file_path, read_dump_lines
+from ordermill.sources.dumps import discover_dump_files, file_path, number_lines, read_dump_lines
 from ordermill.sources.fs import SUCCESS, FileSystem
 
 LOG = logging.getLogger(__name__)
@@ -155,19 +155,6 @@ def file_stats(lines: DataFrame) -> DataFrame:
     )
 
 
-def records(spark: SparkSession, path: str, width: int) -> DataFrame:
-    """The non-blank lines of one dump file as ``width`` nullable text columns, in order."""
-    lines = spark.read.option("lineSep", "\n").text(path)
-    body = P.line_body("value")
-    cols = P.padded(P.split_fields(body), width, empty_as_null=True)
-    return lines.where(body != "").select(*[c.alias(f"_c{i}") for i, c in enumerate(cols)])
-
-
-def write_csv(df: DataFrame, dest: str, replace: bool) -> None:
-    """Headerless CSV through Spark's committer; ``replace`` uses Spark's overwrite mode."""
-    df.write.mode("overwrite" if replace else "errorifexists").options(**CSV_WRITE).csv(dest)
-
-
 @dataclass
 class _Task:
     batch: str
@@ -274,13 +261,11 @@ def _plain_lines(spark: SparkSession, chunk: list[_Task]) -> DataFrame:
         "value", F.replace(F.regexp_replace(body, r"\|\z", ""), F.lit("|"), F.lit(",")))
 
 
-def _write_new_outputs(spark: SparkSession, tasks: list[_Task], out_root: str, encode=None) -> None:
+def _write_new_outputs(spark: SparkSession, tasks: list[_Task], out_root: str, encode) -> None:
     """Writes every pending task without an existing output in one job per chunk of files.
 
-    ``encode(spark, chunk)`` gives the chunk's lines with their output ``value``; CSV
-    records by default.
+    ``encode(spark, chunk)`` gives the chunk's lines with their output ``value``.
     """
-    encode = encode or _csv_lines
     fresh = [t for t in tasks if t.status == "pending" and not t.replace]
     fs = FileSystem(spark)
     for start in range(0, len(fresh), MAX_FILES_PER_JOB):
@@ -324,9 +309,14 @@ def _write_new_outputs(spark: SparkSession, tasks: list[_Task], out_root: str, e
                 fs.remove_own(staging)
 
 
-def _write_outputs(spark: SparkSession, tasks: list[_Task], out_root: str, parallel: int) -> None:
-    _write_new_outputs(spark, tasks, out_root)
-    _run(tasks, lambda t: write_csv(records(spark, t.path, t.width), t.dest, t.replace), parallel)
+def _write_outputs(spark: SparkSession, tasks: list[_Task], out_root: str, parallel: int, encode=_csv_lines) -> None:
+    """Writes new outputs together and replaces existing ones file by file, in the same encoding."""
+    _write_new_outputs(spark, tasks, out_root, encode)
+
+    def replace(t: _Task) -> None:
+        encode(spark, [t]).select("value").write.mode("overwrite").option("lineSep", "\n").text(t.dest)
+
+    _run(tasks, replace, parallel)
 
 
 def _statuses(spark: SparkSession, tasks: list[_Task]) -> DataFrame:
@@ -396,12 +386,7 @@ def rewrite_folder_plain(spark: SparkSession, root: str, overwrite: bool = False
                   .groupBy("file_name").agg(F.count(F.lit(1)).alias("n")).collect()}
         for t in pending:
             t.rows = counts.get(f"{t.batch}/{t.table_name}.tbl", 0)
-    _write_new_outputs(spark, tasks, out_root, encode=_plain_lines)
-
-    def replace(t: _Task) -> None:
-        _plain_lines(spark, [t]).select("value").write.mode("overwrite").option("lineSep", "\n").text(t.dest)
-
-    _run(tasks, replace, parallel)
+    _write_outputs(spark, tasks, out_root, parallel, encode=_plain_lines)
     return _statuses(spark, tasks)
 
 
@@ -419,6 +404,25 @@ def output_record_counts(spark: SparkSession, root: str, suffix: str = ".csv") -
         "batch", F.expr(f"substring(folder, 1, length(folder) - {len(suffix)})").alias("table_name"), "records")
 
 
+def output_digests(spark: SparkSession, root: str, suffix: str = ".csv") -> DataFrame:
+    """A digest of the lines and their order in every complete output, to compare two runs.
+
+    How the lines are split into part files makes no difference."""
+    folders = [_output_path(root, b, t, suffix) for (b, t), complete in output_state(spark, root, suffix).items()
+               if complete]
+    if not folders:
+        return spark.createDataFrame([], "batch string, table_name string, digest decimal(38,0)")
+    lines = spark.read.option("lineSep", "\n").text(folders).select(
+        "value", file_path().alias("path"), F.col("_metadata.file_block_start").alias("block_start"),
+        F.monotonically_increasing_id().alias("row_id"))
+    lines = lines.withColumn("folder", F.regexp_extract("path", r"^(.*)/[^/]*$", 1))
+    placed = number_lines(lines, group=["folder"], out="pos")
+    return placed.groupBy("folder").agg(F.sum(F.xxhash64("pos", "value").cast("decimal(20,0)")).cast("decimal(38,0)").alias("digest")).select(
+        F.regexp_extract("folder", r"([^/]+)/[^/]+$", 1).alias("batch"),
+        F.expr(f"substring(substring_index(folder, '/', -1), 1, length(substring_index(folder, '/', -1)) - {len(suffix)})").alias("table_name"),
+        "digest")
+
+
 def convert_paths(spark: SparkSession, files: Sequence[tuple[str, str, str]], out_root: str,
                   strict: bool = False, parallel: int = 8) -> list[_Task]:
     """Converts explicitly named dump files ``(path, batch, table_name)`` under ``out_root``.

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -72,7 +72,7 @@ def export_tables_csv(spark: SparkSession, tables: Mapping[str, DataFrame], out:
     return spark.createDataFrame(run_concurrently(export, names, parallel), EXPORT_SCHEMA)
 
 
-def compact_folder(spark: SparkSession, src: str, dest: str, n_files: int | None = 1,
+def compact_folder(spark: SparkSession, src: str, dest: str, n_files: int | None = None,
                    target_file_bytes: int = 1 << 30) -> tuple[int, int, int] | None:
     """Merges the part files of ``src`` into at most ``n_files`` files under ``dest``.
 
@@ -80,16 +80,16 @@ def compact_folder(spark: SparkSession, src: str, dest: str, n_files: int | None
     name order, byte for byte: lines are read with their file, split offset and row id,
     range-partitioned on that key into ``n_files`` ordered partitions and sorted within
     each. ``n_files=None`` sizes the output to about ``target_file_bytes`` per file, so a
-    very large folder is not funnelled through one writer. A complete ``dest`` from an
-    earlier run is kept; a partial one is replaced. Returns (files, bytes, records), or None
-    when ``src`` has no part file.
+    very large folder is not funnelled through one writer. A complete ``dest`` is
+    kept if it is newer than ``src``, else replaced. Returns (files, bytes, records), or None
+    when ``src`` has no part file or no success marker.
     """
     fs = FileSystem(spark)
     parts = fs.part_files(src)
-    if not parts:
+    if not parts or not fs.is_complete(src):
         return None
-    if fs.is_complete(dest):
-        # Already compacted by an earlier run: keep it and report what it holds.
+    if fs.is_complete(dest) and fs.completed_ms(dest) > max(fs.completed_ms(src), *(p.modified_ms for p in parts)):
+        # Compacted since the source last changed: keep it and report what it holds.
         kept = fs.part_files(dest)
         return len(kept), sum(p.length for p in kept), spark.read.option("lineSep", "\n").text(dest).count()
     if n_files is None:
@@ -107,12 +107,12 @@ def compact_folder(spark: SparkSession, src: str, dest: str, n_files: int | None
     return len(written), sum(p.length for p in written), seen.get["records"]
 
 
-def compact_outputs(spark: SparkSession, root: str, dest_root: str, n_files: int | None = 1,
+def compact_outputs(spark: SparkSession, root: str, dest_root: str, n_files: int | None = None,
                     suffix: str = ".csv", parallel: int = 8) -> DataFrame:
     """Compacts every ``<root>/<batch>/<table><suffix>`` folder into ``dest_root``.
 
     One row per folder: batch, table_name, files written, bytes and records. A folder
-    without part files fails and gets no output (its counts are NULL).
+    without part files or success marker fails and gets no output (its counts are NULL).
     """
     folders = [f for f in FileSystem(spark).glob(f"{root.rstrip('/')}/*/*{suffix}") if f.is_dir]
 
@@ -125,13 +125,18 @@ def compact_outputs(spark: SparkSession, root: str, dest_root: str, n_files: int
     return spark.createDataFrame(run_concurrently(compact, folders, parallel), COMPACT_SCHEMA)
 
 
+def digest(fields: Column) -> Column:
+    """A hash of an array of text that tells NULL, empty and differently split fields apart."""
+    return F.sha2(F.to_json(fields), 256)
+
+
 def verify_conversion(spark: SparkSession, root: str, suffix: str = ".csv") -> DataFrame:
     """Compares each converted CSV output with its dump file, record by record.
 
     Dump side: non-blank lines numbered in file order and split into fields padded or cut
     to the file's width, empty fields NULL. CSV side: records read back in part-file order
     and numbered the same way. Records are matched on (file, position) with a full outer
-    join (partitioned by position, so no file lands in one task). One row per dump file:
+    join (partitioned by position, so no file lands in one task) of hashes of their fields. One row per dump file:
     dump_records, csv_records, mismatched (differing pairs plus unmatched records).
     """
     manifest = discover_dump_files(spark, root)
@@ -149,15 +154,16 @@ def verify_conversion(spark: SparkSession, root: str, suffix: str = ".csv") -> D
     dump = number_lines(read_dump_lines(spark, paths, keep_blank=False), group=["path"], out="pos")
     dump = dump.join(widths, "file_name").select(
         P.batch_of("file_name").alias("batch"), P.table_of("file_name").alias("table_name"), "pos",
-        P.padded(P.split_fields(P.line_body("line")), F.col("width"), empty_as_null=True).alias("fields"))
+        digest(P.padded(P.split_fields(P.line_body("line")), F.col("width"), empty_as_null=True)).alias("fields"))
 
     fs = FileSystem(spark)
     folders = [e.path for e in fs.glob(f"{root.rstrip('/')}/*/*{suffix}") if e.is_dir]
-    csv_schema = T.StructType([T.StructField(f"_c{i}", T.StringType()) for i in range(max_width)])
+    names = [f"_c{i}" for i in range(max_width + 1)]  # one more than any file has, to notice extra fields
+    csv_schema = T.StructType([T.StructField(name, T.StringType()) for name in names])
     if folders:
         raw = spark.read.schema(csv_schema).options(**CSV_READ).csv(folders).select(
             file_path().alias("path"), F.col("_metadata.file_block_start").alias("block_start"),
-            F.monotonically_increasing_id().alias("row_id"), F.array(*[f"_c{i}" for i in range(max_width)]).alias("all"))
+            F.monotonically_increasing_id().alias("row_id"), F.array(*names).alias("all"))
         raw = raw.withColumn("folder", F.regexp_extract("path", r"^(.*)/[^/]*$", 1))
         csv = number_lines(raw, group=["folder"], out="pos").select(
             F.regexp_extract("folder", r"([^/]+)/[^/]+$", 1).alias("batch"),
@@ -167,20 +173,16 @@ def verify_conversion(spark: SparkSession, root: str, suffix: str = ".csv") -> D
         csv = csv.join(widths.select(P.batch_of("file_name").alias("batch"),
                                      P.table_of("file_name").alias("table_name"), "width"),
                        ["batch", "table_name"], "left")
-        csv = csv.select("batch", "table_name", "pos",
-                         F.when(F.size(F.filter(F.slice("all", F.col("width") + 1, max_width + 1),
-                                                lambda v: v.isNotNull())) > 0, F.lit(True))
-                         .otherwise(F.lit(False)).alias("extra"),
-                         F.slice("all", 1, F.col("width")).alias("fields_csv"))
+        # extra fields stay in the hashed array; a one-column record holds "" for a NULL
+        filled = F.exists(F.slice("all", F.col("width") + 1, max_width + 1), lambda v: v.isNotNull())
+        own = F.slice("all", 1, F.col("width"))
+        own = F.when(F.col("width") == 1, F.transform(own, lambda v: F.nullif(v, F.lit("")))).otherwise(own)
+        csv = csv.select("batch", "table_name", "pos", digest(F.when(filled, F.col("all")).otherwise(own)).alias("fields_csv"))
     else:
-        csv = spark.createDataFrame([], "batch string, table_name string, pos long, extra boolean, "
-                                        "fields_csv array<string>")
+        csv = spark.createDataFrame([], "batch string, table_name string, pos long, fields_csv string")
 
     pairs = dump.join(csv, ["batch", "table_name", "pos"], "full_outer")
-    differs = (
-        F.col("fields").isNull() | F.col("fields_csv").isNull() | F.col("extra")
-        | ~F.coalesce(F.to_json("fields") == F.to_json("fields_csv"), F.lit(False))
-    )
+    differs = ~F.coalesce(F.col("fields") == F.col("fields_csv"), F.lit(False))
     per_file = pairs.groupBy("batch", "table_name").agg(
         F.count("fields").alias("dump_records"), F.count("fields_csv").alias("csv_records"),
         F.count_if(differs).alias("mismatched"))

@@ -95,9 +95,12 @@ def load_converted_csv(spark: SparkSession, root: str, out: str, tables: Sequenc
 
     Fields are read as text (fewer fields become NULL, extra fields are ignored) and then
     parsed exactly, so a value that fails its type becomes NULL and is counted, as a bulk
-    loader would report it. Writes ``<out>/<table>``; returns (table_name, rows, bad_values).
+    loader would report it. A folder without success marker is half written and raises an error. Writes ``<out>/<table>``; returns (table_name, rows, bad_values).
     """
     present = [(t, f) for t in tables if (f := _matches(spark, f"{root.rstrip('/')}/*/{t}{suffix}", dirs=True))]
+    fs = FileSystem(spark)
+    if partial := [f for _, folders in present for f in folders if not fs.is_complete(f)]:
+        raise ValueError(f"not completely written: {', '.join(partial)}")
 
     def load(item):
         table, folders = item

@@ -64,6 +64,11 @@ class FileSystem:
         """An output folder is complete when Spark's success marker is in it."""
         return self.exists(f"{folder.rstrip('/')}/{SUCCESS}")
 
+    def completed_ms(self, folder: str) -> int:
+        """When the success marker of a complete folder was written."""
+        marker = self._path(f"{folder.rstrip('/')}/{SUCCESS}")
+        return int(self._fs(folder).getFileStatus(marker).getModificationTime())
+
     def part_files(self, folder: str) -> list[Entry]:
         """Data files of an output folder in name order (hidden and marker files skipped)."""
         return [e for e in self.list(folder) if not e.is_dir and not e.name.startswith(("_", "."))]

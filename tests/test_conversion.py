@@ -214,7 +214,7 @@ def test_names_with_spaces_and_plus_signs(spark, tmp_path):
 
 
 def test_compaction_rerun_keeps_complete_output(spark, tmp_path):
-    parts = {f"b/t.csv/part-{i:05d}-x.csv": f"{i},a\n{i},b\n" for i in range(3)}
+    parts = {f"b/t.csv/part-{i:05d}-x.csv": f"{i},a\n{i},b\n" for i in range(3)} | {"b/t.csv/_SUCCESS": ""}
     root = make_folder(tmp_path / "in", parts)
     dest = tmp_path / "out"
     first = export.compact_outputs(spark, root, str(dest)).collect()[0]
@@ -252,3 +252,36 @@ def test_plain_rewrite_overwrite_replaces_output(spark, tmp_path):
     assert [(r.action, r.status, r.rows) for r in again] == [("overwrite", "written", 3)]
     text = "".join(p.read_text() for p in sorted(Path(root, "b1", "t.csv").glob("part-*")))
     assert text == "1,a, b\n\n2,c\n"
+
+
+def test_new_replaced_and_resumed_outputs_are_equal(spark, tmp_path):
+    # made-up lines that CSV writers like to quote differently
+    text = "#2|a\\|\n |x, y|\n|'q'|\n3|\"z\"|\n"
+    root = make_folder(tmp_path / "in", {"b/t.tbl": text, "b/one.tbl": "x|\n||\n|\ny|\n", "b/half.tbl": text,
+                                         "b/half.csv/part-0": "half written"})
+    read = lambda name: b"".join(p.read_bytes() for p in sorted(Path(root, "b", f"{name}.csv").glob("part-*")))
+    conversion.convert_folder(spark, root)
+    first = {name: read(name) for name in ("t", "one", "half")}
+    assert first["half"] == first["t"]
+    conversion.convert_folder(spark, root, overwrite=True)
+    assert {name: read(name) for name in first} == first
+    assert {r.table_name: (r.dump_records, r.csv_records, r.mismatched) for r in export.verify_conversion(spark, root).collect()} == {
+        "t": (4, 4, 0), "half": (4, 4, 0), "one": (4, 4, 0)}
+
+
+def test_verification_finds_an_extra_last_column(spark, tmp_path):
+    root = make_folder(tmp_path / "in", {"b/wide.tbl": "1|2|3|\n", "b/thin.tbl": "1|\n", "b/wide.csv/part-0": "1,2,3,4\n",
+                                         "b/thin.csv/part-0": "1,2\n", "b/wide.csv/_SUCCESS": "", "b/thin.csv/_SUCCESS": ""})
+    assert {r.table_name: r.mismatched for r in export.verify_conversion(spark, root).collect()} == {"wide": 1, "thin": 1}
+
+
+def test_compaction_follows_changed_sources_and_refuses_partial_ones(spark, tmp_path):
+    root = make_folder(tmp_path / "in", {"b/t.tbl": "1|\n", "b/half.csv/part-0": "half written"})
+    dest = tmp_path / "out"
+    compact = lambda: {r.table_name: r.records for r in export.compact_outputs(spark, root, str(dest)).collect()}
+    conversion.convert_folder(spark, root)
+    assert compact() == {"t": 1, "half": None}
+    Path(root, "b", "t.tbl").write_text("1|\n2|\n")
+    conversion.convert_folder(spark, root, overwrite=True)
+    assert compact() == {"t": 2, "half": None}
+    assert b"".join(p.read_bytes() for p in (dest / "b" / "t.csv").glob("part-*")) == b"1\n2\n"

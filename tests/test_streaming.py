@@ -5,6 +5,10 @@ from __future__ import annotations
 import os
 from pathlib import Path
 
+import pytest
+from pyspark.errors import StreamingQueryException
+
+from ordermill.sources.fs import FileSystem
 from ordermill.streaming import arrivals
 
 # Made-up dump files for the test.
@@ -85,3 +89,17 @@ def test_replayed_batch_after_a_crash_changes_nothing(spark, tmp_path):
     assert after == before
     totals = {r.table_name: r.rows for r in arrivals.loaded_arrivals(spark, str(out)).collect()}
     assert totals == {"region": 4, "nation": 3}
+
+
+def test_conversion_stream_replays_a_failed_write(spark, tmp_path, monkeypatch):
+    landing, out, ckpt = tmp_path / "landing", tmp_path / "out", tmp_path / "ckpt"
+    landing.mkdir()
+    deliver(landing, WAVES[0], [1_700_000_000])
+    with monkeypatch.context() as broken:
+        broken.setattr(FileSystem, "rename", lambda self, src, dst: False)
+        with pytest.raises(StreamingQueryException):
+            arrivals.convert_arrivals(spark, str(landing), str(out), str(ckpt)).awaitTermination()
+    run(arrivals.convert_arrivals(spark, str(landing), str(out), str(ckpt)))
+    got = {(r.batch, r.table_name): r.rows for r in arrivals.converted_arrivals(spark, str(out)).collect()}
+    assert got == {("d1", "region"): 2, ("d2", "region"): 1}
+    assert (out / "d1" / "region.csv" / "_SUCCESS").exists()

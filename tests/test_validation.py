@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from ordermill import jobs
+from ordermill.plans import validation
 from ordermill.plans.sql import read_sql
+from ordermill.sources.tables import load_tables
 from tests.conftest import assert_same_rows
 
 CASES = [
@@ -34,3 +37,23 @@ def test_key_uniqueness_counts_repeats_on_irregular_data(spark, odd):
     li = rows["dss_lineitem"]
     assert li.exact_repeat_rows > 0
     assert li.repeated_key_rows >= li.exact_repeat_rows
+
+
+def test_order_totals_are_reconciled(spark):
+    # made-up orders: right, half a cent off, wrong, without lines, and with a line sent twice
+    orders = spark.createDataFrame([(1, "10.01"), (2, "5.00"), (3, "9.99"), (4, "1.00"), (5, "6.00")], "o_orderkey long, p string")
+    orders = orders.select("o_orderkey", F.col("p").cast("decimal(15,2)").alias("o_totalprice"))
+    lines = [(1, 1, "10.01", "0"), (2, 1, "10.01", "0.50"), (3, 1, "10.01", "0"), (5, 1, "6.00", "0"), (5, 1, "6.00", "0"), (9, 1, "1", "0")]
+    lines = spark.createDataFrame(lines, "l_orderkey long, l_linenumber int, p string, d string").select(
+        "l_orderkey", "l_linenumber", F.col("p").cast("decimal(15,2)").alias("l_extendedprice"),
+        F.col("d").cast("decimal(15,2)").alias("l_discount"), F.lit(0).cast("decimal(15,2)").alias("l_tax"))
+    rows = validation.order_total_differences({"orders": orders, "lineitem": lines}).collect()
+    assert {(r.o_orderkey, r.lines, r.repeated_lines, str(r.difference)) for r in rows} == {
+        (3, 1, 0, "-0.020000"), (4, 0, 0, "1.000000"), (5, 2, 1, "-6.000000")}
+
+
+def test_references_count_composite_keys_once(spark, odd):
+    plan = validation.orphan_references(load_tables(spark, odd))
+    plan.collect()
+    text = plan._jdf.queryExecution().executedPlan().toString()
+    assert "ReusedExchange" in text
