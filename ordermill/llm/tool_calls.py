@@ -10,7 +10,7 @@ Expects three tables:
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 KEY = ["conv_id", "call_id"]
@@ -61,7 +61,7 @@ def call_steps(calls: DataFrame) -> DataFrame:
     row. There is one round of joins for each step, over the calls still open.
     """
     needs = (calls.select(*KEY, F.explode_outer(F.array_distinct(
-        F.regexp_extract_all("arguments", F.lit(r'\{\s*"\$ref"\s*:\s*"([^"]+)"\s*\}'), 1))).alias("needed")).distinct())
+        F.regexp_extract_all("arguments", F.lit(r'\{\s*"\$ref"\s*:\s*"([^"]+)"\s*\}'), 1))).alias("needed")).distinct().checkpoint())
     linked = needs.where("needed is not null")
     step = 0
     done = needs.groupBy(*KEY).agg(F.count("needed").alias("n")).where("n = 0").select(*KEY, F.lit(0).alias("step"))
@@ -77,22 +77,35 @@ def call_steps(calls: DataFrame) -> DataFrame:
 
 
 def link_calls(calls: DataFrame, results: DataFrame, schemas: DataFrame) -> DataFrame:
-    """One row for every call, and for every result without a call.
+    """One row for every call, and for every result that isn't linked to one.
 
-    Returns conv_id, call_id, turn, step (null in a cycle), status (linked, no result, no call),
-    errors and message, the canonical JSON: keys in order, no blanks, and nothing for what is null or
-    can't be parsed. Of rows that repeat an
-    identifier within a conversation, the earliest counts. Rows without an identifier can't be linked
-    and are left out.
+    Returns conv_id, call_id, turn, step (null in a cycle), status, errors and message, the canonical
+    JSON: keys in order, no blanks, and nothing for what is null or can't be parsed. The status is
+    linked, no result or no call. Of calls that repeat an identifier within a conversation, and of
+    such results, only the earliest is linked; the others are "repeated". Rows without a conversation
+    or an identifier are "no identifier". Nothing can refer to either, so they have no step.
     """
-    first = lambda rows, *columns: (rows.where("conv_id is not null and call_id is not null").groupBy(*KEY)
-                                    .agg(F.min(F.struct("turn", *columns)).alias("r")).select(*KEY, "r.*"))
-    calls = first(calls, "tool", "arguments")
-    results = first(results, "content").select(*KEY, F.col("turn").alias("result_turn"), "content", F.lit(True).alias("answered"))
-    checked = argument_errors(calls, schemas).withColumn("called", F.lit(True)).join(call_steps(calls), KEY, "left")
-    both = checked.join(results, KEY, "full")
-    status = F.when(F.col("called").isNull(), "no call").when(F.col("answered").isNull(), "no result").otherwise("linked")
+    identified = F.col("conv_id").isNotNull() & F.col("call_id").isNotNull()
+
+    def placed(rows: DataFrame, *columns: str) -> DataFrame:
+        earliest = Window.partitionBy(*KEY).orderBy("turn", *columns)
+        return rows.where(identified).select(*KEY, "turn", *columns, F.row_number().over(earliest).alias("place"))
+
+    known = placed(calls, "tool", "arguments")
+    answers = placed(results, "content").select(F.col("conv_id").alias("result_conv"), F.col("call_id").alias("result_call"),
+                                                F.col("turn").alias("result_turn"), "content", F.col("place").alias("result_place"))
+    checked = argument_errors(known, schemas).join(call_steps(known.where("place = 1")), KEY, "left")
+    both = checked.join(answers, (F.col("conv_id") == F.col("result_conv")) & (F.col("call_id") == F.col("result_call"))
+                        & (F.col("place") == 1) & (F.col("result_place") == 1), "full")
+    both = both.select(F.coalesce("conv_id", "result_conv").alias("conv_id"), F.coalesce("call_id", "result_call").alias("call_id"),
+                       F.coalesce("turn", "result_turn").alias("turn"), F.when(F.col("place") == 1, F.col("step")).alias("step"),
+                       "tool", "arguments", "errors", "content", "place", "result_place")
+    unknown_calls = argument_errors(calls.where(~identified).select(*KEY, "turn", "tool", "arguments"), schemas)
+    unknown_results = results.where(~identified).select(*KEY, "turn", "content")
+    every = both.unionByName(unknown_calls, True).unionByName(unknown_results, True)
+    status = (F.when(~identified, "no identifier").when(F.coalesce("place", "result_place") > 1, "repeated")
+              .when(F.col("place").isNull(), "no call").when(F.col("result_place").isNull(), "no result").otherwise("linked"))
     message = F.to_json(F.struct(F.try_parse_json("arguments").alias("arguments"), F.col("call_id").alias("id"), F.col("tool").alias("name"),
                                  F.col("content").alias("result")))
-    return both.select(*KEY, F.coalesce("turn", "result_turn").alias("turn"), "step", status.alias("status"),
-                       F.coalesce("errors", F.array().cast("array<string>")).alias("errors"), message.alias("message"))
+    return every.select(*KEY, "turn", "step", status.alias("status"),
+                        F.coalesce("errors", F.array().cast("array<string>")).alias("errors"), message.alias("message"))

@@ -215,6 +215,29 @@ def test_tool_calls_are_linked_ordered_and_checked(spark):
                                     "tool string, field string, type string, required boolean")
     got = {(r.conv_id, r.call_id): r for r in tool_calls.link_calls(calls, results, schemas).collect()}
     assert got[1, "a"].message == '{"arguments":{"x":1,"y":2},"id":"a","name":"add","result":"3"}'
-    assert {k: r.step for k, r in got.items()} == {(1, "a"): 0, (1, "b"): 1, (1, "c"): 0, (1, "d"): None, (1, "e"): None, (1, "z"): None, (2, "a"): 0}
+    assert {k: r.step for k, r in got.items()} == {(1, "a"): 0, (1, "b"): 1, (1, "c"): 0, (1, "d"): None, (1, "e"): None, (1, "z"): None, (2, "a"): 0,
+                                               (1, None): None}
     assert [got[1, c].errors for c in "abc"] == [[], ["mistyped y"], ["no JSON object"]]
     assert (got[1, "z"].status, got[1, "b"].status, got[2, "a"].errors) == ("no call", "no result", ["unknown tool"])
+
+
+def test_unlinkable_and_repeated_tool_calls_keep_their_rows(spark):
+    # made-up chat turns
+    calls = spark.createDataFrame([
+        (1, 0, "a", "add", "{}"), (1, 2, "a", "add", '{"x": 1}'), (1, 2, "a", "add", '{"x": 1}'), (1, 3, None, "add", '{"x": 2}'),
+        (None, 4, "a", "add", "{"), (2, 0, "b", "add", "{}")], "conv_id long, turn long, call_id string, tool string, arguments string")
+    results = spark.createDataFrame([(1, 1, "a", "first"), (1, 3, "a", "second"), (1, 5, None, "lost"), (3, 0, "c", "x"), (3, 1, "c", "y")],
+                                    "conv_id long, turn long, call_id string, content string")
+    schemas = spark.createDataFrame([("add", "x", "integer", True)], "tool string, field string, type string, required boolean")
+    got = Counter((r.conv_id, r.turn, r.call_id, r.step, r.status, *r.errors, r.message)
+                  for r in tool_calls.link_calls(calls, results, schemas).collect())
+    assert got == Counter({
+        (1, 0, "a", 0, "linked", "missing x", '{"arguments":{},"id":"a","name":"add","result":"first"}'): 1,
+        (1, 2, "a", None, "repeated", '{"arguments":{"x":1},"id":"a","name":"add"}'): 2,
+        (1, 3, "a", None, "repeated", '{"id":"a","result":"second"}'): 1,
+        (1, 3, None, None, "no identifier", '{"arguments":{"x":2},"name":"add"}'): 1,
+        (1, 5, None, None, "no identifier", '{"result":"lost"}'): 1,
+        (None, 4, "a", None, "no identifier", "no JSON object", '{"id":"a","name":"add"}'): 1,
+        (2, 0, "b", 0, "no result", "missing x", '{"arguments":{},"id":"b","name":"add"}'): 1,
+        (3, 0, "c", None, "no call", '{"id":"c","result":"x"}'): 1,
+        (3, 1, "c", None, "repeated", '{"id":"c","result":"y"}'): 1})
