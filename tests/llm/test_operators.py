@@ -98,7 +98,9 @@ def test_aligned_similarity_equals_the_dynamic_programme(least):
 
 
 def test_near_duplicates_share_a_group(documents, nothing):
-    groups = {r.doc_id: r.group_id for r in near_duplicates.near_duplicate_groups(documents).collect()}
+    found = near_duplicates.near_duplicate_groups(documents)
+    assert found.columns == ["doc_id", "group_id"]
+    groups = {r.doc_id: r.group_id for r in found.collect()}
     assert groups == {1: 1, 2: 1, 3: 1, 4: 4, 5: 4, **{i: i for i in (6, 7, 8, 9, 10, 11)}}
     assert near_duplicates.near_duplicate_groups(nothing).count() == 0
 
