@@ -180,6 +180,16 @@ def test_packing_keeps_every_token_once(documents, nothing, texts):
     assert packing.pack_documents(nothing).count() == 0
 
 
+def test_special_tokens_in_a_text_keep_their_ids():
+    from tokenizers import Tokenizer
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    # made up: a text that holds the vocabulary's own markers
+    text = "<|startoftext|>one <|endoftext|> two<|endoftext|>."
+    ids = tokenizer.encode(text, add_special_tokens=False).ids
+    assert ids.count(49406) == 1 and ids.count(49407) == 2
+    assert packing.WordEncoder(tokenizer.to_str()).encode(text) == np.array(ids, "<u4").tobytes()
+
+
 def test_language_model_counts_exactly(documents, nothing, texts):
     tokens = {i: [*re.findall(r"[^\x20\x09-\x0D]+", (t or "").lower()), None] for i, t in texts.items()}
     held_out = {i for i in texts if zlib.crc32(str(i).encode()) % 7 == 2}
