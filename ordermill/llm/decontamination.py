@@ -80,8 +80,8 @@ def benchmark_hits(documents: DataFrame, benchmark: DataFrame, window: int = 10)
     if not lengths:
         return keyed.where("false").select("doc_id", "text_hash", F.lit(None).cast("long").alias("item_id"),
                                            F.lit(0).alias("start"), F.lit(0).alias("length"))
-    candidates = reduce(DataFrame.unionAll, found).distinct()
-    exact = (keyed.join(candidates, ["doc_id", "text_hash"], "left_semi").distinct()
+    candidates = reduce(DataFrame.unionAll, found).distinct().select(F.struct("doc_id", "text_hash").alias("__key"))
+    exact = (keyed.join(candidates, F.struct("doc_id", "text_hash").eqNullSafe(F.col("__key")), "left_semi").distinct()
              .select("doc_id", "text_hash", word_list(ascii_lower("text")).alias("words")))
     hits = [phrases(exact, length).join(broadcast_if_small(phrase), "phrase")
             .select("doc_id", "text_hash", "item_id", "start", "length") for length, phrase in zip(lengths, wanted)]
@@ -100,7 +100,9 @@ def contamination(documents: DataFrame, benchmark: DataFrame, window: int = 10)
              .distinct().groupBy("doc_id", "text_hash").agg(F.count(F.lit(1)).alias("n_hit")))
     ids = F.sort_array(F.collect_set(F.col("item_id").cast("string")))
     items = hits.groupBy("doc_id", "text_hash").agg(ids.alias("items"))
-    found = words.join(items, ["doc_id", "text_hash"]).select(F.struct("doc_id", "text_hash").alias("__key"), "n_hit", "items")
+    items = items.select(F.struct("doc_id", "text_hash").alias("__key"), "items")
+    found = words.select(F.struct("doc_id", "text_hash").alias("__same"), "n_hit").join(
+        items, F.col("__same").eqNullSafe(F.col("__key"))).drop("__same")
     every = documents.select("doc_id", F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("__row"),
                              F.size(word_list(F.col("text"))).cast("long").alias("n_words"))
     items = F.coalesce("items", F.array().cast("array<string>"))

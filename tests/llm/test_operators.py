@@ -150,6 +150,14 @@ def test_contamination_equals_brute_force(spark, documents, nothing, texts):
     assert not any(r.contaminated for r in decontamination.contamination(documents, items.where("false")).collect())
 
 
+def test_documents_without_an_id_can_be_contaminated(spark, texts):
+    item = " ".join(texts[9].split()[50:80])
+    documents = spark.createDataFrame([(None, item), (None, "Short text."), (1, item)], "doc_id long, text string")
+    items = spark.createDataFrame([(7, item)], "item_id long, text string")
+    got = decontamination.contamination(documents, items).collect()
+    assert sorted((r.doc_id or 0, r.n_hit == r.n_words, r.contaminated) for r in got) == [(0, False, False), (0, True, True), (1, True, True)]
+
+
 def test_fingerprints_follow_the_edit(documents, nothing, texts):
     got = {r.doc_id: r for r in spot_signatures.compare_edits(documents).collect()}
     ordered = sorted(texts)
