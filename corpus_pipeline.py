@@ -11,18 +11,20 @@ from ordermill.session import new_work_dir
 
 
 def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """``docs`` but for those whose doc_id is among the rejected."""
-    return docs.join(broadcast_if_small(rejected.select("doc_id").distinct()), "doc_id", "left_anti").select(*docs.columns)
+    """``docs`` but for the rows whose doc_id and text_hash are among the rejected; ids may be null."""
+    gone = rejected.select(F.struct("doc_id", "text_hash").alias("__gone")).distinct()
+    row = F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
+    return docs.join(broadcast_if_small(gone), row.eqNullSafe(F.col("__gone")), "left_anti")
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the quality classifier rejects."""
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
-    return without(docs, quality.score_documents(docs, labels).where("predicted = 0"))
+    return without(docs, quality.score_rows(docs, labels).where("predicted = 0"))
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of near duplicates."""
+    """Keep the first document of each group of near duplicates, and one of identical rows."""
     return near_duplicates.keep_one_of_each(docs)
 
 

@@ -45,17 +45,18 @@ def text_statistics(texts: list[bytes]) -> np.ndarray:
 
 
 def with_statistics(documents: DataFrame) -> DataFrame:
-    """doc_id and the FEATURES of every document's whole text; a null text counts as empty."""
+    """doc_id, text_hash and the FEATURES of every document's whole text; a null text counts as empty."""
     def measure(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = (t.as_buffer().to_pybytes() if t.is_valid else b"" for t in batch.column(1).cast(pa.binary()))
             found = [text_statistics(run) for run in chunks(texts)]
             if found:
                 columns = np.concatenate(found).T
-                yield pa.RecordBatch.from_arrays([batch.column(0), *map(pa.array, columns)], ["doc_id", *FEATURES])
+                yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(2), *map(pa.array, columns)], ["doc_id", "text_hash", *FEATURES])
 
     kind = documents.schema["doc_id"].dataType.simpleString()
-    return documents.select("doc_id", "text").mapInArrow(measure, f"doc_id {kind}, " + ", ".join(f"{f} double" for f in FEATURES))
+    return documents.select("doc_id", "text", F.xxhash64("text")).mapInArrow(
+        measure, f"doc_id {kind}, text_hash long, " + ", ".join(f"{f} double" for f in FEATURES))
 
 
 @dataclass
@@ -103,16 +104,21 @@ def score_documents(documents: DataFrame, labels: DataFrame, threshold: float =
     0), score (0 to 1) and predicted (1 from ``threshold`` on). Only the text decides the score.
     Where labels of one class are missing altogether, every score is 0.5.
     """
+    return score_rows(documents, labels, threshold).drop("text_hash")
+
+
+def score_rows(documents: DataFrame, labels: DataFrame, threshold: float = 0.3) -> DataFrame:
+    """The scores with the text_hash of each row, which tells apart texts that share a doc_id."""
     statistics = with_statistics(documents).checkpoint()
     fold = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5
     model = fit(statistics, labels.where(fold != 0))
 
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = np.column_stack([c.to_numpy(zero_copy_only=False) for c in batch.columns[1:]])
+            rows = np.column_stack([c.to_numpy(zero_copy_only=False) for c in batch.columns[2:]])
             scores = model.probability(rows) if model else np.full(len(rows), 0.5)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(scores)], ["doc_id", "score"])
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(scores)], ["doc_id", "text_hash", "score"])
 
     kind = documents.schema["doc_id"].dataType.simpleString()
-    return statistics.mapInArrow(score, f"doc_id {kind}, score double").select(
-        "doc_id", F.coalesce(fold == 0, F.lit(False)).alias("held_out"), "score", (F.col("score") >= threshold).cast("int").alias("predicted"))
+    return statistics.mapInArrow(score, f"doc_id {kind}, text_hash long, score double").select(
+        "doc_id", "text_hash", F.coalesce(fold == 0, F.lit(False)).alias("held_out"), "score", (F.col("score") >= threshold).cast("int").alias("predicted"))

@@ -13,6 +13,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from ordermill.llm import (
     decontamination, language_model, near_duplicates, packing, quality, repeats, sharding, spot_signatures, tool_calls, warc)
 
@@ -105,6 +106,20 @@ def test_near_duplicates_share_a_group(documents, nothing):
     assert near_duplicates.near_duplicate_groups(nothing).count() == 0
 
 
+def test_rows_are_rejected_by_id_and_text(spark, texts):
+    # made-up rows that repeat, share or lack an id
+    base, other, item = texts[1], texts[11], texts[9][:900]
+    rows = [(1, base), (1, base), (1, other), (2, texts[2]), (None, base), (None, "Short text."), (3, item), (3, "A clean text."), (None, item)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = near_duplicates.keep_one_of_each(documents)
+    assert Counter(map(tuple, kept.collect())) == Counter([(1, base), (1, other), (None, "Short text."), (3, item), (3, "A clean text.")])
+    hits = decontamination.benchmark_hits(documents, spark.createDataFrame([(7, item)], "item_id long, text string"))
+    assert Counter(map(tuple, corpus_pipeline.without(documents, hits).collect())) == Counter(r for r in rows if r[1] != item)
+    labels = spark.createDataFrame([], "doc_id long, quality int")
+    scores = quality.score_rows(documents, labels).where("text_hash = xxhash64('A clean text.')")
+    assert Counter(map(tuple, corpus_pipeline.without(documents, scores).collect())) == Counter(r for r in rows if r[1] != "A clean text.")
+
+
 def test_drifting_versions_stay_one_group(spark):
     # made-up versions of two texts, each version with one more word changed than the one before
     rows, edges = [], {}
