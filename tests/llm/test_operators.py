@@ -106,6 +106,17 @@ def test_near_duplicates_share_a_group(documents, nothing):
     assert near_duplicates.near_duplicate_groups(nothing).count() == 0
 
 
+def test_short_near_duplicates_are_never_missed(spark):
+    # made-up texts of 8 words, each also with one more word at its end or start, or with two
+    rows = []
+    for i in range(0, 1200, 4):
+        words = [f"w{i}x{n}" for n in range(8)]
+        rows += [(i + n, " ".join(t)) for n, t in enumerate([words, [*words, "even"], ["more", *words], [*words, "even", "more"]])]
+    groups = near_duplicates.near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    # two more words leave 4 of 6 shingles in common with the first text, but 5 of 6 with the second
+    assert {r.doc_id: r.group_id for r in groups} == {i: i // 4 * 4 for i, _ in rows}
+
+
 def test_rows_are_rejected_by_id_and_text(spark, texts):
     # made-up rows that repeat, share or lack an id
     base, other, item = texts[1], texts[11], texts[9][:900]
