@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ordermill.llm import (
-    decontamination, language_model, near_duplicates, packing, quality, repeats, sharding, spot_signatures, warc)
+    decontamination, fill_in_middle, language_model, near_duplicates, packing, quality, repeats, sharding, spot_signatures,
+    token_files, warc)
 from ordermill.session import new_work_dir
 
 
@@ -56,3 +57,13 @@ def measure_repeats(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with the group of equal and nearly equal documents it belongs to."""
     return near_duplicates.near_duplicate_groups(read(spark, folder, "documents"))
+
+
+def rearrange_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents rearranged for fill-in-the-middle training, and what is restored from them."""
+    return fill_in_middle.measure_rearranged(read(spark, folder, "documents"))
+
+
+def store_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the token ids of all documents as compressed files in the shared folder and read them back."""
+    return token_files.store_tokens(read(spark, folder, "documents"), new_work_dir(spark, "tokens"))
