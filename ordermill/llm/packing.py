@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import os
 import zlib
-from collections.abc import Iterable, Iterator
+from array import array
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +16,7 @@ END_ID = 2
 GROUP_TOKENS = 1 << 20  # packed together: 256 sequences of 4096
 ATTENTION = 1 / 24576  # cost of a token pair's attention, in costs of one token's other work
 CACHED_WORDS = 400_000
+MARKS = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"  # the tokenizer keeps a row of these in one piece, but for an apostrophe
 PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
 
 
@@ -25,6 +27,17 @@ def _visible_bytes() -> list[str]:
     return [chr(b) if b in printable else chr(next(shifted)) for b in range(256)]
 
 
+class _Memory(dict):
+    """Remembers what a function gave for each key."""
+
+    def __init__(self, function: Callable[[str], bytes]):
+        self.function = function
+
+    def __missing__(self, key: str) -> bytes:
+        found = self[key] = self.function(key)
+        return found
+
+
 class WordEncoder:
     """Encodes texts word by word and remembers the words, since the vocabulary never joins words.
 
@@ -36,37 +49,28 @@ class WordEncoder:
 
         self.tokenizer = Tokenizer.from_str(definition)
         self.visible = _visible_bytes()
-        self.words: dict[str, bytes] = {"": b""}
-        self.stems: dict[str, bytes] = {"": b""}
+        self.forget()
+
+    def forget(self) -> None:
+        self.words, self.parts = _Memory(self._word), _Memory(self._part)
 
-    def _whole(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+    def _part(self, part: str) -> bytes:
+        """Ids of lower-case letters, or of marks, that the tokenizer never splits further."""
+        text = part if part.isascii() else "".join(map(self.visible.__getitem__, part.encode()))
+        return array("I", [t.id for t in self.tokenizer.model.tokenize(text)]).tobytes()
 
     def _word(self, word: str) -> bytes:
-        stem, mark = (word[:-1], word[-1]) if word[-1] in ".,|" else (word, "")
-        if not (stem.isalpha() and max(stem) < "İ"):
-            return self._whole(word)
-        # plain letters: ask the model for the lower-case stem alone, which many words share
-        parts = []
-        for part in (stem.lower(), mark):
-            if part not in self.stems:
-                tokens = self.tokenizer.model.tokenize("".join(map(self.visible.__getitem__, part.encode())))
-                self.stems[part] = np.array([t.id for t in tokens], "<u4").tobytes()
-            parts.append(self.stems[part])
-        return b"".join(parts)
+        stem = word.rstrip(MARKS)
+        if stem.isalpha() and (stem.isascii() or max(stem) < "İ"):
+            # plain letters: ask the model for the lower-case stem alone, which many words share
+            return self.parts[stem.lower()] + self.parts[word[len(stem):]]
+        return array("I", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
 
     def encode(self, text: str) -> bytes:
         """The ids of the text as little-endian 32-bit numbers."""
-        words = text.replace("\n", " ").split(" ")
-        try:
-            return b"".join(map(self.words.__getitem__, words))
-        except KeyError:
-            if len(self.words) > CACHED_WORDS:
-                self.words, self.stems = {"": b""}, {"": b""}
-            for word in words:
-                if word not in self.words:
-                    self.words[word] = self._word(word)
-            return b"".join(map(self.words.__getitem__, words))
+        if len(self.words) > CACHED_WORDS:
+            self.forget()
+        return b"".join(map(self.words.__getitem__, text.replace("\n", " ").split(" ")))
 
 
 def assign(lengths: list[int], rooms: list[int]) -> list[tuple[int, int, int, int]]:

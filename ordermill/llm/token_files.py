@@ -15,6 +15,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -128,7 +129,7 @@ def unseal(block: bytes) -> list[bytes]:
 
 def tokenized(documents: DataFrame, definition: str) -> DataFrame:
     """Blocks of whole documents in ascending doc_id order: part, before (ids in earlier blocks of the
-    part), n_tokens, documents (doc_id and length of each) and ids."""
+    part), n_tokens, documents (doc_id and length of each) and compressed ids."""
     shared = documents.sparkSession.sparkContext.broadcast(definition)
     end = END_ID.to_bytes(4, "little")
 
@@ -138,7 +139,7 @@ def tokenized(documents: DataFrame, definition: str) -> DataFrame:
 
         def block() -> pa.RecordBatch:
             index = pa.table({"doc_id": pa.array(doc_ids, pa.int64()), "length": pa.array([len(t) // 4 for t in texts], pa.int64())})
-            values = [part, before, size, pack_table(index), b"".join(texts)]
+            values = [part, before, size, pack_table(index), zstandard.compress(b"".join(texts), 1)]
             return pa.RecordBatch.from_arrays([pa.array([v]) for v in values], ["part", "before", "n_tokens", "documents", "ids"])
 
         for batch in batches:
@@ -163,7 +164,7 @@ def count_ids(blocks: DataFrame) -> np.ndarray:
         counts = np.zeros(0, np.int64)
         for batch in batches:
             for ids in batch.column(0):
-                found = np.bincount(np.frombuffer(ids.as_buffer(), "<u4"), minlength=len(counts))
+                found = np.bincount(np.frombuffer(zstandard.decompress(ids.as_buffer()), "<u4"), minlength=len(counts))
                 found[: len(counts)] += counts
                 counts = found
         seen = np.flatnonzero(counts)
@@ -199,7 +200,8 @@ def write_tokens(documents: DataFrame, path: str, tokenizer: str | None = None)
             for part, before, index, ids in zip(*batch.columns):
                 start = np.array([shared.value[1][part.as_py()] + before.as_py()])
                 head = start.tobytes() + index.as_py()
-                yield pa.RecordBatch.from_arrays([pa.array([seal(head, coder.encode(np.frombuffer(ids.as_buffer(), "<u4")))])], ["value"])
+                stream = coder.encode(np.frombuffer(zstandard.decompress(ids.as_buffer()), "<u4"))
+                yield pa.RecordBatch.from_arrays([pa.array([seal(head, stream)])], ["value"])
 
     (blocks.select("part", "before", "documents", "ids").mapInArrow(encode, "value binary").select(F.col("value").cast("string"))
      .write.option("lineSep", MARK).text(f"{path}/blocks"))

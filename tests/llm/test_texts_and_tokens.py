@@ -156,3 +156,15 @@ def test_rows_without_or_with_equal_ids_are_all_written(spark, tmp_path):
     assert sorted((r.doc_id or 0) for r in got) == [0, 0, 4, 4, 4]
     ends = sorted((r.start, r.start + r.n_tokens) for r in got)
     assert [start for start, _ in ends] == [0, *(end for _, end in ends[:-1])]
+
+
+def test_encoding_by_words_equals_encoding_whole_texts():
+    from tokenizers import Tokenizer
+    from ordermill.llm.packing import WordEncoder
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    encoder = WordEncoder(tokenizer.to_str())
+    rng = random.Random(2)
+    for _ in range(4000):
+        text = "".join(rng.choice(["a", "B", "ll", "'", "'s", "!", "**", ",", "<", "|", "7", "É", "é", "ß", "İ", "石", " ", "\n", "\t", " ", "_", "\x1c"])
+                       for _ in range(rng.randrange(12)))
+        assert encoder.encode(text) == np.array(tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes(), repr(text)
