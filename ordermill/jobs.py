@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ordermill.plans import dump_lines, export, reports, suites, validation
+from ordermill.plans import deliveries, dump_lines, export, reports, suites, validation
 from ordermill.session import new_work_dir
 from ordermill.sources.tables import load_tables, read_table
 
@@ -196,3 +196,14 @@ def dump_arrival_lateness(spark: SparkSession, folder: str) -> DataFrame:
 def reconcile_order_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Orders whose stored total price disagrees with their lines."""
     return validation.order_total_differences(load_tables(spark, folder))
+
+
+def quarantine_bad_lines(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Dump lines that break their table's schema, with the reason; all others are loaded under ``out``."""
+    return deliveries.load_strictly(_dump_lines(spark, folder), out or new_work_dir(spark, "strict"))
+
+
+def bucketed_report_suite(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """All reports over the tables as given and stored in buckets, with the rows that differ."""
+    out = out or new_work_dir(spark, "bucketed")
+    return suites.compare_bucketed_suite(spark, load_tables(spark, folder), f"bucketed_{out[-12:]}", out)

@@ -10,13 +10,16 @@ A folder run has three steps:
    (field count of its first line), its non-blank lines and how many are shorter or longer
    than the width. A blank first line fails the file; in strict mode so does any line of
    the wrong width. Failed files are decided here, before anything is written.
-3. **Write**: all new outputs in one Spark job. Records are encoded as CSV text and written
+3. **Write**: all outputs in one Spark job. Records are encoded as CSV text and written
    with ``partitionBy(batch, table_name)`` into a staging folder this run creates; each
-   finished partition folder is then renamed to ``<batch>/<table>.csv`` and marked with
-   ``_SUCCESS``. Outputs that must replace an existing folder are written one job per file
-   with Spark's overwrite mode instead. No plan has a shuffle: part files follow the order
-   of the input splits (sorted only within each task), so records keep the dump's order.
-   A failed job leaves no marked output.
+   finished partition folder is then marked with ``_SUCCESS`` and renamed to
+   ``<batch>/<table>.csv``. An output that is there already stays until then; it is moved to
+   ``_replaced-<run>/<batch>/<table>.csv`` and kept, for whoever runs the job to remove. No plan
+   has a shuffle: part files follow the order of the input splits (sorted only within each
+   task), so records keep the dump's order. A failed job leaves all earlier outputs in place.
+
+``convert_changed`` also marks each output with a fingerprint of the dump it came from, and
+converts again only what has another one.
 
 Field rules: pieces between '|' after removing a trailing carriage return and one closing
 '|'; each non-blank line becomes a record of exactly ``width`` fields (missing ones NULL,
@@ -169,26 +172,13 @@ class _Task:
     long_rows: int | None = None
     status: str = "pending"
     lost: bool = False  # failed on reading or writing, not for its contents
+    fingerprint: str | None = None  # of the dump file, where it is to be recorded
 
 
 def _output_path(root: str, batch: str, table: str, suffix: str) -> str:
     return f"{root.rstrip('/')}/{batch}/{table}{suffix}"
 
 
-def _run(tasks: list[_Task], work, parallel: int) -> None:
-    """Runs ``work`` for every pending task; a task whose Spark job fails is marked failed."""
-    def one(task: _Task) -> None:
-        try:
-            work(task)
-            task.status = "written"
-        except JOB_FAILURES as err:
-            LOG.warning("conversion of %s/%s failed: %s", task.batch, task.table_name, err)
-            task.status, task.lost = "failed", True
-            task.rows = None
-
-    run_concurrently(one, [t for t in tasks if t.status == "pending"], parallel)
-
-
 def _plan(spark: SparkSession, root: str, out_root: str, overwrite: bool, only: Sequence[str] | None,
           suffix: str) -> list[_Task]:
     manifest = discover_dump_files(spark, root)
@@ -239,6 +229,9 @@ def _measure(spark: SparkSession, tasks: list[_Task]) -> None:
         t.width, t.rows, t.short_rows, t.long_rows = r.width, r.rows, r.short_rows, r.long_rows
 
 
+# An output's marker of the dump it came from: this prefix, the dump's fingerprint and the output's records.
+SOURCE = "_source-"
+
 # Files per batched write job; each job broadcasts one (file, width) row per file.
 MAX_FILES_PER_JOB = 50_000
 
@@ -261,15 +254,37 @@ def _plain_lines(spark: SparkSession, chunk: list[_Task]) -> DataFrame:
         "value", F.replace(F.regexp_replace(body, r"\|\z", ""), F.lit("|"), F.lit(",")))
 
 
-def _write_new_outputs(spark: SparkSession, tasks: list[_Task], out_root: str, encode) -> None:
-    """Writes every pending task without an existing output in one job per chunk of files.
+def _place(fs: FileSystem, task: _Task, written: str | None, replaced: str) -> None:
+    """Puts a completely written output where it belongs; the one it replaces goes to ``replaced``."""
+    aside = f"{replaced}/{task.batch}/{task.dest.rsplit('/', 1)[1]}"
+    placed = False
+    if written is not None:
+        fs.touch(f"{written}/{SUCCESS}")
+        if task.fingerprint:
+            fs.touch(f"{written}/{SOURCE}{task.fingerprint}-{task.rows}")
+        fs.mkdirs(task.dest.rsplit("/", 1)[0])
+        if task.replace:
+            fs.mkdirs(aside.rsplit("/", 1)[0])
+        if not task.replace or fs.rename(task.dest, aside):
+            placed = fs.rename(written, task.dest)
+            if not placed and task.replace:
+                fs.rename(aside, task.dest)
+    if placed:
+        task.status = "written"
+    else:
+        task.status, task.rows, task.lost = "failed", None, True
+
+
+def _write_outputs(spark: SparkSession, tasks: list[_Task], out_root: str, parallel: int, encode=_csv_lines) -> None:
+    """Writes every pending task's output, in one job per chunk of files.
 
-    ``encode(spark, chunk)`` gives the chunk's lines with their output ``value``.
+    ``encode(spark, chunk)`` gives the chunk's lines with their output ``value``. If a chunk's job
+    fails, its files are written one by one, so that only the faulty ones fail.
     """
-    fresh = [t for t in tasks if t.status == "pending" and not t.replace]
-    fs = FileSystem(spark)
-    for start in range(0, len(fresh), MAX_FILES_PER_JOB):
-        chunk = fresh[start:start + MAX_FILES_PER_JOB]
+    pending = [t for t in tasks if t.status == "pending"]
+    fs, run = FileSystem(spark), uuid.uuid4().hex
+
+    def write(chunk: list[_Task]) -> None:
         staging = f"{out_root.rstrip('/')}/_staging-{uuid.uuid4().hex}"
         out = (
             encode(spark, chunk)
@@ -287,36 +302,23 @@ def _write_new_outputs(spark: SparkSession, tasks: list[_Task], out_root: str, e
                         if tdir.is_dir and tdir.name.startswith("table_name="):
                             key = (unquote(b.name[len("batch="):]), unquote(tdir.name[len("table_name="):]))
                             written[key] = tdir.path
-
-            def place(t: _Task) -> None:
-                src = written.get((t.batch, t.table_name))
-                fs.mkdirs(t.dest.rsplit("/", 1)[0])
-                if src is None or not fs.rename(src, t.dest):
-                    t.status, t.rows, t.lost = "failed", None, True
-                    return
-                fs.touch(f"{t.dest}/{SUCCESS}")
-                t.status = "written"
-
-            # Metadata calls only (rename, marker); run them side by side for many files.
-            run_concurrently(place, chunk, 16)
+            # Metadata calls only (markers, renames); run them side by side for many files.
+            run_concurrently(lambda t: _place(fs, t, written.get((t.batch, t.table_name)), f"{out_root.rstrip('/')}/_replaced-{run}"),
+                             chunk, 16)
         except JOB_FAILURES as err:
-            LOG.warning("batched conversion of %d files failed: %s", len(chunk), err)
-            for t in chunk:
-                if t.status == "pending":
+            LOG.warning("conversion of %d files failed: %s", len(chunk), err)
+            left = [t for t in chunk if t.status == "pending"]
+            if len(chunk) > 1:
+                run_concurrently(lambda t: write([t]), left, parallel)
+            else:
+                for t in left:
                     t.status, t.rows, t.lost = "failed", None, True
         finally:
             if fs.exists(staging):
                 fs.remove_own(staging)
 
-
-def _write_outputs(spark: SparkSession, tasks: list[_Task], out_root: str, parallel: int, encode=_csv_lines) -> None:
-    """Writes new outputs together and replaces existing ones file by file, in the same encoding."""
-    _write_new_outputs(spark, tasks, out_root, encode)
-
-    def replace(t: _Task) -> None:
-        encode(spark, [t]).select("value").write.mode("overwrite").option("lineSep", "\n").text(t.dest)
-
-    _run(tasks, replace, parallel)
+    for start in range(0, len(pending), MAX_FILES_PER_JOB):
+        write(pending[start:start + MAX_FILES_PER_JOB])
 
 
 def _statuses(spark: SparkSession, tasks: list[_Task]) -> DataFrame:
@@ -324,6 +326,15 @@ def _statuses(spark: SparkSession, tasks: list[_Task]) -> DataFrame:
     return spark.createDataFrame(rows, STATUS_SCHEMA)
 
 
+def _fail_unfit(tasks: list[_Task], strict: bool) -> None:
+    """Fails pending files with a blank first line and, if ``strict``, with lines of another width."""
+    for t in tasks:
+        if t.status == "pending" and not t.width:
+            t.status, t.rows, t.short_rows, t.long_rows = "failed", None, None, None
+        elif t.status == "pending" and strict and (t.short_rows or t.long_rows):
+            t.status, t.rows = "failed", None
+
+
 def _missing(spark: SparkSession, root: str, tasks: list[_Task], expected: Sequence[str]) -> list[_Task]:
     """Tasks reporting expected tables without a (non-empty) dump file in a batch folder."""
     present = {(t.batch, t.table_name) for t in tasks}
@@ -354,13 +365,7 @@ def convert_folder(spark: SparkSession, root: str, overwrite: bool = False, stri
     tasks = _plan(spark, root, out_root, overwrite, only, ".csv")
     missing = _missing(spark, root, tasks, expected) if expected else []
     _measure(spark, tasks)
-    for t in tasks:
-        if t.status != "pending":
-            continue
-        if not t.width:
-            t.status, t.rows, t.short_rows, t.long_rows = "failed", None, None, None
-        elif strict and (t.short_rows or t.long_rows):
-            t.status, t.rows = "failed", None
+    _fail_unfit(tasks, strict)
     for t in tasks:
         if t.status == "skipped":
             t.rows = t.short_rows = t.long_rows = None
@@ -368,6 +373,51 @@ def convert_folder(spark: SparkSession, root: str, overwrite: bool = False, stri
     return _statuses(spark, tasks + missing)
 
 
+def fingerprints(spark: SparkSession, files: Sequence[tuple[str, int]]) -> dict[str, str]:
+    """``path -> fingerprint`` of dump files ``(path, size)``: their size and a hash of all lines in order.
+
+    It depends on the content alone, not on times or on how the file is split for reading.
+    """
+    if not files:
+        return {}
+    fs = FileSystem(spark)
+    lines = number_lines(read_dump_lines(spark, [path for path, _ in files]))
+    hashed = lines.groupBy("path").agg(F.sum(F.xxhash64("line_no", "line").cast("decimal(20,0)")).cast("string").alias("hash"))
+    found = {r.path: r.hash for r in hashed.collect()}  # one row per file
+    return {path: f"{size}.{(found.get(fs.qualify(path)) or found.get(path) or '0').replace('-', 'm')}" for path, size in files}
+
+
+def convert_changed(spark: SparkSession, root: str, out_root: str | None = None, strict: bool = False, parallel: int = 8) -> DataFrame:
+    """Converts the dump files whose content differs from what their output was made of.
+
+    Each output holds a marker with the fingerprint of its dump. A file without a finished output
+    is written; one whose output has another fingerprint, or none, is overwritten; others are
+    skipped, whatever their times say. Rules and status rows are those of ``convert_folder``, but
+    ``rows`` also counts the records of skipped outputs. A failed file keeps its earlier output.
+    """
+    out_root = out_root or root
+    tasks = _plan(spark, root, out_root, True, None, ".csv")
+    sizes = {r.path: r.size_bytes for r in discover_dump_files(spark, root).select("path", "size_bytes").collect()}
+    current = fingerprints(spark, [(t.path, sizes[t.path]) for t in tasks])
+    fs = FileSystem(spark)
+    state = output_state(spark, out_root)
+    markers = {}
+    for marker in fs.glob(f"{out_root.rstrip('/')}/*/*.csv/{SOURCE}*"):
+        folder, name = marker.path.rsplit("/", 1)
+        markers[tuple(folder.rsplit("/", 2)[1:])] = name[len(SOURCE):].rsplit("-", 1)
+    for t in tasks:
+        t.fingerprint = current[t.path]
+        made_of, records = markers.get((t.batch, f"{t.table_name}.csv"), (None, None))
+        if not state.get((t.batch, t.table_name)):
+            t.action = "write"
+        elif made_of == t.fingerprint:
+            t.action, t.status, t.rows = "skip", "skipped", int(records)
+    _measure(spark, tasks)
+    _fail_unfit(tasks, strict)
+    _write_outputs(spark, tasks, out_root, parallel)
+    return _statuses(spark, tasks)
+
+
 def rewrite_folder_plain(spark: SparkSession, root: str, overwrite: bool = False,
                          out_root: str | None = None, parallel: int = 8) -> DataFrame:
     """Writes each dump file as comma-delimited text by swapping delimiters only.
@@ -444,10 +494,7 @@ def convert_paths(spark: SparkSession, files: Sequence[tuple[str, str, str]], ou
     for t in tasks:
         if t.action == "skip" and t.status == "pending":
             t.status = "skipped"
-        elif t.status == "pending" and not t.width:
-            t.status, t.rows, t.short_rows, t.long_rows = "failed", None, None, None
-        elif t.status == "pending" and strict and (t.short_rows or t.long_rows):
-            t.status, t.rows = "failed", None
+    _fail_unfit(tasks, strict)
     _write_outputs(spark, tasks, out_root, parallel)
     return tasks
 

@@ -14,7 +14,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from ordermill import schemas
 from ordermill.functions import parsing as P
@@ -161,47 +160,3 @@ def arrival_lateness(lines: DataFrame) -> DataFrame:
     late = F.coalesce(F.col("arrived_at") > F.col("later_batches_first_arrival"), F.lit(False))
     return out.select("batch", "table_name", "arrived_at", "later_batches_first_arrival", late.alias("late"),
                       F.when(late, gap).otherwise(F.lit(0.0)).alias("hours_late"))
-
-
-def read_inferred(spark, paths) -> DataFrame:
-    """Reads dump files whose schema is not declared, typing each field position by inference.
-
-    One aggregate over all non-blank lines finds, per position, the narrowest type every
-    non-empty value parses as (int, bigint, decimal, date, else string) and, for decimals,
-    the largest integer and fraction digit counts, so the chosen ``decimal(p, s)`` holds every
-    value exactly. Only that per-position summary reaches the driver; columns are
-    ``col_0 ... col_{n-1}``, empty fields are NULL.
-    """
-    from ordermill.sources.dumps import read_dump_lines
-
-    lines = read_dump_lines(spark, paths, keep_blank=False)
-    fields = P.split_fields(P.line_body("line"))
-    cells = lines.select(F.posexplode(fields).alias("pos", "value"))
-    filled = F.col("value") != ""
-    digits = F.regexp_extract("value", r"^-?([0-9]*)", 1)
-    fraction = F.regexp_extract("value", r"\.([0-9]*)$", 1)
-    summary = cells.groupBy("pos").agg(
-        F.min(F.when(filled, P.inferred_type("value"))).alias("lo"),
-        F.max(F.when(filled, P.inferred_type("value"))).alias("hi"),
-        F.max(F.when(filled, F.length(digits))).alias("int_digits"),
-        F.max(F.when(filled, F.length(fraction))).alias("scale"))
-    # One row per field position: bounded by the widest line, not by the data size.
-    found = {r.pos: r for r in summary.collect()}
-    width = max(found, default=-1) + 1
-    cols = []
-    for i in range(width):
-        r = found.get(i)
-        if r is None or r.hi is None or r.hi == 4 or (r.hi == 3 and r.lo != 3):
-            kind = T.StringType()
-        elif r.hi == 3:
-            kind = T.DateType()
-        elif r.hi == 2:
-            scale = min(r.scale or 0, 38)
-            kind = T.DecimalType(min(max(r.int_digits or 1, 1) + scale, 38), scale)
-        else:
-            kind = [T.IntegerType(), T.LongType()][r.hi]
-        value = F.get(fields, i)
-        typed = P.parse_exact(value, kind) if not isinstance(kind, T.DecimalType) else \
-            F.when(F.nullif(value, F.lit("")).rlike(P.DECIMAL_TEXT), value.try_cast(kind))
-        cols.append(typed.cast(kind).alias(f"col_{i}"))
-    return lines.select(*cols)

@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 from ordermill import schemas
 from ordermill.functions import parsing as P
 from ordermill.plans.conversion import CSV_READ, CSV_WRITE, file_stats
-from ordermill.sources.dumps import discover_dump_files, file_path, number_lines, read_dump_lines
+from ordermill.sources.dumps import discover_dump_files, file_path, number_lines, read_dump_lines, record_order
 from ordermill.session import run_concurrently
 from ordermill.sources.fs import FileSystem
 
@@ -76,8 +76,8 @@ def compact_folder(spark: SparkSession, src: str, dest: str, n_files: int | None
                    target_file_bytes: int = 1 << 30) -> tuple[int, int, int] | None:
     """Merges the part files of ``src`` into at most ``n_files`` files under ``dest``.
 
-    The concatenation of the output files in name order equals that of the input parts in
-    name order, byte for byte: lines are read with their file, split offset and row id,
+    The concatenation of the output files in the order of their part numbers equals that of the
+    input parts, byte for byte: lines are read with their file, split offset and row id,
     range-partitioned on that key into ``n_files`` ordered partitions and sorted within
     each. ``n_files=None`` sizes the output to about ``target_file_bytes`` per file, so a
     very large folder is not funnelled through one writer. A complete ``dest`` is
@@ -95,7 +95,7 @@ def compact_folder(spark: SparkSession, src: str, dest: str, n_files: int | None
     if n_files is None:
         n_files = max(1, -(-sum(p.length for p in parts) // target_file_bytes))
     lines = read_dump_lines(spark, [p.path for p in parts])
-    key = ["path", "block_start", "row_id"]
+    key = [record_order("path"), "block_start", "row_id"]
     seen = Observation()
     merged = (
         lines.repartitionByRange(n_files, *key).sortWithinPartitions(*key)

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -30,6 +30,11 @@ LOAD_SCHEMA = T.StructType([
 ])
 
 
+def typed_columns(fields: Column, table: str) -> list[Column]:
+    """The declared columns of ``table`` from an array of text fields; what doesn't parse exactly is NULL."""
+    return [P.parse_exact(F.get(fields, F.lit(i)), c.spark_type).alias(c.name) for i, c in enumerate(schemas.columns(table))]
+
+
 def typed_from_fields(fields: DataFrame, table: str, n_fields: str | None = None) -> DataFrame:
     """Parses text columns ``_c0 ... _c{n-1}`` into the declared columns of ``table``.
 

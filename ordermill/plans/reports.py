@@ -310,17 +310,19 @@ def q13_customer_distribution(t: Tables, word1: str = "special", word2: str = "r
     """Histogram of customers by number of orders, ignoring orders mentioning two words.
 
     Orders are counted per customer key first (partial aggregation flattens a hot
-    customer), then every customer is matched to its count with a left join, so customers
-    with no counted order fall in bucket 0.
+    customer), then every customer key is matched to its count with a left join, so customers
+    with no counted order fall in bucket 0. A customer stored several times is counted once, with
+    its orders as often as it is stored.
     """
     counted = (
         t["orders"]
         .where(F.col("o_comment").isNotNull() & ~contains_in_order("o_comment", word1, word2))
-        .groupBy("o_custkey").agg(F.count(F.lit(1)).alias("n_orders"))
+        .groupBy("o_custkey").agg(F.count("o_orderkey").alias("n_orders"))
     )
-    per_customer = t["customer"].select("c_custkey").join(
+    customers = t["customer"].groupBy("c_custkey").agg(F.count(F.lit(1)).alias("copies"))
+    per_customer = customers.join(
         counted, F.col("c_custkey") == F.col("o_custkey"), "left"
-    ).select(F.coalesce(F.col("n_orders"), F.lit(0)).cast("bigint").alias("c_count"))
+    ).select((F.coalesce(F.col("n_orders"), F.lit(0)) * F.col("copies")).cast("bigint").alias("c_count"))
     return (
         per_customer.groupBy("c_count").agg(F.count(F.lit(1)).alias("custdist"))
         .orderBy(F.col("custdist").desc(), F.col("c_count").desc())
@@ -385,7 +387,10 @@ def q17_small_quantity_revenue(t: Tables, brand: str = "Brand#23", container: st
 
 
 def q18_large_volume_customer(t: Tables, quantity=250, k: int | None = 100) -> DataFrame:
-    """The largest orders whose total quantity exceeds a bound, with their customers."""
+    """The largest orders whose total quantity exceeds a bound, with their customers.
+
+    Rows that are equal in all columns but the quantity form one row, with the sum of their quantities.
+    """
     big = (
         t["lineitem"].groupBy("l_orderkey").agg(F.sum("l_quantity").cast(SUM_MONEY).alias("sum_qty"))
         .where(F.col("sum_qty") > lit_decimal(quantity))
@@ -394,6 +399,8 @@ def q18_large_volume_customer(t: Tables, quantity=250, k: int | None = 100) -> D
         big.join(t["orders"].select("o_orderkey", "o_custkey", "o_orderdate", "o_totalprice"),
                  F.col("l_orderkey") == F.col("o_orderkey"))
         .join(t["customer"].select("c_custkey", "c_name"), F.col("o_custkey") == F.col("c_custkey"))
+        .groupBy("c_name", "c_custkey", "o_orderkey", "o_orderdate", "o_totalprice")
+        .agg(F.sum("sum_qty").cast(SUM_MONEY).alias("sum_qty"))
     )
     return top_k(out, k, F.col("o_totalprice").desc(), F.col("o_orderdate"), F.col("o_orderkey")).select(
         "c_name", "c_custkey", "o_orderkey", "o_orderdate", "o_totalprice", "sum_qty")

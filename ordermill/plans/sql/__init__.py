@@ -20,9 +20,7 @@ REPORT_SQL = {
     "q02_min_cost_supplier": "min_cost_supplier",
     "q06_forecast_revenue": "forecast_revenue",
     "q11_important_stock": "important_stock",
-    "q13_customer_distribution": "customer_distribution",
     "q14_promotion_effect": "promotion_effect",
-    "q15_top_supplier": "top_supplier",
     "q17_small_quantity_revenue": "small_quantity_revenue",
     "q18_large_volume_customer": "large_volume_customer",
     "q22_sales_opportunity": "sales_opportunity",

@@ -9,13 +9,14 @@ from collections.abc import Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ordermill.functions.expressions import SUM_MONEY4
 from ordermill.plans import reports, validation
 from ordermill.plans.loading import load_typed_tables, loaded_tables
+from ordermill.sources.tables import catalog_tables, save_bucketed
 
 SUITE_SCHEMA = T.StructType([T.StructField("report", T.StringType()), T.StructField("rows", T.LongType())])
 
@@ -39,6 +40,48 @@ def run_report_suite(spark: SparkSession, tables: Mapping[str, DataFrame], out:
     return spark.createDataFrame(rows, SUITE_SCHEMA)
 
 
+def differing_rows(one: DataFrame, other: DataFrame, tolerance: float = 1e-9) -> int:
+    """Rows found in only one of two results of the same columns, each surplus copy counted.
+
+    NULL equals NULL and text compares exactly, but doubles may differ by ``tolerance`` in proportion.
+    """
+    doubles = [f.name for f in one.schema.fields if isinstance(f.dataType, T.DoubleType)]
+    rows = one.withColumn("__side", F.lit(1)).unionAll(other.withColumn("__side", F.lit(-1)))
+    keys = [c for c in one.columns if c not in doubles]
+    for c in doubles:
+        # in the order of their values, those that are close to the one before belong to it
+        order = Window.partitionBy(F.lit(0), *keys).orderBy(c)
+        before = F.lag(c).over(order)
+        close = before.eqNullSafe(F.col(c)) | F.coalesce(F.abs(F.col(c) - before) <= tolerance * F.greatest(F.abs(c), F.abs(before)), F.lit(False))
+        rows = rows.withColumn("__apart", F.when(close, 0).otherwise(1))
+        rows = rows.withColumn(f"__{c}", F.sum("__apart").over(order.rowsBetween(Window.unboundedPreceding, 0)))
+        keys.append(f"__{c}")
+    surplus = rows.groupBy(*keys).agg(F.abs(F.sum("__side")).alias("n"))
+    return surplus.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+
+
+def compare_bucketed_suite(spark: SparkSession, tables: Mapping[str, DataFrame], database: str, out: str, buckets: int = 64) -> DataFrame:
+    """Runs every report over ``tables`` as given and over a copy bucketed by join keys, and compares the results.
+
+    The copy goes to the catalog database ``database`` (under ``<out>/tables``). Results are written to
+    ``<out>/plain`` and ``<out>/bucketed``, and the seconds that each report took to ``<out>/timings``.
+    Returns per report the rows of its result and how many rows differ.
+    """
+    save_bucketed(spark, tables, database, buckets, location=f"{out}/tables")
+    rows, timings = [], []
+    for name, report in reports.REPORTS.items():
+        counts, seconds = {}, []
+        for kind, source in (("plain", tables), ("bucketed", catalog_tables(spark, database))):
+            began = time.perf_counter()
+            counts[kind] = write_report(report(source), f"{out}/{kind}/{name}")
+            seconds.append(round(time.perf_counter() - began, 3))
+        one, other = (spark.read.parquet(f"{out}/{kind}/{name}") for kind in ("plain", "bucketed"))
+        rows.append((name, counts["bucketed"], differing_rows(one, other)))
+        timings.append((name, *seconds))
+    spark.createDataFrame(timings, "report string, plain_seconds double, bucketed_seconds double").coalesce(1).write.parquet(f"{out}/timings")
+    return spark.createDataFrame(rows, "report string, rows bigint, differing_rows bigint")
+
+
 def dump_to_reports(spark: SparkSession, root: str, out: str) -> DataFrame:
     """End to end: dump files -> typed tables -> constraint checks -> all reports.
 

@@ -46,6 +46,18 @@ def relative_name(path: str | Column) -> Column:
     return F.regexp_extract(c, r"([^/]+/[^/]+)$", 1)
 
 
+def record_order(path: str | Column) -> Column:
+    """Sorts the paths of a folder's part files in record order.
+
+    A part number has five digits or more, so from part 100,000 on the order of names is not that
+    of records. Here the number is padded; other paths are kept.
+    """
+    c = F.col(path) if isinstance(path, str) else path
+    part = r"^(.*/part-)([0-9]+)([^/]*)$"
+    padded = F.concat(F.regexp_extract(c, part, 1), F.lpad(F.regexp_extract(c, part, 2), 19, "0"), F.regexp_extract(c, part, 3))
+    return F.when(c.rlike(part), padded).otherwise(c)
+
+
 def literal_path(path: str) -> str:
     """``path`` with its glob characters escaped, as readers expand them."""
     return re.sub(r"([\\\[\]{}*?])", r"\\\1", path)
@@ -74,9 +86,11 @@ def discover_dump_files(spark: SparkSession, root: str, suffix: str = ".tbl") ->
     )
 
 
-def read_dump_lines(spark: SparkSession, paths: str | Sequence[str], keep_blank: bool = True) -> DataFrame:
+def read_dump_lines(spark: SparkSession, paths: str | Sequence[str], keep_blank: bool = True,
+                    arrival: bool = False) -> DataFrame:
     """Lines of dump files with their position: path, file_name (``<batch>/<file>``),
-    block_start, row_id and the raw line (a trailing carriage return is kept).
+    block_start, row_id and the raw line (a trailing carriage return is kept); with
+    ``arrival`` also the file's modification time (arrived).
 
     Lines are split on '\\n' only, so a carriage return stays visible to the parsers.
     ``row_id`` is taken straight after the scan (and after dropping blank lines when
@@ -92,13 +106,15 @@ def read_dump_lines(spark: SparkSession, paths: str | Sequence[str], keep_blank:
         F.col("_metadata.file_block_start").alias("block_start"),
         F.monotonically_increasing_id().alias("row_id"),
         F.col("value").alias("line"),
+        *[F.col("_metadata.file_modification_time").alias("arrived")] * arrival,
     )
 
 
 def number_lines(df: DataFrame, group: Sequence[str] = ("path",), path: str = "path",
                  block_start: str = "block_start", row_id: str = "row_id",
                  out: str = "line_no", max_broadcast: int = MAX_BROADCAST_SPLITS) -> DataFrame:
-    """Adds 1-based positions within each ``group``, in file order (path, offset, row).
+    """Adds 1-based positions within each ``group``, in file order (part number or
+    path, offset, row).
 
     Rows are counted per input split (one tiny aggregate), running totals over the splits
     of each group give every split its first position, and each row adds its distance from
@@ -107,7 +123,7 @@ def number_lines(df: DataFrame, group: Sequence[str] = ("path",), path: str = "p
     """
     keys = list(group) + ([path] if path not in group else []) + [block_start]
     splits = df.groupBy(*keys).agg(F.min(row_id).alias("__first_id"), F.count(F.lit(1)).alias("__n"))
-    ordered = Window.partitionBy(*group).orderBy(path, block_start).rowsBetween(Window.unboundedPreceding, -1)
+    ordered = Window.partitionBy(*group).orderBy(record_order(path), block_start).rowsBetween(Window.unboundedPreceding, -1)
     offsets = splits.select(*keys, "__first_id",
                             F.coalesce(F.sum("__n").over(ordered), F.lit(0)).alias("__offset")).checkpoint()
     if offsets.count() <= max_broadcast:

@@ -6,6 +6,7 @@ markers and renames. File contents are always read and written by Spark tasks.
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -22,6 +23,12 @@ class Entry:
     modified_ms: int
 
 
+def part_order(name: str) -> tuple[int, str]:
+    """Sorts part files by their number: names order only the first 100,000, which have five digits."""
+    number = re.match(r"part-(\d+)", name)
+    return (int(number[1]) if number else -1), name
+
+
 class FileSystem:
     def __init__(self, spark: SparkSession):
         self._jvm = spark.sparkContext._jvm
@@ -70,8 +77,9 @@ class FileSystem:
         return int(self._fs(folder).getFileStatus(marker).getModificationTime())
 
     def part_files(self, folder: str) -> list[Entry]:
-        """Data files of an output folder in name order (hidden and marker files skipped)."""
-        return [e for e in self.list(folder) if not e.is_dir and not e.name.startswith(("_", "."))]
+        """Data files of an output folder in record order (hidden and marker files skipped)."""
+        parts = [e for e in self.list(folder) if not e.is_dir and not e.name.startswith(("_", "."))]
+        return sorted(parts, key=lambda e: part_order(e.name))
 
     def mkdirs(self, path: str) -> None:
         self._fs(path).mkdirs(self._path(path))

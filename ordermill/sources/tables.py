@@ -92,13 +92,15 @@ BUCKET_KEYS = {
     "part": "p_partkey",
     "customer": "c_custkey",
     "supplier": "s_suppkey",
+    "nation": "n_nationkey",
+    "region": "r_regionkey",
 }
 
 
 def save_bucketed(spark: SparkSession, tables: Mapping[str, DataFrame], database: str, buckets: int,
                   location: str | None = None, mode: str = "errorifexists") -> list[str]:
     """Saves the eight tables as catalog tables ``<database>.<table>``, bucketed and sorted
-    on their join keys into ``buckets`` buckets (small dimensions are stored plainly).
+    on their join keys into ``buckets`` buckets (one for the fixed tables nation and region).
 
     Reports reading these tables (``catalog_tables``) join order lines to orders and
     aggregate them per order without a shuffle, because both sides arrive partitioned alike.
@@ -107,11 +109,10 @@ def save_bucketed(spark: SparkSession, tables: Mapping[str, DataFrame], database
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}{where}")
     names = []
     for name in schemas.TABLES:
-        writer = tables[name].write.mode(mode).format("parquet")
-        key = BUCKET_KEYS.get(name)
-        if key:
-            writer = writer.bucketBy(buckets, key).sortBy(key)
-        writer.saveAsTable(f"{database}.{name}")
+        key, n = BUCKET_KEYS[name], 1 if name in ("nation", "region") else buckets
+        # rows are dealt to tasks as to buckets, so that each bucket is one file and not one for each task
+        rows = tables[name].repartition(n, key)
+        rows.write.mode(mode).format("parquet").bucketBy(n, key).sortBy(key).saveAsTable(f"{database}.{name}")
         names.append(f"{database}.{name}")
     return names
 

@@ -7,6 +7,7 @@ import io
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from ordermill.plans import conversion, export
 from ordermill.sources.dumps import discover_dump_files, number_lines, read_dump_lines
@@ -285,3 +286,63 @@ def test_compaction_follows_changed_sources_and_refuses_partial_ones(spark, tmp_
     conversion.convert_folder(spark, root, overwrite=True)
     assert compact() == {"t": 2, "half": None}
     assert b"".join(p.read_bytes() for p in (dest / "b" / "t.csv").glob("part-*")) == b"1\n2\n"
+
+
+def test_failed_overwrite_keeps_the_earlier_output(spark, tmp_path, monkeypatch):
+    for name, text in (("t", "1|a|\n"), ("u", "2|b|\n")):
+        make_folder(tmp_path, {f"b1/{name}.tbl": text})
+    root = str(tmp_path)
+    conversion.convert_folder(spark, root)
+    before = {p: p.read_bytes() for p in tmp_path.glob("b1/*.csv/*")}
+    with monkeypatch.context() as patch:  # a write that fails in its tasks
+        patch.setattr(conversion.P, "csv_record", lambda fields: F.raise_error(F.lit("made to fail")).cast("string"))
+        failed = conversion.convert_folder(spark, root, overwrite=True).collect()
+    assert {(r.action, r.status, r.rows) for r in failed} == {("overwrite", "failed", None)}
+    assert {p: p.read_bytes() for p in tmp_path.glob("b1/*.csv/*")} == before
+    make_folder(tmp_path, {"b1/t.tbl": "3|c|\n"})
+    conversion.convert_folder(spark, root, overwrite=True)
+    assert [r.value for r in spark.read.text(f"{root}/b1/t.csv").collect()] == ["3,c"]
+    assert not list(tmp_path.glob("_staging-*"))
+    # the replaced output is kept apart
+    assert [r.value for r in spark.read.text(str(next(tmp_path.glob("_replaced-*/b1/t.csv")))).collect()] == ["1,a"]
+
+
+def test_only_changed_dumps_are_converted_again(spark, tmp_path):
+    import os
+
+    texts = {"same": "1|a|\n2|b|\n", "swapped": "1|a|\n2|b|\n", "blank": "1|a|\n", "longer": "1|a|"}
+    for name, text in texts.items():
+        make_folder(tmp_path, {f"b1/{name}.tbl": text})
+    root = str(tmp_path)
+    run = lambda: {r.table_name: (r.action, r.status, r.rows) for r in conversion.convert_changed(spark, root).collect()}
+    assert run() == {name: ("write", "written", text.count("a") + text.count("b")) for name, text in texts.items()}
+    os.utime(tmp_path / "b1" / "same.tbl", (5, 5))
+    for name, text in {"swapped": "2|b|\n1|a|\n", "blank": "\n1|a|\n", "longer": "1|a|\n", "new": "7|\n"}.items():
+        make_folder(tmp_path, {f"b1/{name}.tbl": text})
+    changed = {"same": ("skip", "skipped", 2), "swapped": ("overwrite", "written", 2), "blank": ("overwrite", "failed", None),
+               "longer": ("overwrite", "written", 1), "new": ("write", "written", 1)}
+    assert run() == changed
+    assert [r.value for r in spark.read.text(f"{root}/b1/swapped.csv").collect()] == ["2,b", "1,a"]
+    assert [r.value for r in spark.read.text(f"{root}/b1/blank.csv").collect()] == ["1,a"]
+    assert run() == {name: (("skip", "skipped", rows) if rows else ("overwrite", "failed", None)) for name, (_, _, rows) in changed.items()}
+
+
+def test_records_keep_their_order_past_part_99999(spark, tmp_path):
+    from ordermill.plans import export
+    from ordermill.sources.fs import FileSystem
+
+    # part files named as a very large write names them
+    folder = tmp_path / "in" / "b1" / "t.csv"
+    folder.mkdir(parents=True)
+    names = ["part-00002-x-c000.txt", "part-99999-x-c000.txt", "part-100000-x-c000.txt", "part-100001-x-c000.txt", "part-1000000-x-c000.txt"]
+    for i, name in enumerate(names):
+        (folder / name).write_text(f"{i}\n{i}.5\n")
+    (folder / "_SUCCESS").write_text("")
+    assert [e.name for e in FileSystem(spark).part_files(str(folder))] == names
+    assert export.compact_folder(spark, str(folder), str(tmp_path / "out"), n_files=2)[2] == 10
+    merged = "".join(open(e.path.removeprefix("file:")).read() for e in FileSystem(spark).part_files(str(tmp_path / "out")))
+    assert merged.split() == [f"{i}{half}" for i in range(5) for half in ("", ".5")]
+    first = conversion.output_digests(spark, str(tmp_path / "in")).collect()
+    (tmp_path / "one" / "b1").mkdir(parents=True)
+    (tmp_path / "out").rename(tmp_path / "one" / "b1" / "t.csv")
+    assert conversion.output_digests(spark, str(tmp_path / "one")).collect() == first

@@ -104,18 +104,3 @@ def test_arrival_lateness_brute_force(spark):
     got = {(r.batch, r.table_name): (r.late, round(r.hours_late, 6)) for r in dump_lines.arrival_lateness(df).collect()}
     assert got == {("b1", "a"): (False, 0.0), ("b1", "b"): (True, 24.0), ("b2", "a"): (False, 0.0),
                    ("b3", "a"): (False, 0.0)}
-
-
-def test_read_inferred_types_and_values(spark, tmp_path):
-    from decimal import Decimal
-    import datetime as dt
-
-    (tmp_path / "b").mkdir()
-    (tmp_path / "b" / "x.tbl").write_text("1|5000000000|1.5|2024-02-29|a||\n-2|7|12.25|2024-03-01|7||\n\n3|8|0|2023-02-28|z||\n")
-    df = dump_lines.read_inferred(spark, str(tmp_path / "b" / "x.tbl"))
-    types = [f.dataType.simpleString() for f in df.schema.fields]
-    assert types == ["int", "bigint", "decimal(4,2)", "date", "string", "string"]
-    rows = sorted(df.collect(), key=lambda r: r.col_0)
-    assert [r.col_0 for r in rows] == [-2, 1, 3]
-    assert rows[1].col_2 == Decimal("1.50") and rows[0].col_2 == Decimal("12.25")
-    assert rows[1].col_3 == dt.date(2024, 2, 29) and rows[1].col_5 is None

@@ -49,8 +49,8 @@ def test_csv_records_read_back_with_a_csv_parser(spark, records):
         fields = csv_tokens(r.v)
         assert len(fields) == width, r.v
         for (value, was_quoted), expected in zip(fields, want):
-            if expected is None:
-                assert (value, was_quoted) == ("", False), r.v
+            if expected is None:  # an empty line would be skipped, so a lone NULL is quoted
+                assert (value, was_quoted) == ("", width == 1), r.v
             else:
                 assert value == expected, r.v
                 assert was_quoted == (expected == "" or any(c in expected for c in ',"\r\n')), r.v

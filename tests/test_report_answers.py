@@ -72,6 +72,25 @@ def test_returned_items(small):
     assert [(r["c_custkey"], r["revenue"]) for r in rows] == [(1, 90), (2, 50)]
 
 
+def test_repeated_customers_and_orders_form_one_group(spark):
+    # customer 1 and order 10 are stored twice, customer 2 has no order, and one order mentions both words
+    customer = spark.createDataFrame([(1, "ann"), (1, "ann"), (2, "bo"), (3, "cy")], "c_custkey long, c_name string")
+    orders = spark.createDataFrame(
+        [(10, 1, D(1995, 1, 1), 5, "x"), (10, 1, D(1995, 1, 1), 5, "x"), (11, 3, D(1995, 1, 2), 6, "y"), (12, 3, D(1995, 1, 2), 7, "special requests"),
+         (None, 3, None, None, "z")],
+        "o_orderkey long, o_custkey long, o_orderdate date, o_totalprice int, o_comment string")
+    lineitem = spark.createDataFrame([(10, 200), (10, 100), (11, 250), (12, 251)], "l_orderkey long, l_quantity int")
+    t = {"customer": customer, "orders": orders, "lineitem": lineitem}
+    assert [tuple(r) for r in reports.q13_customer_distribution(t).collect()] == [(4, 1), (1, 1), (0, 1)]
+    assert [tuple(r) for r in reports.q18_large_volume_customer(t).collect()] == [
+        ("cy", 3, 12, D(1995, 1, 2), 7, 251), ("ann", 1, 10, D(1995, 1, 1), 5, 1200)]
+
+
+def test_top_suppliers_of_a_quarter(small):
+    assert [(r["s_suppkey"], r["total_revenue"]) for r in reports.q15_top_supplier(small, start="1995-01-01").collect()] == [(1, 90)]
+    assert [r["s_suppkey"] for r in reports.q15_top_supplier(small, start="1993-04-01").collect()] == [1, 2]
+
+
 def test_stock_fraction_is_exact(small):
     # supplier two holds 3 and 1 of a total of 4: exactly a quarter doesn't exceed a quarter
     assert [r[0] for r in reports.q11_important_stock(small, "SOUTH", "0.25").collect()] == [1]

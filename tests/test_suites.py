@@ -73,3 +73,17 @@ def test_stream_parameters_come_from_the_data(spark, sf0001):
     assert params["q07_volume_shipping"]["nation1"] in nations
     assert params == suites.stream_parameters(3, domain)
     assert set(params) == set(reports.REPORTS)
+
+
+def test_differing_rows_counts_surplus_copies_and_tolerates_rounding(spark):
+    table = lambda *rows: spark.createDataFrame(rows, "a string, x double")
+    same = [("u", 1.0), ("u", 1.0), ("u", 2.0), (None, None), ("v", None)]
+    count = suites.differing_rows
+    assert count(table(*same), table(*reversed(same))) == 0
+    assert count(table(*same), table(*same[1:])) == 1
+    assert count(table(("u", 1.0)), table(("u", 1.0 + 1e-12))) == 0
+    assert count(table(("u", 1.0)), table(("u", 1.001))) == 2
+    assert count(table(("u", None)), table(("u", 0.0))) == 2
+    assert count(table(("U", 1.0), ("w", 1.0)), table(("u", 1.0))) == 3
+    assert count(table(*same).select("a"), table(*same, *same).select("a")) == 5
+    assert count(table(*same).where("false"), table(*same).where("false")) == 0
