@@ -10,9 +10,13 @@ Expects three tables:
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ordermill.session import new_work_dir
+
 KEY = ["conv_id", "call_id"]
 
 
@@ -57,23 +61,42 @@ def call_steps(calls: DataFrame) -> DataFrame:
     """The topological order of the calls: conv_id, call_id and step.
 
     Step 0 holds the calls that use no other call's result, and each further step those whose last
-    needed result came in the step before. Calls in a cycle, or that need an unknown call, have no
-    row. There is one round of joins for each step, over the calls still open.
+    needed result came in the step before. Calls in a cycle, or that need an unknown call, have no row.
+    A call that waits for one other takes over what that one waits for, so the rounds of this grow with
+    the logarithm of a chain's length. Every round writes its state to the shared folder, and the next
+    one plans from that table alone.
     """
-    needs = (calls.select(*KEY, F.explode_outer(F.array_distinct(
-        F.regexp_extract_all("arguments", F.lit(r'\{\s*"\$ref"\s*:\s*"([^"]+)"\s*\}'), 1))).alias("needed")).distinct().checkpoint())
-    linked = needs.where("needed is not null")
-    step = 0
-    done = needs.groupBy(*KEY).agg(F.count("needed").alias("n")).where("n = 0").select(*KEY, F.lit(0).alias("step"))
-    while True:
-        met = linked.join(done.select("conv_id", F.col("call_id").alias("needed"), "step"), ["conv_id", "needed"], "left")
-        open_calls = met.groupBy(*KEY).agg(F.count_if(F.col("step").isNull()).alias("open"))
-        ready = open_calls.where("open = 0").select(*KEY).join(done, KEY, "left_anti")
-        step += 1
-        ready = ready.withColumn("step", F.lit(step)).checkpoint()
-        if ready.isEmpty():
-            return done
-        done = done.unionAll(ready)
+    spark = calls.sparkSession
+    folder = new_work_dir(spark, "steps")
+
+    def stored(rows: DataFrame, turn: int) -> DataFrame:
+        rows.write.parquet(f"{folder}/{turn}")
+        return spark.read.schema(rows.schema).parquet(f"{folder}/{turn}")
+
+    needed = F.array_distinct(F.regexp_extract_all("arguments", F.lit(r'\{\s*"\$ref"\s*:\s*"([^"]+)"\s*\}'), 1))
+    waits = F.transform(F.coalesce(needed, F.array().cast("array<string>")), lambda c: F.struct(c.alias("needed"), F.lit(-1).alias("steps")))
+    state = stored(calls.select(*KEY, F.lit(0).alias("step"), waits.alias("waits")), 0)
+    before = None
+    for turn in count(1):
+        # the steps are negative, so that the longest way to the same call sorts first
+        n, open_waits, steps = state.select("waits", F.reduce("waits", F.lit(0).cast("long"), lambda s, w: s + w["steps"]).alias("steps")).agg(
+            F.count(F.lit(1)), F.coalesce(F.sum(F.size("waits")), F.lit(0)), F.coalesce(F.sum("steps"), F.lit(0))).first()
+        if open_waits == 0 or (open_waits, steps) == before:
+            return state.where(F.size("waits") == 0).select(*KEY, "step")
+        before, longest = (open_waits, steps), -n
+        others = state.select("conv_id", F.col("call_id").alias("needed"), F.col("step").alias("their_step"), F.col("waits").alias("theirs"))
+        met = (state.select(*KEY, "step", F.inline_outer("waits")).join(others, ["conv_id", "needed"], "left")
+               .withColumn("n", F.when(F.col("theirs").isNotNull(), F.size("theirs"))))
+        further = F.get("theirs", F.lit(0))
+        # no way is longer than all calls together, so one that grows beyond that is a cycle
+        left = (F.when(F.col("needed").isNull() | (F.col("n") == 0), None)
+                .when(F.col("n") == 1, F.struct(further["needed"].alias("needed"), F.greatest(F.col("steps") + further["steps"], F.lit(longest)).alias("steps")))
+                .otherwise(F.struct("needed", "steps")))
+        reached = F.greatest("step", F.when(F.col("n") <= 1, F.col("their_step") - F.col("steps")))
+        merged = met.groupBy(*KEY).agg(F.max(reached).alias("step"), F.array_sort(F.collect_set(left)).alias("all"))
+        first = lambda w, i: (i == 0) | (F.get("all", i - 1)["needed"] != w["needed"])
+        state = merged.select(*KEY, "step", F.filter("all", first).alias("waits"))
+        state = stored(state, turn)
 
 
 def link_calls(calls: DataFrame, results: DataFrame, schemas: DataFrame) -> DataFrame:

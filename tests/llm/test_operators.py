@@ -287,3 +287,22 @@ def test_unlinkable_and_repeated_tool_calls_keep_their_rows(spark):
         (2, 0, "b", 0, "no result", "missing x", '{"arguments":{},"id":"b","name":"add"}'): 1,
         (3, 0, "c", None, "no call", '{"id":"c","result":"x"}'): 1,
         (3, 1, "c", None, "repeated", '{"id":"c","result":"y"}'): 1})
+
+
+def test_call_steps_equal_longest_ways(spark):
+    # made-up calls: long chains, branching needs, cycles, and needs of unknown calls
+    rng = random.Random(12)
+    needs = {(1, f"c{i}"): [f"c{i - 1}"] * (i > 0) for i in range(200)}
+    needs |= {(2, f"c{i}"): [f"c{j}" for j in {i - 1, i - 2, i // 2} if 0 <= j < i] for i in range(12)}
+    needs |= {(3, f"c{i}"): [f"c{rng.randrange(44)}" for _ in range(rng.randrange(3))] for i in range(40)}
+    steps: dict[tuple, int] = {}
+    while True:
+        ready = {k: max([steps[k[0], c] + 1 for c in cs], default=0) for k, cs in needs.items()
+                 if k not in steps and all((k[0], c) in steps for c in cs)}
+        if not ready:
+            break
+        steps |= ready
+    rows = [(conv, call, str([{"$ref": c} for c in cs]).replace("'", '"')) for (conv, call), cs in needs.items()]
+    got = tool_calls.call_steps(spark.createDataFrame(rows, "conv_id long, call_id string, arguments string")).collect()
+    assert {(r.conv_id, r.call_id): r.step for r in got} == steps
+    assert len(steps) < len(needs) and max(steps.values()) == 199
