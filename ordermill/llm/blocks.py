@@ -43,14 +43,23 @@ def unpack_arrays(data: bytes, *kinds: type) -> list[np.ndarray]:
     return [np.frombuffer(data[a:b], kind) for a, b, kind in zip(ends[:-1], ends[1:], kinds)]
 
 
+def pack_numbers(numbers: np.ndarray) -> np.ndarray:
+    """64-bit numbers as bytes, the most significant ones of all numbers first: small numbers then
+    compress to little more than their last bytes."""
+    return np.ascontiguousarray(numbers.astype(">u8").view(np.uint8).reshape(-1, 8).T)
+
+
+def unpack_numbers(planes: np.ndarray) -> np.ndarray:
+    return np.ascontiguousarray(planes.reshape(8, -1).T).view(">u8").ravel().astype(np.uint64)
+
+
 def pack_sorted(keys: np.ndarray) -> np.ndarray:
-    """Sorted 64-bit keys as the bytes of their differences, most significant ones first: few and
-    alike, so that they compress well."""
-    return np.ascontiguousarray(np.diff(keys, prepend=np.uint64(0)).astype(">u8").view(np.uint8).reshape(-1, 8).T)
+    """Sorted 64-bit keys as their differences."""
+    return pack_numbers(np.diff(keys, prepend=np.uint64(0)))
 
 
 def unpack_sorted(planes: np.ndarray) -> np.ndarray:
-    return np.cumsum(np.ascontiguousarray(planes.reshape(8, -1).T).view(">u8").ravel().astype(np.uint64), dtype=np.uint64)
+    return np.cumsum(unpack_numbers(planes), dtype=np.uint64)
 
 
 def to_blocks(documents: DataFrame, others: Sequence[str] = ()) -> tuple[DataFrame, int]:

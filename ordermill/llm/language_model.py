@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.llm.blocks import (
-    ask_buckets, bucket_slices, map_blocks, pack_arrays, pack_sorted, to_blocks, unpack_arrays, unpack_sorted)
+    ask_buckets, bucket_slices, map_blocks, pack_arrays, pack_numbers, pack_sorted, to_blocks, unpack_arrays, unpack_numbers, unpack_sorted)
 from ordermill.llm.bytespans import RangeHashes, chunks, mixed, word_bounds
 
 HELD_OUT = 2  # documents with this remainder of crc32(doc_id) modulo 7 aren't learned from
@@ -68,21 +68,21 @@ def count_corpus(blocks: DataFrame, n_buckets: int) -> DataFrame:
         every = np.concatenate([token, pair, starts])
         weights = np.concatenate([training, training, training[(before & ONE) == 0]])
         keys, at = np.unique(every, return_inverse=True)
-        counts = np.bincount(at, weights=weights, minlength=len(keys)).astype(np.uint32)
+        counts = np.bincount(at, weights=weights, minlength=len(keys)).astype(np.int64)
         for bucket, part in bucket_slices(keys, n_buckets):
-            yield bucket, pack_arrays(pack_sorted(keys[part]), counts[part])
+            yield bucket, pack_arrays(pack_sorted(keys[part]), pack_numbers(counts[part]))
 
     def answer(messages: list[bytes]) -> list[bytes]:
-        parts = [unpack_arrays(m, np.uint8, np.uint32) for m in messages]
+        parts = [unpack_arrays(m, np.uint8, np.uint8) for m in messages]
         keys = np.concatenate([unpack_sorted(k) for k, _ in parts])
-        counts = np.concatenate([c for _, c in parts])
+        counts = np.concatenate([unpack_numbers(c) for _, c in parts])
         distinct, at = np.unique(keys, return_inverse=True)
         totals = np.bincount(at, weights=counts).astype(np.int64)
         tokens = totals[(distinct & ONE) == 1]
         # the first reply also carries how many tokens the bucket has seen, and how many kinds
         seen = np.array([tokens.sum(), np.count_nonzero(tokens)], np.int64)
-        replies = np.split(totals[at].astype(np.uint32), np.cumsum([len(c) for _, c in parts])[:-1])
-        return [(seen if n == 0 else seen * 0).tobytes() + r.tobytes() for n, r in enumerate(replies)]
+        replies = np.split(totals[at], np.cumsum([len(c) // 8 for _, c in parts])[:-1])
+        return [(seen if n == 0 else seen * 0).tobytes() + pack_numbers(r).tobytes() for n, r in enumerate(replies)]
 
     return ask_buckets(blocks, question, answer)
 
@@ -91,7 +91,7 @@ def looked_up(texts: pa.Table, answers: list[bytes]) -> tuple[np.ndarray, np.nda
     """For each token of a block the counts of it, of its context and of both, and its document."""
     token, before, pair, owner = token_keys(texts)
     keys = np.unique(np.concatenate([token, pair, before[(before & ONE) == 0]]))
-    counts = np.concatenate([np.frombuffer(a, np.uint32, offset=16) for a in answers]).astype(np.int64)
+    counts = np.concatenate([unpack_numbers(np.frombuffer(a, np.uint8, offset=16)) for a in answers]).astype(np.int64)
     of = lambda wanted: counts[np.searchsorted(keys, wanted)]
     return of(token), of(before), of(pair), owner
 
@@ -120,7 +120,7 @@ def score_texts(documents: DataFrame) -> DataFrame:
 
     Returns doc_id, held_out, n_tokens, n_known, train_tokens, base_score (single words with one
     added to each count) and score. A null or empty text has one token, its end. Without any
-    training document, the uniform share alone counts.
+    training document, each token gets what the uniform share alone gives it.
     """
     blocks, n_buckets = to_blocks(documents)
     counted = count_corpus(blocks, n_buckets).persist(StorageLevel.DISK_ONLY)
