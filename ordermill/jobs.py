@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ordermill.plans import deliveries, dump_lines, export, reports, suites, validation
+from ordermill.plans import deliveries, dump_lines, export, marts, reports, suites, validation
 from ordermill.session import new_work_dir
 from ordermill.sources.tables import load_tables, read_table
 
@@ -207,3 +207,10 @@ def bucketed_report_suite(spark: SparkSession, folder: str, out: str | None = No
     """All reports over the tables as given and stored in buckets, with the rows that differ."""
     out = out or new_work_dir(spark, "bucketed")
     return suites.compare_bucketed_suite(spark, load_tables(spark, folder), f"bucketed_{out[-12:]}", out)
+
+
+def build_order_line_mart(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Order lines with all that their keys lead to, written as one wide table to ``out``."""
+    out = out or new_work_dir(spark, "order-lines")
+    marts.order_lines(load_tables(spark, folder)).write.parquet(out)
+    return spark.read.parquet(out)
