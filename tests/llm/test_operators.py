@@ -196,6 +196,57 @@ def test_fingerprints_follow_the_edit(documents, nothing, texts):
     assert spot_signatures.compare_edits(nothing).count() == 0
 
 
+def plain_chains(text: str | None) -> set[tuple]:
+    """The signatures of a text as words: each anchored content word with the two content words after it."""
+    words = [w for w in re.split(spot_signatures.BREAKS, (text or "").lower()) if w]
+    common = set(spot_signatures.COMMON_WORDS)
+    spots = [(w, i > 0 and words[i - 1] in common or not common & set(words[max(0, i - 6):max(0, i - 1)]))
+             for i, w in enumerate(words) if w not in common] or [(w, True) for w in words]
+    return {tuple(w for w, _ in spots[i:i + 3]) for i, (_, anchored) in enumerate(spots) if anchored}
+
+
+def jaccard(a: set, b: set) -> float:
+    return len(a & b) / len(a | b) if a | b else 1.0
+
+
+def test_likeness_is_that_of_plain_chains(documents, texts):
+    ordered = sorted(texts)
+    got = {r.doc_id: r for r in spot_signatures.compare_edits(documents).collect()}
+    for i, after in zip(ordered, ordered[1:] + ordered[:1]):
+        text, other = texts[i] or "", texts[after] or ""
+        edited = text[: len(text) - len(text) // 2] + other[: len(text) // 2]
+        assert got[i].near_next == pytest.approx(jaccard(plain_chains(text), plain_chains(other)))
+        assert got[i].near_edited == pytest.approx(jaccard(plain_chains(text), plain_chains(edited)))
+        assert len(got[i].fingerprint.split()) == len(plain_chains(text))
+
+
+def test_next_text_is_found_across_blocks_and_gaps(spark):
+    ids = [-5, 3, 999, 1000, 1001, 5000, 5000, 7_000_000, 9_000_000_000_000]
+    rows = spark.createDataFrame([(i, f"text {n} at {i}") for n, i in enumerate(ids)], "doc_id long, text string").repartition(5)
+    got = {r.doc_id: r.edited_sha256 for r in spot_signatures.compare_edits(rows).collect()}
+    for n, i in enumerate(ids):
+        if i != 5000 and i != 1001:  # texts of equal id come in an order of their own
+            text, other = f"text {n} at {i}", f"text {(n + 1) % len(ids)} at {ids[(n + 1) % len(ids)]}"
+            assert got[i] == hashlib.sha256((text[: len(text) - len(text) // 2] + other[: len(text) // 2]).encode()).hexdigest(), i
+
+
+def test_search_finds_all_similar_texts(spark, nothing):
+    rng = random.Random(4)
+    texts = [None, "", "!?", "the of", "Of the"]
+    for seed in range(12):
+        words = sentences(seed, rng.choice([8, 30, 200])).split()
+        for _ in range(6):
+            changed = [w if rng.random() > rng.choice([0.0, 0.01, 0.04]) else "changed" for w in words]
+            texts.append(" ".join(changed[: len(words) - rng.randrange(1 + len(words) // 6)]))
+    chains = [plain_chains(t) for t in texts]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for least in (0.5, 0.8):
+        got = {(r.query_id, r.doc_id): r.likeness for r in spot_signatures.find_similar(rows.where("doc_id % 5 < 3"), rows, least).collect()}
+        want = {(i, j): jaccard(a, b) for i, a in enumerate(chains) if i % 5 < 3 and a for j, b in enumerate(chains) if jaccard(a, b) >= least}
+        assert got == pytest.approx(want) and len(got) > 60
+    assert spot_signatures.find_similar(nothing, rows).count() == spot_signatures.find_similar(rows, nothing).count() == 0
+
+
 def test_packing_keeps_every_token_once(documents, nothing, texts):
     from tokenizers import Tokenizer
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
