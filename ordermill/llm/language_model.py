@@ -13,7 +13,6 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -123,7 +122,7 @@ def score_texts(documents: DataFrame) -> DataFrame:
     training document, each token gets what the uniform share alone gives it.
     """
     blocks, n_buckets = to_blocks(documents)
-    counted = count_corpus(blocks, n_buckets).persist(StorageLevel.DISK_ONLY)
+    counted = count_corpus(blocks, n_buckets).checkpoint()  # read three times
 
     def seen(texts: pa.Table, answers: list[bytes]) -> pa.Table:
         both = np.sum([np.frombuffer(a, np.int64, 2) for a in answers], 0)
