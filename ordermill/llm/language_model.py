@@ -27,14 +27,16 @@ STEPS = 64  # probabilities by powers of the square root of two
 _is_word = ~np.isin(np.arange(256), SPACES)
 _lower = np.arange(256, dtype=np.uint8)
 _lower[65:91] += 32
-START, END = (mixed(np.array([n], np.uint64))[0] for n in (1, 2))
-ONE = np.uint64(1)
+IS_TOKEN = np.uint64(1 << 8)
+HASH_BITS = ~np.uint64((1 << 9) - 1)  # 55 bits: of a billion different words, about a dozen pairs would share a key
+START, END = (mixed(np.array([n], np.uint64))[0] & HASH_BITS for n in (1, 2))
 
 
 def token_keys(texts: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Keys of a block's tokens, of those before them and of the pairs, and each token's document.
 
-    Every text ends in an END token. Odd keys are tokens, even ones are pairs and the start.
+    Every text ends in an END token. Keys of tokens have the bit IS_TOKEN, those of pairs and the start don't.
+    The lowest byte is left out of all keys, since they make up most of what is shuffled.
     """
     keys, owners, at = [], [], 0
     for run in chunks(t.as_buffer().to_pybytes() for t in texts["text"].combine_chunks()):
@@ -47,10 +49,10 @@ def token_keys(texts: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.
         owners.append(np.insert(owner, last, np.arange(len(run))) + at)
         at += len(run)
     token, owner = (np.concatenate(x) if x else np.zeros(0, np.uint64) for x in (keys, owners))
-    token |= ONE
-    before = np.concatenate(([START & ~ONE], token[:-1])) if len(token) else token
-    before[1:][owner[1:] != owner[:-1]] = START & ~ONE
-    pair = mixed(before * np.uint64(0x9E3779B97F4A7C15) + token) & ~ONE
+    token = token & HASH_BITS | IS_TOKEN
+    before = np.concatenate(([START], token[:-1])) if len(token) else token
+    before[1:][owner[1:] != owner[:-1]] = START
+    pair = mixed(before * np.uint64(0x9E3779B97F4A7C15) + token) & HASH_BITS
     return token, before, pair, owner
 
 
@@ -63,9 +65,9 @@ def count_corpus(blocks: DataFrame, n_buckets: int) -> DataFrame:
     def question(texts: pa.Table) -> Iterator[tuple[int, bytes]]:
         token, before, pair, owner = token_keys(texts)
         training = is_training(texts)[owner]
-        starts = before[(before & ONE) == 0]
+        starts = before[(before & IS_TOKEN) == 0]
         every = np.concatenate([token, pair, starts])
-        weights = np.concatenate([training, training, training[(before & ONE) == 0]])
+        weights = np.concatenate([training, training, training[(before & IS_TOKEN) == 0]])
         keys, at = np.unique(every, return_inverse=True)
         counts = np.bincount(at, weights=weights, minlength=len(keys)).astype(np.int64)
         for bucket, part in bucket_slices(keys, n_buckets):
@@ -77,7 +79,7 @@ def count_corpus(blocks: DataFrame, n_buckets: int) -> DataFrame:
         counts = np.concatenate([unpack_numbers(c) for _, c in parts])
         distinct, at = np.unique(keys, return_inverse=True)
         totals = np.bincount(at, weights=counts).astype(np.int64)
-        tokens = totals[(distinct & ONE) == 1]
+        tokens = totals[(distinct & IS_TOKEN) > 0]
         # the first reply also carries how many tokens the bucket has seen, and how many kinds
         seen = np.array([tokens.sum(), np.count_nonzero(tokens)], np.int64)
         replies = np.split(totals[at], np.cumsum([len(c) // 8 for _, c in parts])[:-1])
@@ -89,7 +91,7 @@ def count_corpus(blocks: DataFrame, n_buckets: int) -> DataFrame:
 def looked_up(texts: pa.Table, answers: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """For each token of a block the counts of it, of its context and of both, and its document."""
     token, before, pair, owner = token_keys(texts)
-    keys = np.unique(np.concatenate([token, pair, before[(before & ONE) == 0]]))
+    keys = np.unique(np.concatenate([token, pair, before[(before & IS_TOKEN) == 0]]))
     counts = np.concatenate([unpack_numbers(np.frombuffer(a, np.uint8, offset=16)) for a in answers]).astype(np.int64)
     of = lambda wanted: counts[np.searchsorted(keys, wanted)]
     return of(token), of(before), of(pair), owner
