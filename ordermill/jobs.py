@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ordermill.plans import deliveries, dump_lines, export, marts, reports, suites, validation
+from ordermill.plans import deliveries, dump_lines, export, marts, refresh, reports, suites, validation
 from ordermill.session import new_work_dir
 from ordermill.sources.tables import load_tables, read_table
 
@@ -203,6 +203,11 @@ def quarantine_bad_lines(spark: SparkSession, folder: str, out: str | None = Non
     return deliveries.load_strictly(_dump_lines(spark, folder), out or new_work_dir(spark, "strict"))
 
 
+def apply_refresh_sets(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
+    """Each delivery folder's orders inserted with their lines, and as many of the oldest orders deleted."""
+    return refresh.apply_refresh_sets(_dump_lines(spark, folder), load_tables(spark, folder), state or new_work_dir(spark, "refreshed"))
+
+
 def bucketed_report_suite(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """All reports over the tables as given and stored in buckets, with the rows that differ."""
     out = out or new_work_dir(spark, "bucketed")
