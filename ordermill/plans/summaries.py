@@ -1,8 +1,9 @@
 """The pricing summary kept current while order lines are delivered month by month.
 
 A delivery holds new lines as shipped and, later, the same lines as received. What each delivery
-changed is stored, so the next one only looks up the versions of the lines that it brings, and
-totals are carried on from the last stored month instead of being summed over all lines anew.
+changed is stored with the lines that are still open, those not received yet. Of a received line
+the next delivery only needs the key, as nothing can change it any more. Totals are carried on from
+the last stored month instead of being summed over all lines anew.
 """
 
 from __future__ import annotations
@@ -36,7 +37,7 @@ def _stored(spark: SparkSession, state: str) -> list[str]:
 
 
 def _changes(versions: DataFrame) -> DataFrame:
-    """When each line's versions were added to the totals and taken back.
+    """When each line's versions were added to the totals and taken back, and which lines are ``open``.
 
     The first shipped version counts until a received one arrives, which stays for good. Of several
     versions in one month the least counts, so that the choice doesn't depend on row order.
@@ -50,7 +51,7 @@ def _changes(versions: DataFrame) -> DataFrame:
         F.when(shipped_first, change("shipped.month", False, False, "shipped.version")),
         F.when(shipped_first & F.col("final").isNotNull(), change("final.month", False, True, "shipped.version")),
         F.when(F.col("final").isNotNull(), change("final.month", True, False, "final.version")))
-    return lines.select(*LINE, F.inline(F.filter(both, lambda c: c.isNotNull())))
+    return lines.select(*LINE, F.col("final").isNull().alias("open"), F.inline(F.filter(both, lambda c: c.isNotNull())))
 
 
 def update_pricing_summary(deliveries: DataFrame, state: str) -> None:
@@ -70,17 +71,17 @@ def update_pricing_summary(deliveries: DataFrame, state: str) -> None:
         return
     versions = new.select(*LINE, "month", "received", _version().alias("version"))
     if earlier:
-        known = spark.read.parquet(*[f"{path}/changes" for path in earlier]).where(~F.col("taken_back"))
-        brought = new.select(*[F.col(k).alias(f"new_{k}") for k in LINE])
-        same_line = [F.col(k).eqNullSafe(F.col(f"new_{k}")) for k in LINE]
-        versions = versions.unionByName(known.drop("taken_back").join(brought, same_line, "left_semi"))
+        still_open = spark.read.parquet(f"{earlier[-1]}/changes").where("open").select(versions.columns)
+        final = spark.read.parquet(*[f"{path}/changes" for path in earlier]).where("received and not taken_back").select(
+            *LINE, "month", "received", F.lit(None).cast(versions.schema["version"].dataType).alias("version"))
+        versions = versions.unionByName(still_open).unionByName(final)
         start = (last.replace(day=1) + dt.timedelta(days=32)).replace(day=1)
 
     staging = f"{state}/_staging-{uuid.uuid4().hex[:12]}"
-    _changes(versions).where(F.col("month") >= lit_date(start)).write.parquet(f"{staging}/changes")
+    _changes(versions).where((F.col("month") >= lit_date(start)) | F.col("open")).write.parquet(f"{staging}/changes")
     signed = lambda value: F.when(F.col("taken_back"), -value).otherwise(value)
     # a sum over no known value is NULL, so their number is kept too
-    totals = spark.read.parquet(f"{staging}/changes").select("month", "taken_back", "version.*").groupBy("month", *GROUP).agg(
+    totals = spark.read.parquet(f"{staging}/changes").where(F.col("month") >= lit_date(start)).select("month", "taken_back", "version.*").groupBy("month", *GROUP).agg(
         *[F.coalesce(F.sum(signed(F.col(n))), F.lit(0)).cast(t).alias(n) for n, t in SUMS.items()],
         *[F.sum(signed(F.col(n).isNotNull().cast("long"))).alias(f"known_{n}") for n in SUMS],
         F.sum(signed(F.lit(1).cast("long"))).alias("count_order"))

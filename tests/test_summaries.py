@@ -52,6 +52,16 @@ def test_totals_equal_a_full_computation_after_every_delivery(spark, tmp_path):
     assert not [p for p in (tmp_path / "state").iterdir() if p.name.startswith("_staging")]
 
 
+def test_only_open_lines_are_carried_on(spark, tmp_path):
+    amounts = (Decimal(1), Decimal(2), Decimal(0), Decimal(0))
+    rows = [(n, 1, "N", "O", *amounts, month(0), False) for n in range(9)]
+    rows += [(n, 1, "R", "F", *amounts, month(1 + n % 2), True) for n in range(7)]
+    deliveries, state = spark.createDataFrame(rows, SCHEMA), str(tmp_path / "state")
+    for n, still_open in enumerate([9, 5, 2]):
+        summaries.update_pricing_summary(deliveries.where(f"month = '{month(n)}'"), state)
+        assert spark.read.parquet(f"{state}/through-{month(n)}/changes").where("open").count() == still_open
+
+
 def test_nothing_delivered(spark, tmp_path):
     summaries.update_pricing_summary(spark.createDataFrame([], SCHEMA), str(tmp_path / "state"))
     assert summaries.stored_pricing_summary(spark, str(tmp_path / "state")).count() == 0
