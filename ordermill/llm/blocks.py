@@ -4,11 +4,15 @@ Counting words or finding shared passages by joining one row per word would shuf
 the texts themselves. Here a task compares or counts within a block of some megabytes first, and
 then sends each bucket of keys one compact row. The bucket sees what all blocks sent it and
 answers each. Spark does the partitioning, shuffling and recovery of it all.
+
+Blocks travel several to a row, and what those tell the same bucket is one message, since the number
+of messages is that of rows times that of buckets.
 """
 
 from __future__ import annotations
 
 import math
+import pickle
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
@@ -20,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 BLOCK_BYTES = 4 << 20
+BLOCKS_IN_ROW = 4
 BUCKET_BYTES = 1 << 20  # texts for each bucket of keys
 
 
@@ -43,6 +48,24 @@ def unpack_arrays(data: bytes, *kinds: type) -> list[np.ndarray]:
     return [np.frombuffer(data[a:b], kind) for a, b, kind in zip(ends[:-1], ends[1:], kinds)]
 
 
+def pack_messages(messages: dict[int, bytes]) -> bytes:
+    """Messages by the block's place in its row, compressed together."""
+    return zstandard.compress(pickle.dumps(messages))
+
+
+def unpack_messages(data: bytes) -> dict[int, bytes]:
+    return pickle.loads(zstandard.decompress(data))
+
+
+def answers_by_block(answers: Sequence[bytes] | None, n_blocks: int) -> list[list[bytes]]:
+    """What each block of a row was answered, in the order of the buckets."""
+    found: list[list[bytes]] = [[] for _ in range(n_blocks)]
+    for packed in answers or []:
+        for place, answer in unpack_messages(packed).items():
+            found[place].append(answer)
+    return found
+
+
 def pack_numbers(numbers: np.ndarray) -> np.ndarray:
     """64-bit numbers as bytes, the most significant ones of all numbers first: small numbers then
     compress to little more than their last bytes."""
@@ -65,16 +88,15 @@ def unpack_sorted(planes: np.ndarray) -> np.ndarray:
 def to_blocks(documents: DataFrame, others: Sequence[str] = ()) -> tuple[DataFrame, int]:
     """The (doc_id, text) rows as checkpointed, compressed blocks, and a number of buckets for them.
 
-    Null texts become empty ones. A text longer than a block is a block alone. The ``others`` are
+    A row holds up to BLOCKS_IN_ROW blocks. Null texts become empty ones. A text longer than a block is a block alone. The ``others`` are
     further columns to keep.
     """
     def collect(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         n = TaskContext.get().partitionId() << 32
-        waiting, size = [], 0
+        waiting, size, blocks, total = [], 0, [], 0
 
-        def block() -> pa.RecordBatch:
-            table = pa.Table.from_batches(waiting)
-            return pa.RecordBatch.from_arrays([pa.array([n]), pa.array([size]), pa.array([pack_table(table)], pa.binary())],
+        def row() -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array([n]), pa.array([total]), pa.array([blocks], pa.list_(pa.binary()))],
                                               ["block", "n_bytes", "texts"])
         for batch in batches:
             lengths = np.cumsum(pc.binary_length(batch.column(1)).to_numpy(zero_copy_only=False))
@@ -86,13 +108,19 @@ def to_blocks(documents: DataFrame, others: Sequence[str] = ()) -> tuple[DataFra
                 size += int(lengths[end - 1] - before)
                 start = end
                 if size >= BLOCK_BYTES or start < batch.num_rows:
-                    yield block()
-                    n, waiting, size = n + 1, [], 0
+                    blocks.append(pack_table(pa.Table.from_batches(waiting)))
+                    total, waiting, size = total + size, [], 0
+                    if len(blocks) == BLOCKS_IN_ROW:
+                        yield row()
+                        n, blocks, total = n + 1, [], 0
         if waiting:
-            yield block()
+            blocks.append(pack_table(pa.Table.from_batches(waiting)))
+            total += size
+        if blocks:
+            yield row()
 
     texts = documents.select("doc_id", F.coalesce("text", F.lit("")).cast("binary").alias("text"), *others)
-    blocks = texts.mapInArrow(collect, "block long, n_bytes long, texts binary").checkpoint()
+    blocks = texts.mapInArrow(collect, "block long, n_bytes long, texts array<binary>").checkpoint()
     total = blocks.agg(F.coalesce(F.sum("n_bytes"), F.lit(0))).first()[0]
     return blocks, max(8, math.ceil(total / BUCKET_BYTES))
 
@@ -112,27 +140,33 @@ def bucket_slices(sorted_keys: np.ndarray, n_buckets: int) -> Iterator[tuple[int
 
 def ask_buckets(blocks: DataFrame, question: Callable[..., Iterator[tuple[int, bytes]]],
                 answer: Callable[[list[bytes]], list[bytes]]) -> DataFrame:
-    """``blocks`` with a column ``answers``: what each bucket answered (compressed), in their order.
+    """``blocks`` with a column ``answers``: what each bucket answered a row's blocks (packed), in their order.
 
     ``question`` gets a block's texts (and its earlier ``answers``, if there are any) and gives a
     message for each bucket; ``answer`` gets all messages to one bucket and gives a reply to each.
     """
     again = "answers" in blocks.columns
-    packed = lambda messages: [zstandard.compress(m) for m in messages]
 
     def send(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(batch.num_rows):
                 block, texts, *earlier = (c[row].as_py() for c in batch.columns)
-                messages = list(question(unpack_table(texts), *([*map(zstandard.decompress, e or [])] for e in earlier)))
-                if messages:
-                    buckets, data = zip(*messages)
+                earlier = [answers_by_block(e, len(texts)) for e in earlier]
+                sent: dict[int, dict[int, bytes]] = {}
+                for place, packed in enumerate(texts):
+                    for bucket, message in question(unpack_table(packed), *(e[place] for e in earlier)):
+                        sent.setdefault(bucket, {})[place] = message
+                buckets = list(sent)
+                for start in range(0, len(buckets), 256):
+                    some = buckets[start: start + 256]
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array(buckets, pa.int64()), pa.array([block] * len(buckets)), pa.array(packed(data), pa.binary())],
+                        [pa.array(some, pa.int64()), pa.array([block] * len(some)), pa.array([pack_messages(sent.pop(b)) for b in some], pa.binary())],
                         ["bucket", "block", "message"])
 
     def reply(messages):
-        messages["message"] = packed(answer([*map(zstandard.decompress, messages["message"])]))
+        asked = [unpack_messages(m) for m in messages["message"]]
+        replies = iter(answer([m for row in asked for m in row.values()]))
+        messages["message"] = [pack_messages({place: next(replies) for place in row}) for row in asked]
         return messages
 
     sent = blocks.select("block", "texts", *["answers"] * again).mapInArrow(send, "bucket long, block long, message binary")
@@ -146,6 +180,7 @@ def map_blocks(blocks: DataFrame, function: Callable[[pa.Table, list[bytes]], pa
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for texts, answers in zip(*batch.columns):
-                yield from function(unpack_table(texts.as_py()), [*map(zstandard.decompress, answers.as_py() or [])]).to_batches()
+                for block, answered in zip(texts, answers_by_block(answers.as_py(), len(texts))):
+                    yield from function(unpack_table(block.as_py()), answered).to_batches()
 
     return blocks.select("texts", "answers").mapInArrow(run, schema)

@@ -22,6 +22,7 @@ from ordermill.llm.blocks import (
 from ordermill.llm.bytespans import RangeHashes, chunks, mixed, ranges
 
 GRAM = 20
+KEYS_BUCKETS = 16  # buckets whose keys alone are small enough to be looked at together
 BETWEEN = 0xFF  # never occurs in UTF-8
 
 
@@ -176,7 +177,7 @@ def with_owners(blocks: DataFrame, n_buckets: int, length: int) -> DataFrame:
     """Answer each block with the first owners of those of its windows that may stand elsewhere."""
     def ask_shared(texts: pa.Table) -> Iterator[tuple[int, bytes]]:
         keys, counts = np.unique(Strings(texts, length).key, return_counts=True)
-        for bucket, part in bucket_slices(keys, n_buckets):
+        for bucket, part in bucket_slices(keys, key_buckets):
             yield bucket, pack_arrays(pack_sorted(keys[part]), counts[part] > 1)
 
     def tell_shared(messages: list[bytes]) -> list[bytes]:
@@ -205,6 +206,8 @@ def with_owners(blocks: DataFrame, n_buckets: int, length: int) -> DataFrame:
     def tell_owners(messages: list[bytes]) -> list[bytes]:
         return first_owners([tuple(unpack_arrays(m, np.uint64, np.int32, np.int64, np.uint8)) for m in messages], length)
 
+    # asking about keys alone takes fewer buckets than sending the strings
+    key_buckets = max(8, n_buckets // KEYS_BUCKETS)
     return ask_buckets(ask_buckets(blocks, ask_shared, tell_shared), ask_owners, tell_owners)
 
 
