@@ -22,7 +22,9 @@ WORDS = 5  # in a shingle
 # once in 1,900. Shorter ones miss each other more often, so their cores are compared too.
 SKETCHES, PICKED = 16, 4
 SHORT = 20  # shingles
-TURNS = 4  # of comparing neighbours, each in another order
+PARITIES = 8  # longs of 64 bits, in which texts differ at most in as many bits as in shingles
+ALIGNED = 2000  # pairs for each task that aligns them
+CROWD = 2000  # texts of a sketch that a task compares with others at a time
 _bytes = np.arange(256)
 _lower = np.where((_bytes >= 65) & (_bytes <= 90), _bytes + 32, _bytes).astype(np.uint8)
 _is_word = ((_bytes >= 48) & (_bytes <= 57)) | ((_bytes >= 97) & (_bytes <= 122)) | (_bytes >= 128)
@@ -84,7 +86,7 @@ def core_links(texts: DataFrame, least: float) -> DataFrame:
     filed = filed.select("doc", "core", "out", (F.col("size") - F.col("out")).alias("shared"))
     hubs = filed.groupBy("core", "shared").agg(F.min(F.struct("out", "doc")).alias("hub"), F.count(F.lit(1)).alias("n")).where("n > 1")
     near = F.col("shared") / (F.col("shared") + F.col("out") + F.col("hub.out")) >= least
-    return (filed.join(broadcast_if_small(hubs), ["core", "shared"]).where(near & (F.col("doc") != F.col("hub.doc")))
+    return (filed.join(hubs, ["core", "shared"]).where(near & (F.col("doc") != F.col("hub.doc")))
             .select(F.least("doc", "hub.doc").alias("a"), F.greatest("doc", "hub.doc").alias("b")).distinct().checkpoint())
 
 
@@ -154,35 +156,70 @@ def connected(links: DataFrame) -> DataFrame:
             return labels
 
 
-def adjacent(texts: DataFrame, turn: int, least: float) -> DataFrame:
-    """Pairs (a, b) of texts that share a sketch but no label, with their labels (label_a, label_b).
+def parities(grams: np.ndarray) -> np.ndarray:
+    """Whether each of PARITIES * 64 slots gets an odd number of the shingles, as bits."""
+    slots = np.bincount(grams % np.uint32(64 * PARITIES), minlength=64 * PARITIES)
+    return np.packbits((slots & 1).astype(np.uint8)).view(np.int64)
 
-    All texts are sorted by sketch, and by another sketch within that (from the second ``turn`` on), so
-    similar ones come next to each other. Each is paired with the one before it and with the first of
-    its stretch: two pairs at most, however many texts share the sketch. As the sort splits ranges, not
-    keys, such a crowd spreads over many tasks.
+
+def adjacent(texts: DataFrame, least: float) -> DataFrame:
+    """Pairs (a, b) of texts that share a sketch and come next to each other in order of size.
+
+    Each is paired with the one before it and with the first of its stretch: two pairs at most, however
+    many texts share the sketch. As the sort splits ranges, not keys, such a crowd spreads over many
+    tasks. The ends of a task's range are paired with themselves, as their neighbours may be elsewhere:
+    so every text that shares a sketch with one of similar size is in some pair.
     """
-    second = F.get("keys", F.pmod(F.col("sketch") + turn, F.lit(SKETCHES))) if turn else F.lit(0).cast("long")
-    filed = texts.where("keys is not null").select("doc", "size", "label", "keys", F.posexplode("keys").alias("sketch", "key"))
-    order = ["sketch", "key", "second", "size", "doc"]
-    rows = filed.select("sketch", "key", second.alias("second"), "size", "doc", "label").repartitionByRange(*order).sortWithinPartitions(*order)
+    filed = texts.where("keys is not null").select("doc", "size", F.posexplode("keys").alias("sketch", "key"))
+    order = ["sketch", "key", "size", "doc"]
+    rows = filed.select(*order).repartitionByRange(*order).sortWithinPartitions(*order)
 
     def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        before = first = (None,) * 6
+        before = first = None
         for batch in batches:
-            pairs = []
+            pairs = set()
             for row in zip(*(column.to_pylist() for column in batch.columns)):
-                sketch, key, second, size, doc, label = row
-                if (sketch, key, second) != first[:3] or first[3] < least * size:
+                sketch, key, size, doc = row
+                if before is None:
+                    pairs.add((doc, doc))
+                if first is None or (sketch, key) != first[:2] or first[2] < least * size:
                     first = row
-                for other in {before, first}:
-                    if other[1] == key and other[0] == sketch and other[5] != label and least * max(size, other[3]) <= min(size, other[3]):
-                        pairs.append((other[4], doc, other[5], label) if other[4] < doc else (doc, other[4], label, other[5]))
+                for other in (before, first):
+                    if other and other[:2] == (sketch, key) and other[3] != doc and least * size <= other[2]:
+                        pairs.add((min(doc, other[3]), max(doc, other[3])))
                 before = row
-            columns = zip(*set(pairs)) if pairs else [()] * 4
-            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["a", "b", "label_a", "label_b"])
+            yield pairs_batch(pairs)
+        if before:
+            yield pairs_batch({(before[3], before[3])})
+
+    def pairs_batch(pairs: set[tuple[int, int]]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array([p[i] for p in pairs], pa.int64()) for i in (0, 1)], ["a", "b"])
+
+    return rows.mapInArrow(scan, "a long, b long").distinct().checkpoint()
 
-    return rows.mapInArrow(scan, "a long, b long, label_a long, label_b long").distinct().checkpoint()
+
+def unsettled(texts: DataFrame, least: float) -> DataFrame:
+    """All pairs (a, b) that share a sketch but no label and may be similar, with both labels.
+
+    Given are doc, size, label, keys and parities. Where a sketch's texts have several labels, those
+    without its most frequent one are compared with all. The parities rule out most pairs within the
+    join: texts differ in at least as many shingles as in bits.
+    """
+    filed = texts.select("doc", "label", F.posexplode("keys").alias("sketch", "key"))
+    crowds = (filed.groupBy("sketch", "key", "label").agg(F.count(F.lit(1)).alias("n")).groupBy("sketch", "key")
+              .agg(F.max_by("label", "n").alias("main"), F.sum("n").alias("n"), F.count(F.lit(1)).alias("labels")).where("labels > 1"))
+    crowds = crowds.select("sketch", "key", "main", F.ceil(F.col("n") / CROWD).alias("parts"))
+    members = filed.join(crowds, ["sketch", "key"]).join(texts.select("doc", "size", "parities"), "doc").checkpoint()
+    few = members.where("label != main").withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))).alias("x")
+    every = members.withColumn("part", F.pmod(F.xxhash64("doc"), "parts")).alias("y")
+    differing = sum(F.bit_count(F.col("x.parities")[i].bitwiseXOR(F.col("y.parities")[i])) for i in range(PARITIES))
+    similar = ((F.col("x.label") != F.col("y.label")) & ((F.col("y.label") == F.col("y.main")) | (F.col("x.doc") < F.col("y.doc")))
+               & (least * F.greatest("x.size", "y.size") <= F.least("x.size", "y.size"))
+               & (differing <= (F.col("x.size") + F.col("y.size")) * ((1 - least) / (1 + least)) + 1))
+    same = [F.col(f"x.{c}") == F.col(f"y.{c}") for c in ("sketch", "key", "part")]
+    x, y = (F.struct(F.col(f"{s}.label").alias("label"), F.col(f"{s}.doc").alias("doc")) for s in "xy")
+    pairs = few.join(every, [*same, similar]).select(F.least(x, y).alias("a"), F.greatest(x, y).alias("b"))
+    return pairs.select(*[F.col(f"{s}.doc").alias(s) for s in "ab"], *[F.col(f"{s}.label").alias(f"label_{s}") for s in "ab"]).distinct().checkpoint()
 
 
 def near_duplicate_groups(documents: DataFrame, least: float = 0.8) -> DataFrame:
@@ -213,8 +250,9 @@ def near_duplicate_groups(documents: DataFrame, least: float = 0.8) -> DataFrame
 
     def shingle(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            grams = [(shingles(t.as_buffer().to_pybytes()) >> np.uint64(32)).astype(np.uint32).tobytes() for t in batch.column(1)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(grams, pa.binary())], ["doc", "grams"])
+            grams = [(shingles(t.as_buffer().to_pybytes()) >> np.uint64(32)).astype(np.uint32) for t in batch.column(1)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([g.tobytes() for g in grams], pa.binary()),
+                                              pa.array([parities(g) for g in grams], pa.list_(pa.int64()))], ["doc", "grams", "parities"])
 
     def align(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -222,32 +260,27 @@ def near_duplicate_groups(documents: DataFrame, least: float = 0.8) -> DataFrame
             near = pa.array([similarity(a, b, least) > 0 for a, b in zip(*sides)], pa.bool_())
             yield pa.RecordBatch.from_arrays(batch.columns[:2], ["a", "b"]).filter(near)
 
-    state = unique.select("doc", "size", "keys", F.col("doc").alias("label"))
-    grams = None
-    for turn in range(TURNS):
-        pairs = adjacent(state, turn, least)
-        if turn == 0:
-            crowded = pairs.select(F.explode(F.array("a", "b")).alias("doc")).distinct().checkpoint()
-            wanted = broadcast_if_small(unique.join(crowded, "doc").select("content", "doc"))
-            grams = (texts.select("content", "text").join(wanted, "content").select("doc", "text")
-                     .mapInArrow(shingle, "doc long, grams binary").dropDuplicates(["doc"]).checkpoint())
-        links = (pairs.join(grams.select(F.col("doc").alias("a"), F.col("grams").alias("grams_a")), "a")
-                 .join(grams.select(F.col("doc").alias("b"), F.col("grams").alias("grams_b")), "b")
-                 .select("label_a", "label_b", "grams_a", "grams_b").mapInArrow(align, "a long, b long").distinct())
-        if turn == 0:
-            links = links.unionAll(core_links(unique, least))
-        merged = connected(links.checkpoint())
-        if merged.isEmpty():
-            break
-        state = state.join(broadcast_if_small(merged), F.col("label") == F.col("node"), "left").select(
-            "doc", "size", "keys", F.coalesce("lowest", "label").alias("label"))
-        if turn == 0:  # texts without a neighbour in any sketch never get one
-            near = crowded.withColumn("crowded", F.lit(True))
-            state = state.join(near, "doc", "left").select("doc", "size", F.when(F.col("crowded"), F.col("keys")).alias("keys"), "label")
-        state = state.checkpoint()
+    def links(pairs: DataFrame, a: str, b: str) -> DataFrame:
+        # aligning takes long for the bytes it reads, so the number of pairs decides that of tasks
+        tasks = pairs.count() // ALIGNED + 1
+        return (pairs.join(grams.select(F.col("doc").alias("a"), F.col("grams").alias("grams_a")), "a")
+                .join(grams.select(F.col("doc").alias("b"), F.col("grams").alias("grams_b")), "b")
+                .select(a, b, "grams_a", "grams_b").repartition(tasks).mapInArrow(align, "a long, b long").distinct())
+
+    pairs = adjacent(unique, least)
+    crowded = unique.join(pairs.select(F.explode(F.array("a", "b")).alias("doc")).distinct(), "doc").select("content", "doc", "size", "keys").checkpoint()
+    grams = (texts.select("content", "text").join(crowded.select("content", "doc"), "content").select("doc", "text")
+             .mapInArrow(shingle, "doc long, grams binary, parities array<long>").dropDuplicates(["doc"]).checkpoint())
+    merged = connected(links(pairs.where("a != b"), "a", "b").unionAll(core_links(unique, least)).checkpoint())
+    labelled = (crowded.join(merged, F.col("doc") == F.col("node"), "left").join(grams.select("doc", "parities"), "doc")
+                .select("doc", "size", "keys", "parities", F.coalesce("lowest", "doc").alias("label")).checkpoint())
+    rest = unsettled(labelled, least)
+    further = connected(links(rest, "label_a", "label_b").checkpoint())
+    state = (unique.join(merged, F.col("doc") == F.col("node"), "left").select("doc", F.coalesce("lowest", "doc").alias("label"))
+             .join(further, F.col("label") == F.col("node"), "left").select("doc", F.coalesce("lowest", "label").alias("label")))
 
     member = (sketched.select("doc_id", "content").join(unique.select("content", "doc"), "content")
-              .join(state.select("doc", "label"), "doc").select("doc_id", "label"))
+              .join(state, "doc").select("doc_id", "label"))
     lowest = member.groupBy("label").agg(F.min("doc_id").alias("group_id"))
     return member.join(lowest, "label").select("doc_id", "group_id")
 

@@ -117,6 +117,18 @@ def test_short_near_duplicates_are_never_missed(spark):
     assert {r.doc_id: r.group_id for r in groups} == {i: i // 4 * 4 for i, _ in rows}
 
 
+def test_near_duplicates_are_found_within_a_crowd(spark):
+    # made-up texts that share three quarters of their words; those of each pair share some more
+    common, rows = [f"common{n}" for n in range(80)], []
+    for i in range(0, 600, 2):
+        own = [f"w{i}x{n}" for n in range(25)]
+        rows += [(i, " ".join(common + own)), (i + 1, " ".join(common + own[:16] + [f"w{i}y{n}" for n in range(9)]))]
+    a, b, other = (near_duplicates.shingles(rows[i][1].encode()) for i in (0, 1, 2))
+    assert near_duplicates.similarity(a, b, 0.8) and not near_duplicates.similarity(a, other, 0.8)
+    groups = near_duplicates.near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.group_id for r in groups} == {i: i // 2 * 2 for i, _ in rows}
+
+
 def test_rows_are_rejected_by_id_and_text(spark, texts):
     # made-up rows that repeat, share or lack an id
     base, other, item = texts[1], texts[11], texts[9][:900]
