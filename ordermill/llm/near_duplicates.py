@@ -11,7 +11,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordermill.llm.bytespans import RangeHashes, mixed, word_bounds
@@ -24,7 +24,9 @@ SKETCHES, PICKED = 16, 4
 SHORT = 20  # shingles
 PARITIES = 8  # longs of 64 bits, in which texts differ at most in as many bits as in shingles
 ALIGNED = 2000  # pairs for each task that aligns them
-CROWD = 2000  # texts of a sketch that a task compares with others at a time
+# A task compares texts of a sketch with others in blocks: at most about BLOCK shingles on each side, where
+# a text counts as TEXT_WEIGHT more than it has.
+BLOCK, TEXT_WEIGHT = 2_000_000, 1000
 _bytes = np.arange(256)
 _lower = np.where((_bytes >= 65) & (_bytes <= 90), _bytes + 32, _bytes).astype(np.uint8)
 _is_word = ((_bytes >= 48) & (_bytes <= 57)) | ((_bytes >= 97) & (_bytes <= 122)) | (_bytes >= 128)
@@ -76,7 +78,7 @@ def cores(grams: np.ndarray, least: float) -> list[int]:
 
 
 def core_links(texts: DataFrame, least: float) -> DataFrame:
-    """Links (a, b) that connect the short texts with a common core: doc, size and cores are given.
+    """Links (node, lower) that connect the short texts with a common core: doc, size and cores are given.
 
     Of the texts with a core, the one that has least besides it is similar to all that are similar to
     any, so it alone is linked with them.
@@ -87,7 +89,7 @@ def core_links(texts: DataFrame, least: float) -> DataFrame:
     hubs = filed.groupBy("core", "shared").agg(F.min(F.struct("out", "doc")).alias("hub"), F.count(F.lit(1)).alias("n")).where("n > 1")
     near = F.col("shared") / (F.col("shared") + F.col("out") + F.col("hub.out")) >= least
     return (filed.join(hubs, ["core", "shared"]).where(near & (F.col("doc") != F.col("hub.doc")))
-            .select(F.least("doc", "hub.doc").alias("a"), F.greatest("doc", "hub.doc").alias("b")).distinct().checkpoint())
+            .select(F.greatest("doc", "hub.doc").alias("node"), F.least("doc", "hub.doc").alias("lower")).distinct())
 
 
 def common_in_order(a: np.ndarray, b: np.ndarray, band: int) -> int:
@@ -137,23 +139,32 @@ def similarity(a: np.ndarray, b: np.ndarray, least: float) -> float:
     return found if found >= least else 0.0
 
 
-def connected(links: DataFrame) -> DataFrame:
-    """The lowest node that each node of the links (a, b) is connected with: node, lowest.
+def hung_lower(edges: DataFrame) -> DataFrame:
+    """The same components with the edges (node, lower) moved towards the lowest node of each.
 
-    Each round takes over the lowest label among neighbours and then that label's own label, so the
-    rounds grow with the logarithm of the longest chain.
+    First every node hangs its higher neighbours on the lowest node it knows, then its lower ones and
+    itself. The number of edges stays the same, and no ends rise.
     """
-    both = links.select("a", "b").unionAll(links.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
-    labels = both.groupBy(F.col("a").alias("node")).agg(F.least("a", F.min("b")).alias("lowest")).checkpoint()
+    known = F.min("lower").over(Window.partitionBy("node"))
+    both = edges.select(F.inline(F.array(F.struct("node", "lower"), F.struct(F.col("lower").alias("node"), F.col("node").alias("lower")))))
+    higher = both.select("node", "lower", F.least("node", known).alias("known")).where("lower > node")
+    edges = higher.select(F.col("lower").alias("node"), F.col("known").alias("lower"))
+    return edges.withColumn("known", known).select(
+        F.when(F.col("lower") == F.col("known"), F.col("node")).otherwise(F.col("lower")).alias("node"), F.col("known").alias("lower"))
+
+
+def connected(edges: DataFrame) -> DataFrame:
+    """The lowest node that each node of the edges (node, lower) is connected with: node, lowest.
+
+    As ends only ever fall, their sum tells whether anything has changed. The rounds grow with the
+    logarithm of the longest chain.
+    """
+    total = None
     while True:
-        near = both.join(labels, F.col("b") == F.col("node")).groupBy("a").agg(F.min("lowest").alias("near"))
-        lower = labels.join(near, F.col("node") == F.col("a")).select("node", F.col("lowest").alias("was"), F.least("lowest", "near").alias("low"))
-        jump = labels.select(F.col("node").alias("at"), F.col("lowest").alias("further"))
-        new = (lower.join(jump, F.col("low") == F.col("at"), "left")
-               .select("node", "was", F.least("low", F.coalesce("further", "low")).alias("lowest")).checkpoint())
-        labels = new.select("node", "lowest")
-        if new.where("was != lowest").isEmpty():
-            return labels
+        edges = hung_lower(edges).checkpoint()
+        before, total = total, edges.agg(F.sum(F.col("node").cast("decimal(20,0)") + F.col("lower"))).first()[0]
+        if total == before:
+            return edges.select("node", F.col("lower").alias("lowest")).distinct()
 
 
 def parities(grams: np.ndarray) -> np.ndarray:
@@ -198,28 +209,53 @@ def adjacent(texts: DataFrame, least: float) -> DataFrame:
     return rows.mapInArrow(scan, "a long, b long").distinct().checkpoint()
 
 
-def unsettled(texts: DataFrame, least: float) -> DataFrame:
-    """All pairs (a, b) that share a sketch but no label and may be similar, with both labels.
+def crowd_links(texts: DataFrame, labels: DataFrame, least: float) -> DataFrame:
+    """Links (node, lower) that connect all similar texts which share a sketch but no label yet.
 
-    Given are doc, size, label, keys and parities. Where a sketch's texts have several labels, those
-    without its most frequent one are compared with all. The parities rule out most pairs within the
-    join: texts differ in at least as many shingles as in bits.
+    Given are doc, size, keys, grams and parities, and labels (node, lowest) of the texts that have any
+    link. Where a sketch's texts have several labels, those without its most frequent one are compared
+    with all, in blocks of bounded size. A text that was found similar to one of a label isn't compared with the others of that label, so
+    a crowd of near copies takes about as many comparisons as it has texts.
     """
-    filed = texts.select("doc", "label", F.posexplode("keys").alias("sketch", "key"))
-    crowds = (filed.groupBy("sketch", "key", "label").agg(F.count(F.lit(1)).alias("n")).groupBy("sketch", "key")
-              .agg(F.max_by("label", "n").alias("main"), F.sum("n").alias("n"), F.count(F.lit(1)).alias("labels")).where("labels > 1"))
-    crowds = crowds.select("sketch", "key", "main", F.ceil(F.col("n") / CROWD).alias("parts"))
-    members = filed.join(crowds, ["sketch", "key"]).join(texts.select("doc", "size", "parities"), "doc").checkpoint()
-    few = members.where("label != main").withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))).alias("x")
-    every = members.withColumn("part", F.pmod(F.xxhash64("doc"), "parts")).alias("y")
-    differing = sum(F.bit_count(F.col("x.parities")[i].bitwiseXOR(F.col("y.parities")[i])) for i in range(PARITIES))
-    similar = ((F.col("x.label") != F.col("y.label")) & ((F.col("y.label") == F.col("y.main")) | (F.col("x.doc") < F.col("y.doc")))
-               & (least * F.greatest("x.size", "y.size") <= F.least("x.size", "y.size"))
-               & (differing <= (F.col("x.size") + F.col("y.size")) * ((1 - least) / (1 + least)) + 1))
-    same = [F.col(f"x.{c}") == F.col(f"y.{c}") for c in ("sketch", "key", "part")]
-    x, y = (F.struct(F.col(f"{s}.label").alias("label"), F.col(f"{s}.doc").alias("doc")) for s in "xy")
-    pairs = few.join(every, [*same, similar]).select(F.least(x, y).alias("a"), F.greatest(x, y).alias("b"))
-    return pairs.select(*[F.col(f"{s}.doc").alias(s) for s in "ab"], *[F.col(f"{s}.label").alias(f"label_{s}") for s in "ab"]).distinct().checkpoint()
+    weight = F.col("size") + TEXT_WEIGHT
+    filed = texts.select("doc", "size", "keys").join(labels, F.col("doc") == F.col("node"), "left").select(
+        "doc", "size", F.coalesce("lowest", "doc").alias("label"), F.posexplode("keys").alias("sketch", "key"))
+    crowds = (filed.groupBy("sketch", "key", "label").agg(F.sum(weight).alias("n")).groupBy("sketch", "key")
+              .agg(F.max_by("label", "n").alias("main"), F.max("n").alias("most"), F.sum("n").alias("n")).where("n > most"))
+    crowds = crowds.select("sketch", "key", "main", F.ceil(F.col("n") / BLOCK).alias("columns"), F.ceil((F.col("n") - F.col("most")) / BLOCK).alias("rows"))
+    spread = F.xxhash64("doc")
+    members = filed.drop("size").join(crowds, ["sketch", "key"]).select(
+        "sketch", "key", "doc", "label", "rows", "columns", F.pmod(spread, "columns").alias("column"),
+        F.when(F.col("label") != F.col("main"), F.pmod(spread, "rows")).alias("row"))
+    crossed = F.transform(F.sequence(F.lit(0).cast("long"), F.col("rows") - 1), lambda i: F.struct(i.alias("i"), F.col("column").alias("j")))
+    own = F.transform(F.sequence(F.lit(0).cast("long"), F.col("columns") - 1), lambda j: F.struct(F.col("row").alias("i"), j.alias("j")))
+    blocks = F.when(F.col("row").isNull(), crossed).otherwise(F.array_union(crossed, own))
+    members = members.select("sketch", "key", "doc", "label", "row", "column", F.explode(blocks).alias("block"))
+
+    def compare(key: tuple[pa.Scalar, ...], block: pa.Table) -> pa.Table:
+        sketch, _, i, j = (k.as_py() for k in key)
+        doc, size, row, column = (block[c].to_numpy() for c in ("doc", "size", "row", "column"))
+        label = np.unique(block["label"].to_numpy(), return_inverse=True)[1]
+        keys, bits = (np.stack(block[c].to_numpy()) for c in ("keys", "parities"))
+        texts, found = block["grams"], []
+        for x in np.flatnonzero(row == i):
+            # two that aren't of the most frequent label meet twice, and similar ones in several sketches
+            rivals = (column == j) & (label != label[x]) & (np.isnan(row) | (doc > doc[x])) & ~(keys[:, :sketch] == keys[x, :sketch]).any(1)
+            rivals = np.flatnonzero(rivals & (np.minimum(size, size[x]) >= least * np.maximum(size, size[x])))
+            # texts differ in at least as many shingles as in bits
+            differing = np.bitwise_count((bits[rivals] ^ bits[x]).view(np.uint64)).sum(1)
+            near = differing <= (size[rivals] + size[x]) * ((1 - least) / (1 + least)) + 1
+            own = np.frombuffer(texts[int(x)].as_buffer(), np.uint32)
+            for y in rivals[near][np.argsort(differing[near], kind="stable")]:
+                if label[y] != label[x] and similarity(own, np.frombuffer(texts[int(y)].as_buffer(), np.uint32), least):
+                    found.append((max(doc[x], doc[y]), min(doc[x], doc[y])))
+                    label[label == label[y]] = label[x]
+        return pa.table({c: pa.array([f[k] for f in found], pa.int64()) for k, c in enumerate(("node", "lower"))})
+
+    return (members.join(texts, "doc")
+            .select("sketch", "key", F.col("block.i").alias("i"), F.col("block.j").alias("j"), "doc", "label", F.col("row").cast("double").alias("row"),
+                    "column", "size", "keys", "parities", "grams")
+            .groupBy("sketch", "key", "i", "j").applyInArrow(compare, "node long, lower long"))
 
 
 def near_duplicate_groups(documents: DataFrame, least: float = 0.8) -> DataFrame:
@@ -250,37 +286,31 @@ def near_duplicate_groups(documents: DataFrame, least: float = 0.8) -> DataFrame
 
     def shingle(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            grams = [(shingles(t.as_buffer().to_pybytes()) >> np.uint64(32)).astype(np.uint32) for t in batch.column(1)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([g.tobytes() for g in grams], pa.binary()),
-                                              pa.array([parities(g) for g in grams], pa.list_(pa.int64()))], ["doc", "grams", "parities"])
+            grams = [(shingles(t.as_buffer().to_pybytes()) >> np.uint64(32)).astype(np.uint32) for t in batch.column(3)]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array([g.tobytes() for g in grams], pa.binary()),
+                                              pa.array([parities(g) for g in grams], pa.list_(pa.int64()))], ["doc", "size", "keys", "grams", "parities"])
 
     def align(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sides = [[np.frombuffer(x.as_buffer(), np.uint32) for x in batch.column(i)] for i in (2, 3)]
             near = pa.array([similarity(a, b, least) > 0 for a, b in zip(*sides)], pa.bool_())
-            yield pa.RecordBatch.from_arrays(batch.columns[:2], ["a", "b"]).filter(near)
-
-    def links(pairs: DataFrame, a: str, b: str) -> DataFrame:
-        # aligning takes long for the bytes it reads, so the number of pairs decides that of tasks
-        tasks = pairs.count() // ALIGNED + 1
-        return (pairs.join(grams.select(F.col("doc").alias("a"), F.col("grams").alias("grams_a")), "a")
-                .join(grams.select(F.col("doc").alias("b"), F.col("grams").alias("grams_b")), "b")
-                .select(a, b, "grams_a", "grams_b").repartition(tasks).mapInArrow(align, "a long, b long").distinct())
+            yield pa.RecordBatch.from_arrays(batch.columns[:2], ["node", "lower"]).filter(near)
 
     pairs = adjacent(unique, least)
-    crowded = unique.join(pairs.select(F.explode(F.array("a", "b")).alias("doc")).distinct(), "doc").select("content", "doc", "size", "keys").checkpoint()
-    grams = (texts.select("content", "text").join(crowded.select("content", "doc"), "content").select("doc", "text")
-             .mapInArrow(shingle, "doc long, grams binary, parities array<long>").dropDuplicates(["doc"]).checkpoint())
-    merged = connected(links(pairs.where("a != b"), "a", "b").unionAll(core_links(unique, least)).checkpoint())
-    labelled = (crowded.join(merged, F.col("doc") == F.col("node"), "left").join(grams.select("doc", "parities"), "doc")
-                .select("doc", "size", "keys", "parities", F.coalesce("lowest", "doc").alias("label")).checkpoint())
-    rest = unsettled(labelled, least)
-    further = connected(links(rest, "label_a", "label_b").checkpoint())
-    state = (unique.join(merged, F.col("doc") == F.col("node"), "left").select("doc", F.coalesce("lowest", "doc").alias("label"))
-             .join(further, F.col("label") == F.col("node"), "left").select("doc", F.coalesce("lowest", "label").alias("label")))
-
-    member = (sketched.select("doc_id", "content").join(unique.select("content", "doc"), "content")
-              .join(state, "doc").select("doc_id", "label"))
+    crowded = unique.join(pairs.select(F.explode(F.array("a", "b")).alias("doc")).distinct(), "doc").select("content", "doc", "size", "keys")
+    crowded = (texts.select("content", "text").join(crowded, "content").select("doc", "size", "keys", "text")
+               .mapInArrow(shingle, "doc long, size long, keys array<long>, grams binary, parities array<long>").dropDuplicates(["doc"]).checkpoint())
+    pairs = pairs.where("a != b")
+    # aligning takes long for the bytes it reads, so the number of pairs decides that of tasks
+    near = (pairs.join(crowded.select(F.col("doc").alias("a"), F.col("grams").alias("grams_a")), "a")
+            .join(crowded.select(F.col("doc").alias("b"), F.col("grams").alias("grams_b")), "b")
+            .select("b", "a", "grams_a", "grams_b").repartition(pairs.count() // ALIGNED + 1).mapInArrow(align, "node long, lower long"))
+    edges = hung_lower(hung_lower(near.unionAll(core_links(unique, least)))).checkpoint()
+    labels = edges.groupBy("node").agg(F.min("lower").alias("lowest"))
+    merged = connected(edges.unionAll(crowd_links(crowded, labels, least)))
+    state = unique.join(merged, F.col("doc") == F.col("node"), "left").select("content", F.coalesce("lowest", "doc").alias("label"))
+
+    member = sketched.select("doc_id", "content").join(state, "content").select("doc_id", "label")
     lowest = member.groupBy("label").agg(F.min("doc_id").alias("group_id"))
     return member.join(lowest, "label").select("doc_id", "group_id")
 

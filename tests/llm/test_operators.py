@@ -129,6 +129,29 @@ def test_near_duplicates_are_found_within_a_crowd(spark):
     assert {r.doc_id: r.group_id for r in groups} == {i: i // 2 * 2 for i, _ in rows}
 
 
+def test_crowds_are_compared_across_blocks(spark, monkeypatch):
+    # made-up texts that share most of their words; the second of every three is a near copy of the first
+    monkeypatch.setattr(near_duplicates, "BLOCK", 30_000)  # about 27 texts
+    common, rows = [f"common{n}" for n in range(80)], []
+    for i in range(0, 120, 3):
+        own = [f"w{i}x{n}" for n in range(25)]
+        rows += [(i, " ".join(common + own)), (i + 1, " ".join(common + own[:16] + [f"w{i}y{n}" for n in range(9)])),
+                 (i + 2, " ".join(common + [f"w{i}z{n}" for n in range(25)]))]
+    groups = near_duplicates.near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.group_id for r in groups} == {i: i - (i % 3 == 1) for i, _ in rows}
+
+
+def test_near_duplicates_take_few_jobs(spark, documents):
+    # each job leaves plans, threads and task records in the driver's memory for a while
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", "near copies")
+    try:
+        near_duplicates.near_duplicate_groups(documents).collect()
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    jobs = len(spark.sparkContext.statusTracker().getJobIdsForGroup("near copies"))
+    assert 0 < jobs <= 70, jobs
+
+
 def test_rows_are_rejected_by_id_and_text(spark, texts):
     # made-up rows that repeat, share or lack an id
     base, other, item = texts[1], texts[11], texts[9][:900]
