@@ -447,10 +447,11 @@ def output_record_counts(spark: SparkSession, root: str, suffix: str = ".csv") -
     schema = "batch string, table_name string, records bigint"
     if not folders:
         return spark.createDataFrame([], schema)
-    lines = spark.read.option("lineSep", "\n").text(folders).select(
-        F.regexp_extract(file_path(), r"([^/]+)/[^/]+/[^/]+$", 1).alias("batch"),
-        F.regexp_extract(file_path(), r"([^/]+)/[^/]+$", 1).alias("folder"))
-    return lines.groupBy("batch", "folder").agg(F.count(F.lit(1)).alias("records")).select(
+    # the names are taken from the few paths counted, not from every line's
+    files = spark.read.option("lineSep", "\n").text(folders).groupBy(file_path().alias("path")).agg(F.count(F.lit(1)).alias("n"))
+    folder = F.substring_index("path", "/", -3)
+    named = files.select(F.substring_index(folder, "/", 1).alias("batch"), F.split_part(folder, F.lit("/"), F.lit(2)).alias("folder"), "n")
+    return named.groupBy("batch", "folder").agg(F.sum("n").alias("records")).select(
         "batch", F.expr(f"substring(folder, 1, length(folder) - {len(suffix)})").alias("table_name"), "records")
 
 

@@ -35,15 +35,19 @@ def file_path() -> Column:
     """The scanned file's path with percent-escapes decoded, as file listings report it.
 
     ``_metadata.file_path`` is a URI string (a space is ``%20``); '+' is protected first
-    because URL decoding would turn it into a space.
+    because URL decoding would turn it into a space. Most paths have no escapes and are taken
+    as they are, which saves decoding them for every line.
     """
-    return F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    uri = F.col("_metadata.file_path")
+    return F.when(uri.contains("%"), F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))).otherwise(uri)
 
 
 def relative_name(path: str | Column) -> Column:
-    """``<batch>/<file>`` from a full path: its last two components."""
-    c = F.col(path) if isinstance(path, str) else path
-    return F.regexp_extract(c, r"([^/]+/[^/]+)$", 1)
+    """``<batch>/<file>`` from a full path: its last two components.
+
+    It is worked out for every line, where a regular expression would take longer than all the rest.
+    """
+    return F.substring_index(path, "/", -2)
 
 
 def record_order(path: str | Column) -> Column:

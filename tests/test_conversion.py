@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from ordermill.plans import conversion, export
 from ordermill.sources.dumps import discover_dump_files, number_lines, read_dump_lines
 from ordermill.sources.fs import FileSystem
+from tests.conftest import plan_text
 
 # Made-up dump lines for the test, deliberately malformed (short, long, bad number, no pipe).
 EDGE = (
@@ -214,6 +215,14 @@ def test_names_with_spaces_and_plus_signs(spark, tmp_path):
     assert [(r.batch, r.table_name, r.records) for r in counts] == [("batch one+x", "t t", 2)]
 
 
+def test_names_are_taken_from_paths_without_a_regular_expression_for_every_line(spark, tmp_path):
+    root = make_folder(tmp_path / "in", {"b/t.tbl": "1|a|\n", "b/t.csv/part-00000-x.csv": "1,a\n", "b/t.csv/_SUCCESS": ""})
+    lines, counts = read_dump_lines(spark, str(Path(root, "b", "t.tbl"))), conversion.output_record_counts(spark, root)
+    assert [r.file_name for r in lines.collect()] == ["b/t.tbl"]
+    assert [tuple(r) for r in counts.collect()] == [("b", "t", 1)]
+    assert "regexp" not in plan_text(lines) + plan_text(counts)
+
+
 def test_compaction_rerun_keeps_complete_output(spark, tmp_path):
     parts = {f"b/t.csv/part-{i:05d}-x.csv": f"{i},a\n{i},b\n" for i in range(3)} | {"b/t.csv/_SUCCESS": ""}
     root = make_folder(tmp_path / "in", parts)
