@@ -483,12 +483,14 @@ def convert_paths(spark: SparkSession, files: Sequence[tuple[str, str, str]], ou
     the rest follows ``convert_folder``. Returns one task record per file.
     """
     fs = FileSystem(spark)
-    tasks = []
-    for path, batch, table in files:
+
+    def task(file: tuple[str, str, str]) -> _Task:
+        path, batch, table = file
         dest = _output_path(out_root, batch, table, ".csv")
         complete = fs.is_complete(dest)
-        task = _Task(batch, table, path, "skip" if complete else "write", dest, fs.exists(dest) and not complete)
-        tasks.append(task)
+        return _Task(batch, table, path, "skip" if complete else "write", dest, fs.exists(dest) and not complete)
+
+    tasks = run_concurrently(task, files, 16)
     for t in tasks:
         t.status = "pending"
     _measure(spark, tasks)
